@@ -24,15 +24,16 @@ TABLE_SCHEMA = T.StructType(
 SAMPLE_COLUMNS = SERIES_KEYS + ["time", "value"]
 
 
-def load_measurements(feed: DataFrame) -> DataFrame:
+def load_measurements(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Series rows (suite, node, platform, metric, time, value) from a feed of (path, time, value).
 
     Series identity comes only from the path; rows with a malformed path are left
-    out (``malformed_paths`` lists them). Repeats and null values are kept.
+    out (``malformed_paths`` lists them). Repeats and null values are kept, and so
+    are the feed columns named in ``keep``.
     """
     path = F.col("path")
     return feed.where(path_is_valid(path)).select(
-        *[path_part(path, i + 1).alias(k) for i, k in enumerate(SERIES_KEYS)], "time", "value"
+        *[path_part(path, i + 1).alias(k) for i, k in enumerate(SERIES_KEYS)], "time", "value", *keep
     )
 
 

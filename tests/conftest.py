@@ -53,21 +53,26 @@ def oracle(tables_dir: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _norm(value, digits: int):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, digits)
+def _plain(value):
     if isinstance(value, Decimal):
-        return round(float(value), digits)
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
+        return float(value)
+    if getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value
 
 
+def _sort_key(row, digits: int):
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            v = "nan" if math.isnan(v) else round(v, digits)
+        key.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(key)
+
+
 def normalize(rows, digits: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+    out = [tuple(_plain(v) for v in row) for row in rows]
+    return sorted(out, key=lambda r: _sort_key(r, digits))
 
 
 def assert_same_rows(spark_rows, oracle_rows, digits: int = 6):
@@ -78,6 +83,9 @@ def assert_same_rows(spark_rows, oracle_rows, digits: int = 6):
         assert len(a) == len(b)
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=10 ** -digits), (a, b)
+                if math.isnan(x) or math.isnan(y):
+                    assert math.isnan(x) and math.isnan(y), (a, b)
+                else:
+                    assert math.isclose(x, y, rel_tol=1e-9, abs_tol=10 ** -digits), (a, b)
             else:
                 assert x == y, (a, b)
