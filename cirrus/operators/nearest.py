@@ -25,6 +25,10 @@ MAX_BROADCAST_CENTROIDS = 2_000_000
 # Distances are evaluated for at most this many point-centroid pairs at once.
 _PAIRS_PER_BLOCK = 2_000_000
 _DOUBLE_MAX = np.finfo(np.float64).max
+# Centroid sets up to this size are compared with every point in full.
+_FULL_COMPARE = 32
+# Points per tile of the pruned search.
+_TILE = 256
 
 
 class TooManyCentroids(ValueError):
@@ -73,9 +77,9 @@ CENTROID_SCHEMA = T.StructType(
 )
 
 
-def nearest(x: np.ndarray, y: np.ndarray, c: Centroids) -> tuple[np.ndarray, np.ndarray]:
-    """Index into ``c`` of each point's nearest centroid (-1 if none wins) and its distance."""
-    n, k = len(x), len(c)
+def _brute(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the winning centroid (-1 if none) and its distance, comparing all pairs."""
+    n, k = len(x), len(cx)
     index = np.full(n, -1, dtype=np.int64)
     dist = np.full(n, np.nan)
     if k == 0 or n == 0:
@@ -83,8 +87,8 @@ def nearest(x: np.ndarray, y: np.ndarray, c: Centroids) -> tuple[np.ndarray, np.
     step = max(1, _PAIRS_PER_BLOCK // k)
     for start in range(0, n, step):
         stop = min(n, start + step)
-        dx = x[start:stop, None] - c.xs[None, :]
-        dy = y[start:stop, None] - c.ys[None, :]
+        dx = x[start:stop, None] - cx[None, :]
+        dy = y[start:stop, None] - cy[None, :]
         d = np.sqrt(dx * dx + dy * dy)
         d[~(d < _DOUBLE_MAX)] = np.inf
         j = np.argmin(d, axis=1)
@@ -95,6 +99,85 @@ def nearest(x: np.ndarray, y: np.ndarray, c: Centroids) -> tuple[np.ndarray, np.
     return index, dist
 
 
+def _spread_bits(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.uint64) & np.uint64(0xFFFF)
+    v = (v | (v << np.uint64(8))) & np.uint64(0x00FF00FF)
+    v = (v | (v << np.uint64(4))) & np.uint64(0x0F0F0F0F)
+    v = (v | (v << np.uint64(2))) & np.uint64(0x33333333)
+    v = (v | (v << np.uint64(1))) & np.uint64(0x55555555)
+    return v
+
+
+def _z_order(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Order of points along a Z-curve over their bounding box, so nearby points sit together."""
+    def grid(v):
+        lo, hi = v.min(), v.max()
+        span = hi - lo
+        if not np.isfinite(span) or span <= 0:
+            return np.zeros(len(v), dtype=np.uint64)
+        return np.clip((v - lo) / span * 65535.0, 0, 65535).astype(np.uint64)
+
+    code = _spread_bits(grid(x)) | (_spread_bits(grid(y)) << np.uint64(1))
+    return np.argsort(code, kind="stable")
+
+
+def _pruned(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact nearest centroid for finite points, comparing each tile only with centroids that can win.
+
+    Points are cut into tiles of consecutive points along a Z-curve. For a tile,
+    the distance from each point to the few centroids nearest the tile's centre
+    bounds its true nearest distance; the largest such bound R means any possible
+    winner (or tie) lies inside the tile's box grown by R. Only those centroids are
+    compared, by the same formula and tie rule as the full comparison.
+    """
+    n = len(x)
+    index = np.full(n, -1, dtype=np.int64)
+    dist = np.full(n, np.nan)
+    order = _z_order(x, y)
+    guesses = min(4, len(cx))
+    for start in range(0, n, _TILE):
+        sel = order[start:start + _TILE]
+        px, py = x[sel], y[sel]
+        x0, x1, y0, y1 = px.min(), px.max(), py.min(), py.max()
+        mx, my = (x0 + x1) / 2, (y0 + y1) / 2
+        centre = np.sqrt((cx - mx) ** 2 + (cy - my) ** 2)
+        near = np.argpartition(centre, guesses - 1)[:guesses]
+        gx, gy = cx[near], cy[near]
+        bound = np.sqrt((px[:, None] - gx) ** 2 + (py[:, None] - gy) ** 2).min(axis=1).max()
+        if not np.isfinite(bound):
+            j, d = _brute(px, py, cx, cy)
+        else:
+            reach = bound * (1 + 1e-9) + 1e-300
+            cand = np.nonzero((cx >= x0 - reach) & (cx <= x1 + reach) & (cy >= y0 - reach) & (cy <= y1 + reach))[0]
+            j, d = _brute(px, py, cx[cand], cy[cand])
+            j = np.where(j >= 0, cand[np.maximum(j, 0)], -1)
+        index[sel] = j
+        dist[sel] = d
+    return index, dist
+
+
+def nearest(x: np.ndarray, y: np.ndarray, c: Centroids) -> tuple[np.ndarray, np.ndarray]:
+    """Index into ``c`` of each point's nearest centroid (-1 if none wins) and its distance.
+
+    Small centroid sets are compared in full. Larger ones use tiles and a proven
+    search radius; centroids with a non-finite coordinate can never win and are set
+    aside, as are points with a non-finite coordinate, which no centroid wins.
+    """
+    if len(c) <= _FULL_COMPARE or len(x) < _TILE:
+        return _brute(x, y, c.xs, c.ys)
+    usable = np.nonzero(np.isfinite(c.xs) & np.isfinite(c.ys))[0]
+    index = np.full(len(x), -1, dtype=np.int64)
+    dist = np.full(len(x), np.nan)
+    if len(usable) == 0:
+        return index, dist
+    finite = np.nonzero(np.isfinite(x) & np.isfinite(y))[0]
+    if len(finite):
+        j, d = _pruned(x[finite], y[finite], c.xs[usable], c.ys[usable])
+        index[finite] = np.where(j >= 0, usable[np.maximum(j, 0)], -1)
+        dist[finite] = d
+    return index, dist
+
+
 LABELLED_SCHEMA = T.StructType(
     [
         T.StructField("x", T.DoubleType()),

@@ -108,3 +108,26 @@ def test_cost_never_rises(spark, small_dir):
 )
 def test_clustering_jobs_match_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir).collect(), oracle(small_dir, sql), digits=6)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_pruned_search_equals_full_comparison(seed):
+    from cirrus.operators.nearest import _brute
+
+    rng = np.random.default_rng(seed)
+    n, k = int(rng.integers(300, 3000)), int(rng.integers(33, 400))
+    # Integer lattices make many exact ties; some ids repeat and some coordinates are NaN.
+    x = rng.integers(0, 20, n).astype(float)
+    y = rng.integers(0, 20, n).astype(float)
+    x[: seed % 3] = np.nan
+    cx = rng.integers(0, 20, k).astype(float)
+    cy = rng.integers(0, 20, k).astype(float)
+    cy[: seed % 2] = np.nan
+    c = Centroids.of(rng.integers(0, k // 2 + 1, k), cx, cy)
+    j, d = nearest(x, y, c)
+    jb, db = _brute(x, y, c.xs, c.ys)
+    def label(idx):
+        return np.where(idx >= 0, c.ids[np.maximum(idx, 0)], -1)
+
+    assert np.array_equal(label(j), label(jb))
+    assert np.allclose(d, db, equal_nan=True)
