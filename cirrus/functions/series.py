@@ -41,3 +41,8 @@ def utc_day(epoch_seconds: Column) -> Column:
     """UTC calendar date of an epoch-seconds value, independent of the session time zone."""
     days = (epoch_seconds - F.pmod(epoch_seconds, F.lit(86400))) / F.lit(86400)
     return F.date_from_unix_date(days.cast("int"))
+
+
+def mean(column: str) -> Column:
+    """Aggregate: mean of a decimal column as a double, from its exact decimal sum."""
+    return F.try_divide(F.sum(column).cast("double"), F.count(column).cast("double"))

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.functions.series import SERIES_KEYS, exact_median, median_bounds, path_is_valid, utc_day
+from cirrus.functions.series import SERIES_KEYS, exact_median, mean, median_bounds, path_is_valid, utc_day
 from cirrus.sources.measurements import SAMPLE_COLUMNS
 
 # Baseline platform of each suite for ratios.
@@ -32,7 +32,7 @@ def _level_stats(samples: DataFrame, keys: list[str]) -> DataFrame:
     lo, hi = median_bounds("value")
     return samples.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("value").cast("double").alias("mean"),
+        mean("value").alias("mean"),
         lo.alias("_lo"),
         hi.alias("_hi"),
         F.min("value").alias("min"),
@@ -67,7 +67,7 @@ def series_medians(samples: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFra
 
 def platform_means(samples: DataFrame) -> DataFrame:
     """Mean value per (suite, metric, platform), pooled over nodes."""
-    return samples.groupBy(*PLATFORM_KEYS).agg(F.avg("value").cast("double").alias("mean"))
+    return samples.groupBy(*PLATFORM_KEYS).agg(mean("value").alias("mean"))
 
 
 def _baseline_of(suite: Column) -> Column:
@@ -94,9 +94,14 @@ def compare_to_baseline(samples: DataFrame) -> DataFrame:
 def compare_metrics(samples: DataFrame, a: str = "disk-sequential", b: str = "disk-random") -> DataFrame:
     """Per (suite, platform): mean of metric a, mean of metric b and their ratio."""
     pair = samples.where(F.col("metric").isin(a, b))
+
+    def mean_of_when(metric: str) -> Column:
+        picked = F.when(F.col("metric") == metric, F.col("value"))
+        return F.try_divide(F.sum(picked).cast("double"), F.count(picked).cast("double"))
+
     means = pair.groupBy("suite", "platform").agg(
-        F.avg(F.when(F.col("metric") == a, F.col("value"))).cast("double").alias("mean_a"),
-        F.avg(F.when(F.col("metric") == b, F.col("value"))).cast("double").alias("mean_b"),
+        mean_of_when(a).alias("mean_a"),
+        mean_of_when(b).alias("mean_b"),
     )
     return means.withColumn("ratio", F.when(F.col("mean_b") != 0, F.col("mean_a") / F.col("mean_b")))
 
@@ -193,7 +198,7 @@ def daily_series_summary(samples: DataFrame) -> DataFrame:
     """Per series and UTC day: n, mean, min and max."""
     return samples.withColumn("day", utc_day(F.col("time"))).groupBy(*SERIES_KEYS, "day").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("value").cast("double").alias("mean"),
+        mean("value").alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )

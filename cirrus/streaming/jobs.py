@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cirrus.functions.replies import reply_part, reply_parses, trimmed_reply
-from cirrus.functions.series import SERIES_KEYS
+from cirrus.functions.series import SERIES_KEYS, mean
 from cirrus.functions.text import words
 from cirrus.operators.routes import coverage_report
 from cirrus.sources.measurements import SAMPLE_COLUMNS, load_measurements
@@ -115,7 +115,7 @@ def series_summary_stream(stream: DataFrame, table: str, checkpoint: str) -> Non
     """Keep per-series n, mean, min, max and sample stddev current in ``table``."""
     stats = stream_samples(stream).groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("value").cast("double").alias("mean"),
+        mean("value").alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.stddev_samp("value").cast("double").alias("stddev"),
