@@ -20,23 +20,6 @@ def path_part(path: Column, index: int) -> Column:
     return F.regexp_extract(path, PATH_PATTERN, index)
 
 
-def median_bounds(column: str) -> tuple[Column, Column]:
-    """Aggregates over a column: its lower and upper middle values (equal for odd counts).
-
-    The upper middle is the smallest value whose cumulative share exceeds one half by
-    less than any 1/n, which is the (n/2 + 1)-th value for even n and the middle one
-    for odd n.
-    """
-    lo = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
-    hi = F.expr(f"percentile_disc(0.500000000001) WITHIN GROUP (ORDER BY `{column}`)")
-    return lo, hi
-
-
-def exact_median(lo: Column, hi: Column) -> Column:
-    """Median as an exact decimal from the two middle values of a decimal(18,3) series."""
-    return (lo.cast("decimal(18,3)") + hi.cast("decimal(18,3)")) / F.lit(2)
-
-
 def utc_day(epoch_seconds: Column) -> Column:
     """UTC calendar date of an epoch-seconds value, independent of the session time zone."""
     days = (epoch_seconds - F.pmod(epoch_seconds, F.lit(86400))) / F.lit(86400)

@@ -13,7 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.functions.series import SERIES_KEYS, exact_median, mean, median_bounds, path_is_valid, utc_day
+from cirrus.functions.series import SERIES_KEYS, mean, path_is_valid, utc_day
+from cirrus.operators.ordered import exact_medians, time_buckets
 from cirrus.sources.measurements import SAMPLE_COLUMNS
 
 # Baseline platform of each suite for ratios.
@@ -29,16 +30,16 @@ def clean_samples(rows: DataFrame) -> DataFrame:
 
 
 def _level_stats(samples: DataFrame, keys: list[str]) -> DataFrame:
-    lo, hi = median_bounds("value")
-    return samples.groupBy(*keys).agg(
+    """n, mean, min, max and sample stddev per group, with the exact median as ``median_exact``."""
+    stats = samples.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         mean("value").alias("mean"),
-        lo.alias("_lo"),
-        hi.alias("_hi"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.stddev_samp("value").cast("double").alias("stddev"),
-    ).withColumn("median_exact", exact_median(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
+    )
+    medians = exact_medians(samples, keys).select(*keys, F.col("median").alias("median_exact"))
+    return stats.join(medians, keys)
 
 
 def series_summary(samples: DataFrame) -> DataFrame:
@@ -59,10 +60,7 @@ def series_summary(samples: DataFrame) -> DataFrame:
 
 def series_medians(samples: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
     """Per series: the exact median as a decimal (mean of the two middle values for even n)."""
-    lo, hi = median_bounds("value")
-    return samples.groupBy(*keys).agg(lo.alias("_lo"), hi.alias("_hi")).select(
-        *keys, exact_median(F.col("_lo"), F.col("_hi")).alias("median")
-    )
+    return exact_medians(samples, keys).select(*keys, "median")
 
 
 def platform_means(samples: DataFrame) -> DataFrame:
@@ -134,25 +132,51 @@ def find_spikes(samples: DataFrame, threshold: float = 0.10) -> DataFrame:
     )
 
 
-def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2) -> DataFrame:
+def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2, rows_per_bucket: int = 4096) -> DataFrame:
     """Maximal runs of at least ``min_len`` consecutive samples below (1 - threshold) x median.
 
-    Samples are ordered by (time, value) within their series. Consecutive low
-    samples share the difference between their position in the series and their
-    position among the series' low samples, which identifies the run.
+    Samples are ordered by (time, value) within their series. Each series' time
+    axis is cut into buckets; runs are found inside each bucket with small windows
+    (consecutive low samples share position minus low-rank), and runs touching a
+    bucket edge are joined across buckets: the suffix of a bucket, the following
+    all-low buckets and the prefix of the next bucket form one run.
     """
     factor = F.lit(Decimal(str(1 - threshold)))
-    ordered = Window.partitionBy(*SERIES_KEYS).orderBy("time", "value")
-    positioned = samples.join(series_medians(samples), SERIES_KEYS).withColumn("pos", F.row_number().over(ordered))
-    low = positioned.where(F.col("value") < factor * F.col("median"))
+    keyed = samples.join(series_medians(samples), SERIES_KEYS)
+    cut = time_buckets(keyed, SERIES_KEYS, rows_per_bucket=rows_per_bucket)
+    in_bucket = Window.partitionBy(*SERIES_KEYS, "bucket")
+    ordered = in_bucket.orderBy("time", "value")
+    placed = cut.withColumn("pos", F.row_number().over(ordered)).withColumn("m", F.count(F.lit(1)).over(in_bucket))
+    low = placed.where(F.col("value") < factor * F.col("median"))
     low = low.withColumn("run", F.col("pos") - F.row_number().over(ordered))
-    dips = low.groupBy(*SERIES_KEYS, "run").agg(
+    runs = low.groupBy(*SERIES_KEYS, "bucket", "run").agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("n"),
         F.min("value").alias("min_value"),
+        (F.min("pos") == 1).alias("at_start"),
+        (F.max("pos") == F.max("m")).alias("at_end"),
+    )
+    inner = runs.where(~F.col("at_start") & ~F.col("at_end"))
+    edge = runs.where(F.col("at_start") | F.col("at_end"))
+    # Number the buckets of each series by how many not-all-low buckets precede them.
+    whole = edge.where(F.col("at_start") & F.col("at_end")).select(*SERIES_KEYS, "bucket").withColumn("all_low", F.lit(True))
+    buckets = placed.select(*SERIES_KEYS, "bucket").distinct().join(whole, SERIES_KEYS + ["bucket"], "left")
+    breaks = F.when(F.col("all_low").isNull(), 1).otherwise(0)
+    chain = Window.partitionBy(*SERIES_KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = buckets.withColumn("seg", F.sum(breaks).over(chain)).drop("all_low")
+    pieces = edge.join(buckets, SERIES_KEYS + ["bucket"]).withColumn(
+        "chain", F.when(F.col("at_start") & ~F.col("at_end"), F.col("seg") - 1).otherwise(F.col("seg"))
+    )
+    stitched = pieces.groupBy(*SERIES_KEYS, "chain").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
     )
-    return dips.where(F.col("n") >= min_len).select(*SERIES_KEYS, "start_time", "end_time", "n", "min_value")
+    cols = [*SERIES_KEYS, "start_time", "end_time", "n", "min_value"]
+    dips = inner.select(*cols).unionByName(stitched.select(*cols))
+    return dips.where(F.col("n") >= min_len).withColumn("n", F.col("n").cast("bigint"))
 
 
 def approx_series_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -163,17 +187,22 @@ def approx_series_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def series_gaps(samples: DataFrame, max_step: int = 5400) -> DataFrame:
-    """Pairs of consecutive distinct sample times of a series more than ``max_step`` seconds apart."""
-    times = samples.select(*SERIES_KEYS, "time").distinct()
-    nxt = F.lead("time").over(Window.partitionBy(*SERIES_KEYS).orderBy("time"))
-    gaps = times.withColumn("gap_end", nxt).where(F.col("gap_end") - F.col("time") > max_step)
-    return gaps.select(
-        *SERIES_KEYS,
-        F.col("time").alias("gap_start"),
-        "gap_end",
-        (F.col("gap_end") - F.col("time")).alias("seconds"),
-    )
+def series_gaps(samples: DataFrame, max_step: int = 5400, rows_per_bucket: int = 4096) -> DataFrame:
+    """Pairs of consecutive distinct sample times of a series more than ``max_step`` seconds apart.
+
+    Successors are found inside time buckets of each series, and between the last
+    time of a bucket and the first time of the next non-empty bucket.
+    """
+    times = time_buckets(samples.select(*SERIES_KEYS, "time").distinct(), SERIES_KEYS, rows_per_bucket=rows_per_bucket)
+    inside = times.withColumn(
+        "gap_end", F.lead("time").over(Window.partitionBy(*SERIES_KEYS, "bucket").orderBy("time"))
+    ).select(*SERIES_KEYS, F.col("time").alias("gap_start"), "gap_end")
+    edges = times.groupBy(*SERIES_KEYS, "bucket").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    across = edges.withColumn(
+        "gap_end", F.lead("first").over(Window.partitionBy(*SERIES_KEYS).orderBy("bucket"))
+    ).select(*SERIES_KEYS, F.col("last").alias("gap_start"), "gap_end")
+    gaps = inside.unionByName(across).where(F.col("gap_end") - F.col("gap_start") > max_step)
+    return gaps.select(*SERIES_KEYS, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("seconds"))
 
 
 def late_samples(rows_with_arrival: DataFrame, lateness: int = 3600) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from cirrus.operators import records as rec
 from cirrus.plans import benchmarks as _bench
 from cirrus.operators import series as ops
-from cirrus.session import table_path, workspace
+from cirrus.session import checkpoint_root, table_path, workspace
 from cirrus.sources import measurements as ms
 
 FEED_SCHEMA = T.StructType(
@@ -32,8 +32,14 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct non-null samples of well-formed series."""
-    return ops.clean_samples(ms.load_measurements(feed(spark, tables_dir)))
+    """Distinct non-null samples of well-formed series, materialized once.
+
+    The reports read the samples in several branches (statistics, medians, buckets);
+    a reliable checkpoint in the shared checkpoint folder lets every branch read the
+    de-duplicated rows instead of repeating the scan and the shuffle.
+    """
+    checkpoint_root(spark)
+    return ops.clean_samples(ms.load_measurements(feed(spark, tables_dir))).checkpoint()
 
 
 def load_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +134,7 @@ def benchmark_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record new runs, append them to the history, and rebuild the platform report."""
     out = workspace(spark, "benchmark_report")
     history = _history_with_records(spark, tables_dir, f"{out}/history")
-    ops.platform_report(ops.clean_samples(history)).write.mode("errorifexists").parquet(f"{out}/report")
+    ops.platform_report(ops.clean_samples(history).checkpoint()).write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
