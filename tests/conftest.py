@@ -38,9 +38,10 @@ def small_dir() -> str:
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def mid_dir() -> str:
-    return data_dir("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def mid_dir(request) -> str:
+    """Mid-size tables, and a small copy with nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)
 
 
 def oracle(tables_dir: str, sql: str) -> list[tuple]:

@@ -45,7 +45,7 @@ def test_catalogue_merge_equals_rebuild(spark, mid_dir, tmp_path):
     merged = jobs.upsert_catalogue(spark, second, merged_dir)
     rebuilt = jobs.upsert_catalogue(spark, records, str(tmp_path / "rebuilt"))
     assert merged.endswith("version=1")
-    assert sorted(spark.read.parquet(merged).collect()) == sorted(spark.read.parquet(rebuilt).collect())
+    assert_same_rows(spark.read.parquet(merged).collect(), [tuple(r) for r in spark.read.parquet(rebuilt).collect()])
 
 
 def test_filter_networks_repeats_rows(spark):
