@@ -20,7 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.operators.nearest import Centroids, cluster_partials, label_points
+from cirrus.operators import spatial
+from cirrus.operators.nearest import MAX_BROADCAST_CENTROIDS, Centroids, TooManyCentroids, cluster_partials, label_points
+from cirrus.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -137,14 +139,75 @@ def format_cluster_lines(clustered: DataFrame) -> DataFrame:
     )
 
 
-def cell_cluster(points: DataFrame, seeds: DataFrame, iterations: int = 10) -> DataFrame:
+def _broadcastable(seeds: DataFrame, max_broadcast: int) -> Centroids | None:
+    try:
+        return Centroids.collect(seeds, limit=max_broadcast)
+    except TooManyCentroids:
+        return None
+
+
+@dataclass
+class SpatialFit:
+    centroids: DataFrame
+    history: list[RoundStats]
+    grid: spatial.CellGrid
+    indexed: DataFrame
+
+
+def fit_spatial(points: DataFrame, seeds: DataFrame, iterations: int = 10) -> SpatialFit:
+    """Lloyd rounds with centroids kept as a table, for centroid sets too large to broadcast.
+
+    Each round pairs point cells with the centroids that can win there (see
+    ``cirrus.operators.spatial``), sums per centroid id, and checkpoints the new
+    centroid table in the shared checkpoint folder, so no round depends on the
+    lineage of the previous ones.
+    """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    checkpoint_root(points.sparkSession)
+    grid = spatial.build_grid(points)
+    indexed = spatial.index_points(points, grid)
+    current = seeds.select("centroid_id", "cx", "cy")
+    history: list[RoundStats] = []
+    for r in range(1, iterations + 1):
+        sums = (
+            spatial.spatial_partials(indexed, spatial.candidate_copies(grid, current))
+            .groupBy("centroid_id")
+            .agg(F.sum("n").alias("n"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"), F.sum("sse").alias("sse"))
+            .where(F.col("n") > 0)
+            .checkpoint()
+        )
+        row = sums.agg(F.count(F.lit(1)).alias("k"), F.sum("sse").alias("sse")).first()
+        history.append(RoundStats(r, int(row.k), None if row.sse is None else float(row.sse)))
+        current = sums.select(
+            "centroid_id", (F.col("sx") / F.col("n")).alias("cx"), (F.col("sy") / F.col("n")).alias("cy")
+        )
+    return SpatialFit(current, history, grid, indexed)
+
+
+def spatial_round_stats(fit: SpatialFit, round_no: int) -> RoundStats:
+    """Statistics of the labelling assignment against the final centroids of a spatial fit."""
+    sums = spatial.spatial_partials(fit.indexed, spatial.candidate_copies(fit.grid, fit.centroids))
+    row = sums.groupBy("centroid_id").agg(F.sum("sse").alias("sse")).agg(
+        F.count(F.lit(1)).alias("k"), F.sum("sse").alias("sse")
+    ).first()
+    return RoundStats(round_no, int(row.k), None if row.sse is None else float(row.sse))
+
+
+def cell_cluster(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:
     """Flagship clustering: (centroid_id, x, y) for every point after ``iterations`` rounds.
 
-    ``seeds`` is a (centroid_id, cx, cy) table, already filtered and capped.
+    ``seeds`` is a (centroid_id, cx, cy) table, already filtered and capped. Up to
+    ``max_broadcast`` seeds, centroids are broadcast to the cached points; beyond it
+    the rounds run on the spatial cell join.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    start = Centroids.collect(seeds)
+    start = _broadcastable(seeds, max_broadcast)
+    if start is None:
+        fit = fit_spatial(points, seeds, iterations)
+        labels = spatial.spatial_labels(fit.indexed, spatial.candidate_copies(fit.grid, fit.centroids))
+        return project_assignments(labels)
     pts = prepare_points(points)
     try:
         fit = fit_centroids(pts, start, iterations, cached=True)
@@ -154,12 +217,37 @@ def cell_cluster(points: DataFrame, seeds: DataFrame, iterations: int = 10) -> D
     return project_assignments(assign_nearest(pts, fit.centroids))
 
 
-def cost_by_round(points: DataFrame, seeds: DataFrame, iterations: int = 10) -> list[RoundStats]:
+def cost_by_round(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> list[RoundStats]:
     """Clusters and total squared distance of each of the iterations + 1 assignments."""
-    start = Centroids.collect(seeds)
+    start = _broadcastable(seeds, max_broadcast)
+    if start is None:
+        fit = fit_spatial(points, seeds, iterations)
+        try:
+            return fit.history + [spatial_round_stats(fit, iterations + 1)]
+        finally:
+            fit.indexed.unpersist()
     pts = prepare_points(points)
     try:
         fit = fit_centroids(pts, start, iterations, cached=True)
         return fit.history + [final_round_stats(pts, fit.centroids, iterations + 1)]
     finally:
         pts.unpersist()
+
+
+def label_with_seeds(points: DataFrame, seeds: DataFrame, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:
+    """Each point with its nearest seed id and distance, by broadcast or by the spatial cell join."""
+    start = _broadcastable(seeds, max_broadcast)
+    if start is not None:
+        return label_points(points, start)
+    grid = spatial.build_grid(points)
+    return spatial.spatial_labels(spatial.index_points(points, grid), spatial.candidate_copies(grid, seeds))
+
+
+def fit_table(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:
+    """Final centroids (centroid_id, cx, cy) after ``iterations`` rounds, by either strategy."""
+    start = _broadcastable(seeds, max_broadcast)
+    if start is None:
+        fit = fit_spatial(points, seeds, iterations)
+        fit.indexed.unpersist()
+        return fit.centroids
+    return fit_centroids(points, start, iterations).centroids.to_frame(points.sparkSession)

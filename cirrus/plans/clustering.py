@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from cirrus.operators import clustering as km
 from cirrus.operators import towers as tw
-from cirrus.operators.nearest import Centroids
 from cirrus.plans.towers import cells
 from cirrus.session import workspace
 from cirrus.sources import delimited
@@ -90,9 +89,7 @@ def format_cluster_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids after 10 rounds from the LTE seeds."""
     records = cells(spark, tables_dir)
-    start = Centroids.collect(tw.select_seeds(records))
-    fit = km.fit_centroids(tw.select_points(records), start, iterations=10)
-    return fit.centroids.to_frame(spark)
+    return km.fit_table(tw.select_points(records), tw.select_seeds(records), iterations=10)
 
 
 def cluster_cost_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,21 +100,19 @@ def cluster_cost_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, clusters bigint, sse double")
 
 
-def _seed_centroids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Centroids]:
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = cells(spark, tables_dir)
-    return tw.select_points(records), Centroids.collect(tw.select_seeds(records))
+    return km.label_with_seeds(tw.select_points(records), tw.select_seeds(records))
 
 
 def assign_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point labelled with its nearest seed."""
-    points, seeds = _seed_centroids(spark, tables_dir)
-    return km.assign_nearest(points, seeds)
+    return _labelled(spark, tables_dir).select("x", "y", "centroid_id")
 
 
 def with_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point with its nearest seed and the distance to it."""
-    points, seeds = _seed_centroids(spark, tables_dir)
-    return km.with_distance(points, seeds)
+    return _labelled(spark, tables_dir)
 
 
 def cluster_sums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,3 +131,31 @@ def test_pruned_search_equals_full_comparison(seed):
 
     assert np.array_equal(label(j), label(jb))
     assert np.allclose(d, db, equal_nan=True)
+
+
+def test_spatial_path_matches_broadcast_path(spark, small_dir):
+    from cirrus.operators import spatial
+    from cirrus.plans.towers import cells
+
+    records = cells(spark, small_dir)
+    points, seeds = tw.select_points(records), tw.select_seeds(records)
+    # A small cell target forces many cells, salts and cross-cell copies.
+    grid = spatial.build_grid(points, target=40)
+    indexed = spatial.index_points(points, grid)
+    got = spatial.spatial_labels(indexed, spatial.candidate_copies(grid, seeds)).collect()
+    want = km.with_distance(points, Centroids.collect(seeds)).collect()
+    assert_same_rows(got, [tuple(r) for r in want], digits=9)
+    indexed.unpersist()
+
+
+def test_spatial_rounds_match_broadcast_rounds(spark):
+    records = small_cells(spark)
+    points, seeds = tw.select_points(records), tw.select_seeds(records)
+    spatial_run = sorted((r.centroid_id, r.x) for r in km.cell_cluster(points, seeds, iterations=2, max_broadcast=1).collect())
+    assert spatial_run == [(10, 1.0), (10, 3.0), (20, 5.0), (20, 6.0), (20, 7.0)]
+    spatial_stats = km.cost_by_round(points, seeds, iterations=2, max_broadcast=1)
+    broadcast_stats = km.cost_by_round(points, seeds, iterations=2)
+    assert [(s.clusters, s.sse) for s in spatial_stats] == [(s.clusters, s.sse) for s in broadcast_stats]
+    assert [s.clusters for s in spatial_stats] == [2, 2, 2]
+    no_seeds = tw.select_seeds(records, mnc=[3])
+    assert [(r.centroid_id, r.x) for r in km.cell_cluster(tw.select_points(records, mnc=[3]), no_seeds, iterations=2, max_broadcast=0).collect()] == [(-1, 7.0)]
