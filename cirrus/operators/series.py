@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.series import SERIES_KEYS, mean, path_is_valid, utc_day
 from cirrus.operators.ordered import exact_medians, time_buckets
+from cirrus.session import checkpoint_root
 from cirrus.sources.measurements import SAMPLE_COLUMNS
 
 # Baseline platform of each suite for ratios.
@@ -236,17 +237,26 @@ def daily_series_summary(samples: DataFrame) -> DataFrame:
 def validate_measurements(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into (accepted rows, rejected rows with a reason).
 
-    Reasons, first that applies: bad_path, null_value, repeat (a copy of the same
-    path, time and value arrived no later; the earliest copy is accepted).
+    Reasons, first that applies: bad_path, null_value, repeat (another copy of the
+    same path, time and value arrived no later; exactly one earliest copy is
+    accepted). The earliest copy of each sample is found with a partial
+    aggregation and joined back, so a sample repeated very often is still split
+    over many tasks (the join is eligible for skew splitting).
     """
-    path_ok = path_is_valid(F.col("path"))
-    copies = Window.partitionBy("path", "time", "value").orderBy("arrived_at")
-    checked = feed.select("path", "time", "value", "arrived_at").withColumn(
+    spark = feed.sparkSession
+    checkpoint_root(spark)
+    # Row ids must stay fixed between the aggregation and the join, so the rows are materialized once.
+    rows = feed.select("path", "time", "value", "arrived_at").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    sample = ["path", "time", "value"]
+    candidates = rows.where(path_is_valid(F.col("path")) & F.col("value").isNotNull())
+    first = candidates.groupBy(*sample).agg(F.min(F.struct("arrived_at", "_row")).alias("_first"))
+    keyed = rows.join(first, sample, "left")
+    checked = keyed.withColumn(
         "reason",
-        F.when(~path_ok, F.lit("bad_path"))
+        F.when(~path_is_valid(F.col("path")), F.lit("bad_path"))
         .when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.row_number().over(copies) > 1, F.lit("repeat")),
-    )
+        .when(F.col("_row") != F.col("_first._row"), F.lit("repeat")),
+    ).select("path", "time", "value", "arrived_at", "reason")
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull())
     return accepted, rejected

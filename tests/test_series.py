@@ -105,3 +105,19 @@ def test_append_keeps_existing_rows(spark, tmp_path):
     ms.append_measurements(first, table)
     got = sorted(tuple(r) for r in ms.read_measurement_table(spark, table).collect())
     assert got == sorted([tuple(r) for r in first.collect()] * 2)
+
+
+def test_validate_keeps_exactly_one_earliest_copy(spark):
+    import datetime as dt
+
+    early, late = dt.datetime(2026, 1, 1, 1), dt.datetime(2026, 1, 2, 1)
+    path = "virt/n1/kvm-cpu.csv"
+    rows = [(path, 1, Decimal("5.000"), early)] * 30 + [(path, 1, Decimal("5.000"), late)] * 20
+    rows += [(path, 2, None, early), ("virt/n1/kvmcpu.csv", 1, Decimal("1.000"), early), (path, 3, Decimal("1.000"), late)]
+    feed = spark.createDataFrame(rows, "path string, time long, value decimal(18,3), arrived_at timestamp").repartition(4)
+    accepted, rejected = ops.validate_measurements(feed)
+    assert sorted((r.time, r.arrived_at) for r in accepted.collect()) == [(1, early), (3, late)]
+    reasons = {}
+    for r in rejected.collect():
+        reasons[r.reason] = reasons.get(r.reason, 0) + 1
+    assert reasons == {"repeat": 49, "null_value": 1, "bad_path": 1}
