@@ -13,6 +13,7 @@ so the centroids, bounded by the seed count, are the only data on the driver.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -43,22 +44,37 @@ class Fit:
 
 
 def prepare_points(points: DataFrame) -> DataFrame:
-    """Points (x, y) cached for repeated rounds, spread over at least all cores."""
+    """Points (x, y) cached for repeated rounds, range-partitioned by position.
+
+    Each task then holds a compact area, which keeps the tiled nearest search
+    tight; a random tie-break spreads even a single crowded position over several
+    tasks. At least one partition per core is used.
+    """
     spark = points.sparkSession
     cores = spark.sparkContext.defaultParallelism
     pts = points.select("x", "y")
-    if pts.rdd.getNumPartitions() < cores:
-        pts = pts.repartition(cores)
+    parts = max(cores, pts.rdd.getNumPartitions())
+    pts = pts.repartitionByRange(parts, "x", "y", F.rand(seed=17))
     return pts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Per-task partial rows gathered directly when tasks x centroids stays below this.
+_DIRECT_PARTIAL_ROWS = 1_000_000
+
+
 def _update(points: DataFrame, centroids: Centroids, round_no: int) -> tuple[Centroids, RoundStats]:
-    sums = (
-        cluster_partials(points, centroids)
-        .groupBy("centroid_id")
-        .agg(F.sum("n").alias("n"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"), F.sum("sse").alias("sse"))
-        .toPandas()
-    )
+    partials = cluster_partials(points, centroids)
+    if points.rdd.getNumPartitions() * (len(centroids) + 1) <= _DIRECT_PARTIAL_ROWS:
+        # Few enough rows: add the per-task partials up on the driver, saving a shuffle stage.
+        sums = partials.toPandas().groupby("centroid_id", as_index=False).agg(
+            n=("n", "sum"), sx=("sum_x", "sum"), sy=("sum_y", "sum"), sse=("sse", lambda v: v.sum(min_count=1))
+        )
+    else:
+        sums = (
+            partials.groupBy("centroid_id")
+            .agg(F.sum("n").alias("n"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"), F.sum("sse").alias("sse"))
+            .toPandas()
+        )
     sums = sums[sums["n"] > 0]
     n = sums["n"].to_numpy(dtype=np.float64)
     new = Centroids.of(sums["centroid_id"].to_numpy(), sums["sx"].to_numpy() / n, sums["sy"].to_numpy() / n)
@@ -194,27 +210,44 @@ def spatial_round_stats(fit: SpatialFit, round_no: int) -> RoundStats:
     return RoundStats(round_no, int(row.k), None if row.sse is None else float(row.sse))
 
 
-def cell_cluster(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:
+def cell_cluster(
+    points: DataFrame,
+    seeds: DataFrame,
+    iterations: int = 10,
+    max_broadcast: int = MAX_BROADCAST_CENTROIDS,
+    sink: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Flagship clustering: (centroid_id, x, y) for every point after ``iterations`` rounds.
 
     ``seeds`` is a (centroid_id, cx, cy) table, already filtered and capped. Up to
     ``max_broadcast`` seeds, centroids are broadcast to the cached points; beyond it
-    the rounds run on the spatial cell join.
+    the rounds run on the spatial cell join. When ``sink`` is given it consumes the
+    labelled points while they are still cached (for example a writer); otherwise
+    the returned DataFrame reads the points again from their source.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     start = _broadcastable(seeds, max_broadcast)
     if start is None:
         fit = fit_spatial(points, seeds, iterations)
-        labels = spatial.spatial_labels(fit.indexed, spatial.candidate_copies(fit.grid, fit.centroids))
-        return project_assignments(labels)
-    pts = prepare_points(points)
-    try:
-        fit = fit_centroids(pts, start, iterations, cached=True)
-    finally:
-        pts.unpersist()
-    # The labelling pass reads the points once more from their source.
-    return project_assignments(assign_nearest(pts, fit.centroids))
+        labels = project_assignments(spatial.spatial_labels(fit.indexed, spatial.candidate_copies(fit.grid, fit.centroids)))
+        cached = fit.indexed
+    else:
+        cached = prepare_points(points)
+        try:
+            fit = fit_centroids(cached, start, iterations, cached=True)
+        except BaseException:
+            cached.unpersist()
+            raise
+        labels = project_assignments(assign_nearest(cached, fit.centroids))
+    if sink is not None:
+        try:
+            sink(labels)
+        finally:
+            cached.unpersist()
+    else:
+        cached.unpersist()
+    return labels
 
 
 def cost_by_round(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> list[RoundStats]:

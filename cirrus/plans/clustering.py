@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,6 +30,7 @@ def cluster_towers(
     mnc: Sequence[int] | None = None,
     k: int | None = None,
     iterations: int = 10,
+    sink: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """Labelled points (centroid_id, x, y) of the tower clustering with its parameters.
 
@@ -44,7 +45,7 @@ def cluster_towers(
     if k is not None:
         log.warning("seeds before the cap of %d: %d", k, tw.count_seeds(seeds).first().n)
         seeds = tw.limit_seeds(seeds, k)
-    return km.cell_cluster(points, seeds, iterations)
+    return km.cell_cluster(points, seeds, iterations, sink=sink)
 
 
 def cluster_to_csv(
@@ -57,7 +58,7 @@ def cluster_to_csv(
     single_file: bool = True,
 ) -> DataFrame:
     """Run the clustering and write centroid_id,x,y as headerless CSV; returns the written rows."""
-    delimited.write_csv(cluster_towers(records, mnc, k, iterations), output, single_file=single_file)
+    cluster_towers(records, mnc, k, iterations, sink=lambda df: delimited.write_csv(df, output, single_file=single_file))
     return delimited.read_csv(spark, output, CLUSTERED_SCHEMA)
 
 
