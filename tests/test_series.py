@@ -121,3 +121,24 @@ def test_validate_keeps_exactly_one_earliest_copy(spark):
     for r in rejected.collect():
         reasons[r.reason] = reasons.get(r.reason, 0) + 1
     assert reasons == {"repeat": 49, "null_value": 1, "bad_path": 1}
+
+
+def test_series_files_round_trip(spark, tmp_path):
+    # Made-up series files laid out as <suite>/<node>/<platform>-<metric>.csv with a time,value header.
+    files = {
+        "virt/host1/kvm-disk-random.csv": "time,value\n1545000000,581\n1545003600,576.5\n1545007200,590.125",
+        "cloud/vm1/ec2-cpu.csv": "time,value\n1545000000,2132811.123\n",
+        "cloud/vm1/notes.txt": "not a series",
+        "cloud/vm1/ec2cpu.csv": "time,value\n1,2\n",
+    }
+    for rel, body in files.items():
+        path = tmp_path / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    got = sorted(tuple(r) for r in ms.read_series_files(spark, str(tmp_path)).collect())
+    assert got == [
+        ("cloud", "vm1", "ec2", "cpu", 1545000000, Decimal("2132811.123")),
+        ("virt", "host1", "kvm", "disk-random", 1545000000, Decimal("581.000")),
+        ("virt", "host1", "kvm", "disk-random", 1545003600, Decimal("576.500")),
+        ("virt", "host1", "kvm", "disk-random", 1545007200, Decimal("590.125")),
+    ]
