@@ -189,21 +189,8 @@ def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:
     has_rep = np.zeros(len(grid.salts), dtype=bool)
     has_rep[reps["cell"].to_numpy(np.int64)] = True
     targets = np.nonzero(np.isfinite(reach) & (grid.filled if grid.filled is not None else True))[0]
-    pairs = []
-    for target in targets:
-        gx0, gx1 = tx0[target] - reach[target], tx1[target] + reach[target]
-        gy0, gy1 = ty0[target] - reach[target], ty1[target] + reach[target]
-        # Strips, then blocks within each strip, whose cells overlap the grown rectangle.
-        first, last = np.searchsorted(grid.xb, gx0, side="left"), np.searchsorted(grid.xb, gx1, side="right")
-        for strip in range(int(first), int(last) + 1):
-            lo = np.searchsorted(grid.yb[strip], gy0, side="left")
-            hi = np.searchsorted(grid.yb[strip], gy1, side="right")
-            cells = strip * grid.blocks + np.arange(lo, hi + 1)
-            for source in cells[has_rep[cells]]:
-                pairs.append((int(source), int(target), float(gx0), float(gx1), float(gy0), float(gy1), int(grid.salts[target])))
-    table = spark.createDataFrame(
-        pairs, "cell long, target long, gx0 double, gx1 double, gy0 double, gy1 double, salts long"
-    )
+    pairs = _overlaps(grid, targets, tx0 - reach, tx1 + reach, ty0 - reach, ty1 + reach, has_rep)
+    table = spark.createDataFrame(pairs)
     inside = (
         (F.col("cx") >= F.col("gx0")) & (F.col("cx") <= F.col("gx1"))
         & (F.col("cy") >= F.col("gy0")) & (F.col("cy") <= F.col("gy1"))
@@ -215,6 +202,41 @@ def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:
     )
 
 
+def _expand(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges [lo, hi], the index of the range and the value of every member."""
+    sizes = np.maximum(hi - lo + 1, 0)
+    owner = np.repeat(np.arange(len(lo)), sizes)
+    starts = np.repeat(lo - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
+    return owner, starts + np.arange(sizes.sum())
+
+
+def _overlaps(grid: CellGrid, targets, gx0, gx1, gy0, gy1, has_rep) -> pd.DataFrame:
+    """Pairs (source cell with centroids, target cell) whose cell overlaps the target's grown rectangle."""
+    first = np.searchsorted(grid.xb, gx0[targets], side="left")
+    last = np.searchsorted(grid.xb, gx1[targets], side="right")
+    which, strip = _expand(first, last)
+    target = targets[which]
+    lo = np.empty(len(target), dtype=np.int64)
+    hi = np.empty(len(target), dtype=np.int64)
+    for s in np.unique(strip):
+        rows = strip == s
+        lo[rows] = np.searchsorted(grid.yb[s], gy0[target[rows]], side="left")
+        hi[rows] = np.searchsorted(grid.yb[s], gy1[target[rows]], side="right")
+    which, block = _expand(lo, hi)
+    target = target[which]
+    source = strip[which] * grid.blocks + block
+    keep = has_rep[source]
+    target, source = target[keep], source[keep]
+    return pd.DataFrame(
+        {
+            "cell": source.astype("int64"),
+            "target": target.astype("int64"),
+            "gx0": gx0[target], "gx1": gx1[target], "gy0": gy0[target], "gy1": gy1[target],
+            "salts": grid.salts[target].astype("int64"),
+        }
+    )
+
+
 CENTROID_FIELDS = [
     T.StructField("centroid_id", T.IntegerType()),
     T.StructField("cx", T.DoubleType()),
