@@ -260,3 +260,22 @@ def validate_measurements(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull())
     return accepted, rejected
+
+
+def platform_consistency(samples: DataFrame) -> DataFrame:
+    """Platforms ranked per (suite, metric) by steadiness: coefficient of variation, lowest first.
+
+    cv = sample stddev / mean over the platform's pooled samples; platforms without
+    a cv (one sample, or a zero mean) get no rank. Ties share a rank.
+    """
+    stats = samples.groupBy(*PLATFORM_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        mean("value").alias("mean"),
+        F.stddev_samp("value").cast("double").alias("stddev"),
+    )
+    stats = stats.withColumn("cv", F.when(F.col("mean") != 0, F.col("stddev") / F.col("mean")))
+    ranked = stats.where(F.col("cv").isNotNull()).withColumn(
+        "rank", F.rank().over(Window.partitionBy("suite", "metric").orderBy("cv")).cast("int")
+    )
+    unranked = stats.where(F.col("cv").isNull()).withColumn("rank", F.lit(None).cast("int"))
+    return ranked.unionByName(unranked).select(*PLATFORM_KEYS, "n", "mean", "stddev", "cv", "rank")

@@ -188,3 +188,36 @@ RECORD_FORK_SECONDS_SQL = (
     "FROM (SELECT DISTINCT ON (run_id) * FROM bench_runs WHERE metric = 'fork')"
 )
 RECORD_NGINX_THROUGHPUT_SQL = _record_sql("nginx", TRANSFER_THROUGHPUT_SQL, "mb_per_s")
+
+
+def _record_sql_with_run(metric: str, values_sql: str, value_col: str, suite: str | None = None) -> str:
+    cond = f"metric = '{metric}'" + (f" AND suite = '{suite}'" if suite else "")
+    return (
+        f"SELECT r.run_id, r.suite, r.node, r.platform, r.metric, r.end_ns, v.{value_col} AS value "
+        f"FROM (SELECT DISTINCT ON (run_id) * FROM bench_runs WHERE {cond}) r LEFT JOIN ({values_sql}) v USING (run_id)"
+    )
+
+
+_RECORDED_RUNS = " UNION ALL ".join(
+    [
+        _record_sql_with_run("cpu", _any_tool(CPU_KFLOPS_SQL, "linpack"), "kflops"),
+        _record_sql_with_run("mem", _any_tool(MEM_SWEEP_SECONDS_SQL, "memsweep"), "seconds"),
+        _record_sql_with_run("disk-sequential", _any_tool(SEQUENTIAL_READ_RATE_SQL, "dd"), "kb_per_s"),
+        _record_sql_with_run("disk-random", _any_tool(RANDOM_READ_RATE_SQL, "fio"), "kb_per_s", "cloud"),
+        _record_sql_with_run("disk-random", _any_tool(RANDOM_WRITE_IOPS_SQL, "fio"), "iops", "virt"),
+        f"SELECT run_id, suite, node, platform, metric, end_ns, {_SECONDS} AS value "
+        "FROM (SELECT DISTINCT ON (run_id) * FROM bench_runs WHERE metric = 'fork')",
+        _record_sql_with_run("nginx", TRANSFER_THROUGHPUT_SQL, "mb_per_s"),
+    ]
+)
+VALIDATE_TOOL_OUTPUT_SQL = f"""
+SELECT f.run_id, f.suite, f.node, f.platform, f.metric,
+       CASE WHEN f.metric = 'fork' AND f.end_ns IS NULL THEN 'no_clock'
+            WHEN f.metric = 'nginx' AND NOT EXISTS (
+                 SELECT 1 FROM transfers t WHERE t.run_id = f.run_id
+                 AND TRY_CAST(replace(t.time_total, ',', '.') AS DECIMAL(24,9)) IS NOT NULL) THEN 'no_transfers'
+            WHEN f.metric NOT IN ('fork', 'nginx') AND NOT EXISTS (
+                 SELECT 1 FROM tool_log l WHERE l.run_id = f.run_id) THEN 'no_output'
+            ELSE 'no_result' END AS reason
+FROM ({_RECORDED_RUNS}) f WHERE f.value IS NULL
+"""

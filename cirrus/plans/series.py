@@ -93,6 +93,11 @@ def platform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.platform_report(samples(spark, tables_dir))
 
 
+def platform_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platforms ranked by how steady their figures are (coefficient of variation)."""
+    return ops.platform_consistency(samples(spark, tables_dir))
+
+
 def approx_series_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of every series."""
     return ops.approx_series_quantiles(samples(spark, tables_dir))
@@ -183,6 +188,14 @@ SELECT s.suite, s.metric, s.platform, s.n, s.mean, s.median, s.stddev, {_REPORT_
        CASE WHEN b.mean <> 0 THEN s.mean / b.mean END AS ratio
 FROM s LEFT JOIN (SELECT suite, metric, mean FROM s WHERE platform = {_BASE}) b USING (suite, metric)
 """
+PLATFORM_CONSISTENCY_SQL = f"""
+WITH s AS (SELECT suite, metric, platform, count(*)::BIGINT AS n, avg(value)::DOUBLE AS mean,
+                  stddev_samp(value::DOUBLE) AS stddev FROM {_SAMPLES} GROUP BY ALL),
+c AS (SELECT *, CASE WHEN mean <> 0 THEN stddev / mean END AS cv FROM s)
+SELECT suite, metric, platform, n, mean, stddev, cv,
+       CASE WHEN cv IS NOT NULL THEN (rank() OVER (PARTITION BY suite, metric, cv IS NULL ORDER BY cv))::INT END AS rank
+FROM c
+"""
 FIND_SPIKES_SQL = f"""
 SELECT s.suite, s.node, s.platform, s.metric, s.time, s.value, m.median::DOUBLE AS median
 FROM {_SAMPLES} s JOIN (SELECT {_KEYS}, {_MEDIAN} AS median FROM {_SAMPLES} GROUP BY ALL) m USING (suite, node, platform, metric)

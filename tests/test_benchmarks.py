@@ -99,3 +99,7 @@ def test_validate_tool_output_lists_null_records(spark, mid_dir):
                 jobs.RECORD_NGINX_THROUGHPUT_SQL]:
         nulls += sum(1 for row in oracle(mid_dir, sql) if row[-1] is None)
     assert len(listed) == nulls
+
+
+def test_validate_tool_output_matches_sql(spark, mid_dir):
+    assert_same_rows(jobs.validate_tool_output(spark, mid_dir).collect(), oracle(mid_dir, jobs.VALIDATE_TOOL_OUTPUT_SQL))

@@ -76,6 +76,7 @@ def test_quantiles_within_rank_bounds(spark, mid_dir):
         (jobs.compare_metrics, jobs.COMPARE_METRICS_SQL),
         (jobs.rank_platforms, jobs.RANK_PLATFORMS_SQL),
         (jobs.platform_report, jobs.PLATFORM_REPORT_SQL),
+        (jobs.platform_consistency, jobs.PLATFORM_CONSISTENCY_SQL),
         (jobs.find_spikes, jobs.FIND_SPIKES_SQL),
         (jobs.find_dips, jobs.FIND_DIPS_SQL),
         (jobs.series_gaps, jobs.SERIES_GAPS_SQL),
