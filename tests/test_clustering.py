@@ -159,3 +159,14 @@ def test_spatial_rounds_match_broadcast_rounds(spark):
     assert [s.clusters for s in spatial_stats] == [2, 2, 2]
     no_seeds = tw.select_seeds(records, mnc=[3])
     assert [(r.centroid_id, r.x) for r in km.cell_cluster(tw.select_points(records, mnc=[3]), no_seeds, iterations=2, max_broadcast=0).collect()] == [(-1, 7.0)]
+
+
+def test_cluster_lines_parse_back(spark, small_dir):
+    lines = [r.line for r in jobs.format_cluster_lines(spark, small_dir).collect()]
+    parsed = []
+    for line in lines:
+        assert line.startswith("(") and line.endswith(")")
+        ident, coords = line[1:-1].split(",")
+        x, y = coords.split(" ")
+        parsed.append((int(ident), float(x), float(y)))
+    assert_same_rows(parsed, [tuple(r) for r in jobs.cell_cluster(spark, small_dir).collect()], digits=12)
