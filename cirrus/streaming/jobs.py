@@ -39,6 +39,9 @@ FEED_SCHEMA = T.StructType(
         T.StructField("arrived_at", T.TimestampType()),
     ]
 )
+SAMPLE_FILE_SCHEMA = T.StructType(
+    [T.StructField("time", T.LongType()), T.StructField("value", T.DecimalType(18, 3))]
+)
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -68,6 +71,29 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def series_file_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """New series files ``.../<suite>/<node>/<platform>-<metric>.csv`` (header time,value) as a feed stream.
+
+    Each delivery must be a new file, for example in a new batch folder
+    ``<root>/<batch>/<suite>/<node>/...``: a file stream never re-reads a file it
+    has seen, so appending to an existing file would go unnoticed. The path column
+    is the last three parts of the file's location; ``arrived_at`` is the time the
+    micro-batch read it.
+    """
+    reader = (
+        spark.readStream.schema(SAMPLE_FILE_SCHEMA)
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    rows = reader.csv(root)
+    relative = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*/[^/]*/[^/]*)\z", 1)
+    return rows.select(relative.alias("path"), "time", "value", F.current_timestamp().alias("arrived_at"))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

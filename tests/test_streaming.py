@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from decimal import Decimal
 import pytest
 
 from cirrus.plans import streaming as jobs
@@ -91,3 +92,31 @@ def test_summary_and_coverage_resume(spark, mid_dir, tmp_path):
             else:
                 st.replica_coverage_stream(stream, deployments, table, checkpoint)
         assert_same_rows(spark.read.parquet(table).collect(), oracle(mid_dir, sql))
+
+
+def test_ingest_series_files_across_restarts(spark, tmp_path):
+    # Made-up deliveries: each batch folder holds new files with newly appended samples.
+    root = tmp_path / "series"
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+
+    def deliver(rel: str, body: str) -> None:
+        path = root / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("time,value\n" + body)
+
+    deliver("b1/virt/host1/kvm-disk-random.csv", "1545000000,581\n1545003600,576.5\n")
+    deliver("b1/cloud/vm1/ec2-cpu.csv", "1545000000,2132811.123")
+    st.ingest_measurements(st.series_file_stream(spark, str(root), files_per_batch=1), table, checkpoint)
+    # The next batch repeats one sample, adds others, and holds a malformed file name.
+    deliver("b2/virt/host1/kvm-disk-random.csv", "1545003600,576.5\n1545007200,590.125\n")
+    deliver("b2/virt/host2/kvm-disk-random.csv", "1545007200,590.125\n1545007200,590.125\n")
+    deliver("b2/virt/host2/kvmfork.csv", "1,2\n")
+    st.ingest_measurements(st.series_file_stream(spark, str(root), files_per_batch=1), table, checkpoint)
+    got = sorted(tuple(r) for r in read_measurement_table(spark, table).collect())
+    assert got == [
+        ("cloud", "vm1", "ec2", "cpu", 1545000000, Decimal("2132811.123")),
+        ("virt", "host1", "kvm", "disk-random", 1545000000, Decimal("581.000")),
+        ("virt", "host1", "kvm", "disk-random", 1545003600, Decimal("576.500")),
+        ("virt", "host1", "kvm", "disk-random", 1545007200, Decimal("590.125")),
+        ("virt", "host2", "kvm", "disk-random", 1545007200, Decimal("590.125")),
+    ]
