@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrus.session import checkpoint_root
+
 
 def _pick(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
     """From (keys, v, c, before) rows, the values holding the lower and upper middle ranks."""
@@ -40,7 +42,8 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
 
     For even n the median is the mean of the two middle values. Memory per group is
     bounded by the quantile summary and the value band around the median (about
-    4/accuracy of the group), not by the group size.
+    4/accuracy of the group), not by the group size. The small per-group result is
+    checkpointed, so this function runs Spark jobs when called.
     """
     keys = list(keys)
     eps = 1.0 / accuracy
@@ -69,20 +72,25 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
         .join(below, keys, "left")
         .withColumn("before", F.coalesce(F.col("before"), F.lit(0)))
     )
-    narrowed = _pick(band, keys, ranks)
-    found = narrowed.where(F.col("m_lo").isNotNull() & F.col("m_hi").isNotNull())
-    # Groups whose band missed a middle rank are redone over all their distinct values.
-    missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
-    whole = (
-        samples.select(*keys, value)
-        .join(missed, keys, "left_semi")
-        .groupBy(*keys, F.col(value).alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("before", F.lit(0).cast("bigint"))
-    )
-    exact = found.unionByName(_pick(whole, keys, ranks))
+    # The per-group result is small; materialize it once and redo only the groups whose
+    # band missed a middle rank (in practice none), over all their distinct values.
+    checkpoint_root(samples.sparkSession)
+    narrowed = stats.select(*keys, "n").join(_pick(band, keys, ranks), keys, "left").checkpoint()
+    hit = F.col("m_lo").isNotNull() & F.col("m_hi").isNotNull()
+    found = narrowed.where(hit)
+    missed = narrowed.where(~hit).select(*keys)
+    if not missed.isEmpty():
+        whole = (
+            samples.select(*keys, value)
+            .join(missed, keys, "left_semi")
+            .groupBy(*keys, F.col(value).alias("v"))
+            .agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("before", F.lit(0).cast("bigint"))
+        )
+        redone = _pick(whole, keys, ranks).join(stats.select(*keys, "n"), keys)
+        found = found.unionByName(redone.select(*found.columns))
     median = (F.col("m_lo") + F.col("m_hi")) / F.lit(2)
-    return stats.select(*keys, "n").join(exact.select(*keys, median.alias("median")), keys)
+    return found.select(*keys, "n", median.alias("median"))
 
 
 def time_buckets(samples: DataFrame, keys: Sequence[str], time: str = "time", rows_per_bucket: int = 4096) -> DataFrame:
