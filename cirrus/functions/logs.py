@@ -41,8 +41,8 @@ def plain_value(text: Column) -> Column:
 
 
 def half_up(amount: Column) -> Column:
-    """Round to one decimal, half away from zero, as a decimal(18,3) value."""
-    return F.round(amount, 1).cast(VALUE)
+    """Round to one decimal, half away from zero, as a decimal(18,3) value (null if it does not fit)."""
+    return F.round(amount, 1).try_cast(VALUE)
 
 
 def last_line_where(line: Column, line_no: Column, condition: Column) -> Column:
@@ -90,7 +90,7 @@ def fio_write_iops(line: Column) -> Column:
     token = F.regexp_extract(line, "write: IOPS=([^,]*)", 1)
     number = F.regexp_extract(token, f"^({NUMBER})k?\\z", 1).try_cast("decimal(24,6)")
     scale = F.when(token.endswith("k"), F.lit(1000)).otherwise(F.lit(1))
-    return (number * scale).cast(VALUE)
+    return (number * scale).try_cast(VALUE)
 
 
 def millis_floor(ns: Column) -> Column:

@@ -78,7 +78,7 @@ def transfer_throughput(transfers: DataFrame, size_mb: int = 5120) -> DataFrame:
     """
     times = transfers.select("run_id", fx.transfer_seconds(F.col("time_total")).alias("t"))
     per_run = times.groupBy("run_id").agg(F.count("t").alias("n"), F.sum("t").alias("total"))
-    per_run = per_run.withColumn("total_ns", (F.col("total") * F.lit(1000000000)).cast("long"))
+    per_run = per_run.withColumn("total_ns", (F.col("total") * F.lit(1000000000)).try_cast("long"))
     avg_ms = F.when(F.col("n") > 0, F.expr("total_ns div (n * 1000000)"))
     per_run = per_run.withColumn("avg_ms", avg_ms)
     mbps_milli = F.when(F.col("avg_ms") > 0, F.expr(f"{size_mb * 1000000}L div avg_ms"))

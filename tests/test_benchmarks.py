@@ -103,3 +103,11 @@ def test_validate_tool_output_lists_null_records(spark, mid_dir):
 
 def test_validate_tool_output_matches_sql(spark, mid_dir):
     assert_same_rows(jobs.validate_tool_output(spark, mid_dir).collect(), oracle(mid_dir, jobs.VALIDATE_TOOL_OUTPUT_SQL))
+
+
+def test_absurd_figures_give_null_not_failure(spark):
+    fio = log_df(spark, [(1, 1, "  write: IOPS=99999999999999999999k,"), (2, 1, "   READ: bw=9999999999999999MiB/s")], "fio")
+    assert values(tl.random_write_iops(fio), "iops") == {1: None, 2: None}
+    assert values(tl.random_read_rate(fio), "kb_per_s")[2] is None
+    transfers = spark.createDataFrame([(1, 1, "999999999999999.5")], "run_id long, conn int, time_total string")
+    assert [tuple(r)[1:] for r in tl.transfer_throughput(transfers).collect()] == [(1, None, None)]
