@@ -23,7 +23,7 @@ def path_part(path: Column, index: int) -> Column:
 def utc_day(epoch_seconds: Column) -> Column:
     """UTC calendar date of an epoch-seconds value, independent of the session time zone."""
     days = (epoch_seconds - F.pmod(epoch_seconds, F.lit(86400))) / F.lit(86400)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def mean(column: str) -> Column:

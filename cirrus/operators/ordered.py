@@ -103,10 +103,11 @@ def time_buckets(samples: DataFrame, keys: Sequence[str], time: str = "time", ro
     span = samples.groupBy(*keys).agg(
         F.min(time).alias("_t0"), F.max(time).alias("_t1"), F.count(F.lit(1)).alias("_n")
     )
+    span_seconds = F.col("_t1").cast("double") - F.col("_t0").cast("double") + 1
     width = F.greatest(
         F.lit(1).cast("long"),
-        F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_bucket) / F.col("_n")).cast("long"),
+        F.ceil(span_seconds * F.lit(rows_per_bucket) / F.col("_n")).try_cast("long"),
     )
     span = span.select(*keys, "_t0", width.alias("_w"))
-    bucket = F.expr(f"({time} - _t0) div _w")
+    bucket = F.floor((F.col(time).cast("double") - F.col("_t0").cast("double")) / F.col("_w")).cast("long")
     return samples.join(span, keys).withColumn("bucket", bucket).drop("_t0", "_w")

@@ -202,8 +202,9 @@ def series_gaps(samples: DataFrame, max_step: int = 5400, rows_per_bucket: int =
     across = edges.withColumn(
         "gap_end", F.lead("first").over(Window.partitionBy(*SERIES_KEYS).orderBy("bucket"))
     ).select(*SERIES_KEYS, F.col("last").alias("gap_start"), "gap_end")
-    gaps = inside.unionByName(across).where(F.col("gap_end") - F.col("gap_start") > max_step)
-    return gaps.select(*SERIES_KEYS, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("seconds"))
+    length = F.try_subtract(F.col("gap_end"), F.col("gap_start"))
+    gaps = inside.unionByName(across).withColumn("seconds", length).where(F.col("seconds") > max_step)
+    return gaps.select(*SERIES_KEYS, "gap_start", "gap_end", "seconds")
 
 
 def late_samples(rows_with_arrival: DataFrame, lateness: int = 3600) -> DataFrame:
@@ -216,7 +217,7 @@ def late_samples(rows_with_arrival: DataFrame, lateness: int = 3600) -> DataFram
         .groupBy(*SAMPLE_COLUMNS)
         .agg(F.min("arrived_at").alias("arrived_at"))
     )
-    delay = F.unix_seconds("arrived_at") - F.col("time")
+    delay = F.try_subtract(F.unix_seconds("arrived_at"), F.col("time"))
     return firsts.withColumn("delay", delay).groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("delay") > lateness, 1)).alias("late"),
