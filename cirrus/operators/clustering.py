@@ -284,3 +284,15 @@ def fit_table(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_bro
         fit.indexed.unpersist()
         return fit.centroids
     return fit_centroids(points, start, iterations).centroids.to_frame(points.sparkSession)
+
+
+def format_points(points: DataFrame) -> DataFrame:
+    """Printed form of points, one 'x y' line each."""
+    return points.select(F.concat_ws(" ", F.col("x").cast("string"), F.col("y").cast("string")).alias("line"))
+
+
+def format_centroids(centroids: DataFrame) -> DataFrame:
+    """Printed form of centroids, one 'id x y' line each."""
+    return centroids.select(
+        F.concat_ws(" ", F.col("centroid_id").cast("string"), F.col("cx").cast("string"), F.col("cy").cast("string")).alias("line")
+    )

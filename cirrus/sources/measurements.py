@@ -42,8 +42,13 @@ def malformed_paths(feed: DataFrame) -> DataFrame:
     return feed.where(~path_is_valid(F.col("path")))
 
 
-def read_series_files(spark: SparkSession, root: str) -> DataFrame:
-    """Load ``<root>/<suite>/<node>/<platform>-<metric>.csv`` files (header time,value) as one table."""
+def read_series_files(spark: SparkSession, root: str, suite: str | None = None, node: str = "") -> DataFrame:
+    """Load series files with a time,value header as one table.
+
+    Without ``suite`` the files sit at ``<root>/<suite>/<node>/<platform>-<metric>.csv``.
+    With ``suite`` they sit directly in ``root`` as ``<platform>-<metric>.csv``, one
+    folder per suite and machine, and ``suite`` and ``node`` name them.
+    """
     files = (
         spark.read.schema(SAMPLE_SCHEMA)
         .option("header", "true")
@@ -53,7 +58,10 @@ def read_series_files(spark: SparkSession, root: str) -> DataFrame:
         .csv(root)
     )
     full = F.col("_metadata.file_path")
-    relative = F.regexp_extract(full, r"([^/]*/[^/]*/[^/]*)\z", 1)
+    if suite is None:
+        relative = F.regexp_extract(full, r"([^/]*/[^/]*/[^/]*)\z", 1)
+    else:
+        relative = F.concat(F.lit(f"{suite}/{node}/"), F.col("_metadata.file_name"))
     return load_measurements(files.select(relative.alias("path"), "time", "value"))
 
 

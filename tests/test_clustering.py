@@ -170,3 +170,10 @@ def test_cluster_lines_parse_back(spark, small_dir):
         x, y = coords.split(" ")
         parsed.append((int(ident), float(x), float(y)))
     assert_same_rows(parsed, [tuple(r) for r in jobs.cell_cluster(spark, small_dir).collect()], digits=12)
+
+
+def test_printed_points_and_centroids(spark):
+    pts = spark.createDataFrame([(1.5, 52.25)], "x double, y double")
+    cents = spark.createDataFrame([(7, 13.0, 52.5)], "centroid_id int, cx double, cy double")
+    assert km.format_points(pts).first().line == "1.5 52.25"
+    assert km.format_centroids(cents).first().line == "7 13.0 52.5"

@@ -143,3 +143,15 @@ def test_series_files_round_trip(spark, tmp_path):
         ("virt", "host1", "kvm", "disk-random", 1545003600, Decimal("576.500")),
         ("virt", "host1", "kvm", "disk-random", 1545007200, Decimal("590.125")),
     ]
+
+
+def test_series_files_of_one_suite_folder(spark, tmp_path):
+    # Made-up flat folder of one machine's series, as the benchmark scripts write them.
+    (tmp_path / "ec2-disk-sequential.csv").write_text("time,value\n1545000000,67900\n1545003600,67873.5")
+    (tmp_path / "ec2-mem.csv").write_text("time,value\n1545000000,10.665")
+    got = sorted(tuple(r) for r in ms.read_series_files(spark, str(tmp_path), suite="cloud", node="vm1").collect())
+    assert got == [
+        ("cloud", "vm1", "ec2", "disk-sequential", 1545000000, Decimal("67900.000")),
+        ("cloud", "vm1", "ec2", "disk-sequential", 1545003600, Decimal("67873.500")),
+        ("cloud", "vm1", "ec2", "mem", 1545000000, Decimal("10.665")),
+    ]
