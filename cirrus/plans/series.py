@@ -8,22 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cirrus.operators import records as rec
-from cirrus.plans import benchmarks as _bench
 from cirrus.operators import series as ops
+from cirrus.plans import benchmarks as benchmark_jobs
 from cirrus.session import checkpoint_root, table_path, workspace
 from cirrus.sources import measurements as ms
-
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("time", T.LongType()),
-        T.StructField("value", T.DecimalType(18, 3)),
-        T.StructField("arrived_at", T.TimestampType()),
-    ]
-)
+from cirrus.sources.measurements import FEED_SCHEMA
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,9 +232,9 @@ SELECT path, time, value, arrived_at, reason FROM (
 _RECORDED = " UNION ALL ".join(
     f"SELECT * FROM ({sql}) WHERE value IS NOT NULL"
     for sql in (
-        _bench.RECORD_CPU_KFLOPS_SQL, _bench.RECORD_MEM_SECONDS_SQL, _bench.RECORD_SEQUENTIAL_READ_SQL,
-        _bench.RECORD_RANDOM_READ_SQL, _bench.RECORD_RANDOM_WRITE_IOPS_SQL, _bench.RECORD_FORK_SECONDS_SQL,
-        _bench.RECORD_NGINX_THROUGHPUT_SQL,
+        benchmark_jobs.RECORD_CPU_KFLOPS_SQL, benchmark_jobs.RECORD_MEM_SECONDS_SQL, benchmark_jobs.RECORD_SEQUENTIAL_READ_SQL,
+        benchmark_jobs.RECORD_RANDOM_READ_SQL, benchmark_jobs.RECORD_RANDOM_WRITE_IOPS_SQL, benchmark_jobs.RECORD_FORK_SECONDS_SQL,
+        benchmark_jobs.RECORD_NGINX_THROUGHPUT_SQL,
     )
 )
 APPEND_MEASUREMENTS_SQL = f"{LOAD_MEASUREMENTS_SQL} UNION ALL {_RECORDED}"

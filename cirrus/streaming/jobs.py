@@ -29,16 +29,8 @@ from cirrus.functions.replies import reply_part, reply_parses, trimmed_reply
 from cirrus.functions.series import SERIES_KEYS, mean
 from cirrus.functions.text import words
 from cirrus.operators.routes import coverage_report
-from cirrus.sources.measurements import SAMPLE_COLUMNS, load_measurements
+from cirrus.sources.measurements import FEED_SCHEMA, SAMPLE_COLUMNS, load_measurements
 
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("time", T.LongType()),
-        T.StructField("value", T.DecimalType(18, 3)),
-        T.StructField("arrived_at", T.TimestampType()),
-    ]
-)
 SAMPLE_FILE_SCHEMA = T.StructType(
     [T.StructField("time", T.LongType()), T.StructField("value", T.DecimalType(18, 3))]
 )
