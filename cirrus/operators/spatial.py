@@ -147,7 +147,7 @@ GROUPED_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField
 
 
 def index_points(points: DataFrame, grid: CellGrid) -> DataFrame:
-    """Points with their (cell, salt) group, hash-partitioned by group and cached."""
+    """Points with their (cell, salt) group, hash-partitioned and sorted by group, and cached."""
     spark = points.sparkSession
     shared = spark.sparkContext.broadcast((grid.xb, grid.yb, grid.bbox, grid.salts))
 
@@ -164,7 +164,7 @@ def index_points(points: DataFrame, grid: CellGrid) -> DataFrame:
 
     groups = int(grid.salts.sum())
     parts = max(spark.sparkContext.defaultParallelism, min(groups, 4 * spark.sparkContext.defaultParallelism))
-    indexed = points.select("x", "y").mapInPandas(assign, GROUPED_SCHEMA).repartition(parts, "grp")
+    indexed = points.select("x", "y").mapInPandas(assign, GROUPED_SCHEMA).repartition(parts, "grp").sortWithinPartitions("grp")
     return indexed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
