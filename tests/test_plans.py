@@ -55,3 +55,18 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, [tuple(r) for r in many], digits=9)
+
+
+@pytest.mark.parametrize(
+    "job,partial",
+    [
+        (text.word_count_by_path, "partial_count"),
+        (lambda spark, d: tw.latest_towers(towers.cells(spark, d)), "partial_max"),
+        (towers.tower_density, "partial_count"),
+        (benchmarks.cpu_kflops, "partial_max_by"),
+        (routes.route_matrix, "partial_count"),
+    ],
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir, job, partial):
+    # A hot word, area, run or deployment is reduced inside each task before any exchange.
+    assert partial in plan_text(job(spark, small_dir))
