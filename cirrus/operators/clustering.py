@@ -5,9 +5,11 @@ the mean of their points; ids that receive no point vanish for good, and seeds
 sharing an id merge after the first round. After the last update every point is
 assigned once more. There is no convergence test.
 
-The points are cached once (spread over the cluster's cores when the source gives
-few partitions); each round is one Spark job that returns only per-centroid sums,
-so the centroids, bounded by the seed count, are the only data on the driver.
+The points are range-partitioned by position and cached once; each round is one
+Spark job that returns only per-centroid sums, so the centroids, whose number is
+checked before they are broadcast, are the only data on the driver. Centroid sets
+above the broadcast bound run on the spatial cell join instead
+(``cirrus.operators.spatial``), where the centroid table stays distributed.
 """
 
 from __future__ import annotations
@@ -273,7 +275,8 @@ def label_with_seeds(points: DataFrame, seeds: DataFrame, max_broadcast: int = M
     if start is not None:
         return label_points(points, start)
     grid = spatial.build_grid(points)
-    return spatial.spatial_labels(spatial.index_points(points, grid), spatial.candidate_copies(grid, seeds))
+    indexed = spatial.index_points(points, grid, cache=False)
+    return spatial.spatial_labels(indexed, spatial.candidate_copies(grid, seeds))
 
 
 def fit_table(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:

@@ -146,8 +146,8 @@ def build_grid(points: DataFrame, target: int = TARGET_POINTS_PER_CELL, max_cell
 GROUPED_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()), T.StructField("grp", T.LongType())])
 
 
-def index_points(points: DataFrame, grid: CellGrid) -> DataFrame:
-    """Points with their (cell, salt) group, hash-partitioned and sorted by group, and cached."""
+def index_points(points: DataFrame, grid: CellGrid, cache: bool = True) -> DataFrame:
+    """Points with their (cell, salt) group, hash-partitioned and sorted by group, cached unless asked not to."""
     spark = points.sparkSession
     shared = spark.sparkContext.broadcast((grid.xb, grid.yb, grid.bbox, grid.salts))
 
@@ -165,7 +165,7 @@ def index_points(points: DataFrame, grid: CellGrid) -> DataFrame:
     groups = int(grid.salts.sum())
     parts = max(spark.sparkContext.defaultParallelism, min(groups, 4 * spark.sparkContext.defaultParallelism))
     indexed = points.select("x", "y").mapInPandas(assign, GROUPED_SCHEMA).repartition(parts, "grp").sortWithinPartitions("grp")
-    return indexed.persist(StorageLevel.MEMORY_AND_DISK)
+    return indexed.persist(StorageLevel.MEMORY_AND_DISK) if cache else indexed
 
 
 def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:

@@ -177,3 +177,16 @@ def test_printed_points_and_centroids(spark):
     cents = spark.createDataFrame([(7, 13.0, 52.5)], "centroid_id int, cx double, cy double")
     assert km.format_points(pts).first().line == "1.5 52.25"
     assert km.format_centroids(cents).first().line == "7 13.0 52.5"
+
+
+def test_label_with_seeds_either_way(spark, small_dir):
+    from cirrus.plans.towers import cells
+
+    records = cells(spark, small_dir)
+    points, seeds = tw.select_points(records), tw.select_seeds(records)
+    spatial_rows = km.label_with_seeds(points, seeds, max_broadcast=0).collect()
+    broadcast_rows = km.label_with_seeds(points, seeds).collect()
+    assert_same_rows(spatial_rows, [tuple(r) for r in broadcast_rows], digits=9)
+    spatial_fit = km.fit_table(points, seeds, iterations=3, max_broadcast=0).collect()
+    broadcast_fit = km.fit_table(points, seeds, iterations=3).collect()
+    assert_same_rows(spatial_fit, [tuple(r) for r in broadcast_fit], digits=9)
