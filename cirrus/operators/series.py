@@ -143,12 +143,13 @@ def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2, row
     all-low buckets and the prefix of the next bucket form one run.
     """
     factor = F.lit(Decimal(str(1 - threshold)))
+    is_low = F.col("value") < factor * F.col("median")
     keyed = samples.join(series_medians(samples), SERIES_KEYS)
     cut = time_buckets(keyed, SERIES_KEYS, rows_per_bucket=rows_per_bucket)
     in_bucket = Window.partitionBy(*SERIES_KEYS, "bucket")
     ordered = in_bucket.orderBy("time", "value")
     placed = cut.withColumn("pos", F.row_number().over(ordered)).withColumn("m", F.count(F.lit(1)).over(in_bucket))
-    low = placed.where(F.col("value") < factor * F.col("median"))
+    low = placed.where(is_low)
     low = low.withColumn("run", F.col("pos") - F.row_number().over(ordered))
     runs = low.groupBy(*SERIES_KEYS, "bucket", "run").agg(
         F.min("time").alias("start_time"),
@@ -161,9 +162,10 @@ def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2, row
     inner = runs.where(~F.col("at_start") & ~F.col("at_end"))
     edge = runs.where(F.col("at_start") | F.col("at_end"))
     # Number the buckets of each series by how many not-all-low buckets precede them.
-    whole = edge.where(F.col("at_start") & F.col("at_end")).select(*SERIES_KEYS, "bucket").withColumn("all_low", F.lit(True))
-    buckets = placed.select(*SERIES_KEYS, "bucket").distinct().join(whole, SERIES_KEYS + ["bucket"], "left")
-    breaks = F.when(F.col("all_low").isNull(), 1).otherwise(0)
+    buckets = cut.groupBy(*SERIES_KEYS, "bucket").agg(
+        (F.count(F.lit(1)) == F.count(F.when(is_low, 1))).alias("all_low")
+    )
+    breaks = F.when(F.col("all_low"), 0).otherwise(1)
     chain = Window.partitionBy(*SERIES_KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = buckets.withColumn("seg", F.sum(breaks).over(chain)).drop("all_low")
     pieces = edge.join(buckets, SERIES_KEYS + ["bucket"]).withColumn(
