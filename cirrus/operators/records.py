@@ -81,21 +81,50 @@ def record_nginx_throughput(bench_runs: DataFrame, transfers: DataFrame, size_mb
     return _with_values(runs, values, keep_run)
 
 
+def recorded_kind(metric, suite):
+    """Whether a run of this metric and suite has a record job."""
+    return metric.isin("cpu", "mem", "disk-sequential", "fork", "nginx") | (
+        (metric == "disk-random") & suite.isin("cloud", "virt")
+    )
+
+
 def all_records(bench_runs: DataFrame, tool_log: DataFrame, transfers: DataFrame, keep_run: bool = False) -> DataFrame:
-    """The seven record jobs together."""
-    parts = [
-        record_cpu_kflops(bench_runs, tool_log, keep_run),
-        record_mem_seconds(bench_runs, tool_log, keep_run),
-        record_sequential_read(bench_runs, tool_log, keep_run),
-        record_random_read(bench_runs, tool_log, keep_run),
-        record_random_write_iops(bench_runs, tool_log, keep_run),
-        record_fork_seconds(bench_runs, keep_run),
-        record_nginx_throughput(bench_runs, transfers, keep_run=keep_run),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The seven record jobs together, reading the run output once.
+
+    One grouped pass over the output of the recorded runs picks, per run, every
+    line any extractor needs (the last line, and the last line holding 'copied',
+    'READ: bw=', 'aggrb=' or 'write: IOPS='); the value is then parsed according
+    to the run's metric and suite. Rows equal those of the separate record jobs.
+    """
+    metric, suite = F.col("metric"), F.col("suite")
+    runs = (
+        bench_runs.where(recorded_kind(metric, suite))
+        .dropDuplicates(["run_id"])
+        .select(*[c if c != "time" else F.col("logged_at").alias("time") for c in RUN_COLUMNS])
+    )
+    lines = _lines_of(tool_log, runs).select("run_id", "line_no", fx.without_cr(F.col("line")).alias("line"))
+    line, line_no = F.col("line"), F.col("line_no")
+    picked = lines.groupBy("run_id").agg(
+        F.max_by("line", "line_no").alias("last"),
+        fx.last_line_where(line, line_no, line.contains("copied")).alias("copied"),
+        fx.last_line_where(line, line_no, line.contains("READ: bw=")).alias("read"),
+        fx.last_line_where(line, line_no, line.contains("aggrb=")).alias("aggrb"),
+        fx.last_line_where(line, line_no, line.contains("write: IOPS=")).alias("write"),
+    )
+    nginx = tl.transfer_throughput(_lines_of(transfers, runs.where(metric == "nginx"))).select(
+        "run_id", F.col("mb_per_s").alias("throughput")
+    )
+    joined = runs.join(picked, "run_id", "left").join(nginx, "run_id", "left")
+    value = (
+        F.when(metric == "cpu", fx.as_value(fx.field(F.col("last"), 7)))
+        .when(metric == "mem", fx.plain_value(fx.trimmed(F.col("last"))))
+        .when(metric == "disk-sequential", fx.dd_rate_kb(F.col("copied")))
+        .when((metric == "disk-random") & (suite == "cloud"), fx.fio_read_kb(F.col("read"), F.col("aggrb")))
+        .when((metric == "disk-random") & (suite == "virt"), fx.fio_write_iops(F.col("write")))
+        .when(metric == "fork", fx.clock_seconds(F.col("start_ns"), F.col("end_ns")))
+        .when(metric == "nginx", F.col("throughput"))
+    )
+    return joined.withColumn("value", value).select(*(RUN_COLUMNS + ["value"] if keep_run else SERIES_COLUMNS))
 
 
 def validate_tool_output(bench_runs: DataFrame, tool_log: DataFrame, transfers: DataFrame) -> DataFrame:

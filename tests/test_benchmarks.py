@@ -111,3 +111,19 @@ def test_absurd_figures_give_null_not_failure(spark):
     assert values(tl.random_read_rate(fio), "kb_per_s")[2] is None
     transfers = spark.createDataFrame([(1, 1, "999999999999999.5")], "run_id long, conn int, time_total string")
     assert [tuple(r)[1:] for r in tl.transfer_throughput(transfers).collect()] == [(1, None, None)]
+
+
+def test_one_pass_records_equal_the_separate_jobs(spark, mid_dir):
+    runs = spark.read.parquet(f"{mid_dir}/bench_runs.parquet")
+    logs = spark.read.parquet(f"{mid_dir}/tool_log.parquet")
+    transfers = spark.read.parquet(f"{mid_dir}/transfers.parquet")
+    separate = [
+        rec.record_cpu_kflops(runs, logs, True), rec.record_mem_seconds(runs, logs, True),
+        rec.record_sequential_read(runs, logs, True), rec.record_random_read(runs, logs, True),
+        rec.record_random_write_iops(runs, logs, True), rec.record_fork_seconds(runs, True),
+        rec.record_nginx_throughput(runs, transfers, keep_run=True),
+    ]
+    union = separate[0]
+    for part in separate[1:]:
+        union = union.unionByName(part)
+    assert_same_rows(rec.all_records(runs, logs, transfers, keep_run=True).collect(), [tuple(r) for r in union.collect()])
