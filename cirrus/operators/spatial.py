@@ -190,7 +190,7 @@ def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:
     has_rep[reps["cell"].to_numpy(np.int64)] = True
     targets = np.nonzero(np.isfinite(reach) & (grid.filled if grid.filled is not None else True))[0]
     pairs = _overlaps(grid, targets, tx0 - reach, tx1 + reach, ty0 - reach, ty1 + reach, has_rep)
-    table = spark.createDataFrame(pairs)
+    table = spark.createDataFrame(pairs, PAIR_SCHEMA)
     inside = (
         (F.col("cx") >= F.col("gx0")) & (F.col("cx") <= F.col("gx1"))
         & (F.col("cy") >= F.col("gy0")) & (F.col("cy") <= F.col("gy1"))
@@ -237,6 +237,17 @@ def _overlaps(grid: CellGrid, targets, gx0, gx1, gy0, gy1, has_rep) -> pd.DataFr
     )
 
 
+PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("cell", T.LongType()),
+        T.StructField("target", T.LongType()),
+        T.StructField("gx0", T.DoubleType()),
+        T.StructField("gx1", T.DoubleType()),
+        T.StructField("gy0", T.DoubleType()),
+        T.StructField("gy1", T.DoubleType()),
+        T.StructField("salts", T.LongType()),
+    ]
+)
 CENTROID_FIELDS = [
     T.StructField("centroid_id", T.IntegerType()),
     T.StructField("cx", T.DoubleType()),

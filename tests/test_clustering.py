@@ -190,3 +190,10 @@ def test_label_with_seeds_either_way(spark, small_dir):
     spatial_fit = km.fit_table(points, seeds, iterations=3, max_broadcast=0).collect()
     broadcast_fit = km.fit_table(points, seeds, iterations=3).collect()
     assert_same_rows(spatial_fit, [tuple(r) for r in broadcast_fit], digits=9)
+
+
+def test_spatial_path_without_points(spark):
+    records = small_cells(spark, [("LTE", 1, 10, 0.0), ("LTE", 2, 20, 10.0)])
+    points, seeds = tw.select_points(records), tw.select_seeds(records)
+    assert km.cell_cluster(points, seeds, iterations=2, max_broadcast=0).count() == 0
+    assert km.fit_table(points, seeds, iterations=1, max_broadcast=0).count() == 0
