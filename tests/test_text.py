@@ -86,3 +86,24 @@ def test_approx_top_words_small_summary(spark):
     total = 3 * 280
     assert set(got) >= {"alpha", "beta"}
     assert abs(got["alpha"] - 150) <= total / 51
+
+
+def test_tokenizer_matches_brute_force(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Random text over ASCII, punctuation, blanks, accented and non-Latin letters and case-folding edge cases.
+    alphabet = st.sampled_from(list("aZ09_ -,.'!\t") + ["é", "ß", "İ", "K", "Ω", "ж", "Ä", "ﬁ"])
+    lines = st.lists(st.text(alphabet=alphabet, max_size=30), min_size=1, max_size=20)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(values):
+        df = lines_df(spark, values)
+        got = sorted((r.line_id, r.word) for r in ops.tokenize(df).collect())
+        want = sorted((i, w) for i, v in enumerate(values) for w in re.findall(r"[a-z0-9_]+", v.lower()))
+        assert got == want
+
+    check()
