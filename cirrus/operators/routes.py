@@ -38,14 +38,14 @@ def replica_coverage(replies: DataFrame, deployments: DataFrame) -> DataFrame:
         "frontend",
         F.when(ok, reply_part(reply, "backend")).alias("backend"),
         F.when(ok, trimmed_reply(reply)).alias("text"),
-        F.when(ok, F.concat_ws("\u0000", reply_part(reply, "client_ip"), reply_part(reply, "backend"))).alias("pairing"),
+        F.when(ok, reply_part(reply, "client_ip")).alias("client_ip"),
     )
     counts = facts.groupBy("deployment").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("frontend").alias("frontends"),
         F.count_distinct("backend").alias("backends"),
         F.count_distinct("text").alias("reply_texts"),
-        F.count_distinct("pairing").alias("pairings"),
+        F.count_distinct("client_ip", "backend").alias("pairings"),
     )
     return coverage_report(counts, deployments)
 

@@ -172,7 +172,7 @@ def replica_coverage_stream(stream: DataFrame, deployments: DataFrame, table: st
                 fact("frontend", F.col("frontend")),
                 fact("backend", F.when(ok, reply_part(reply, "backend"))),
                 fact("text", F.when(ok, trimmed_reply(reply))),
-                fact("pairing", F.when(ok, F.concat_ws("\u0000", reply_part(reply, "client_ip"), reply_part(reply, "backend")))),
+                fact("pairing", F.when(ok, F.to_json(F.struct(reply_part(reply, "client_ip").alias("c"), reply_part(reply, "backend").alias("b"))))),
             )
         ).alias("f"),
     ).select("deployment", "f.kind", "f.value").where(F.col("value").isNotNull())
