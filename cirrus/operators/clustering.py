@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.operators import spatial
-from cirrus.operators.nearest import MAX_BROADCAST_CENTROIDS, Centroids, TooManyCentroids, cluster_partials, label_points
+from cirrus.operators.nearest import MAX_BROADCAST_CENTROIDS, Centroids, TooManyCentroids, cluster_partials, label_points, share
 from cirrus.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -65,18 +65,23 @@ _DIRECT_PARTIAL_ROWS = 1_000_000
 
 
 def _update(points: DataFrame, centroids: Centroids, round_no: int) -> tuple[Centroids, RoundStats]:
-    partials = cluster_partials(points, centroids)
-    if points.rdd.getNumPartitions() * (len(centroids) + 1) <= _DIRECT_PARTIAL_ROWS:
-        # Few enough rows: add the per-task partials up on the driver, saving a shuffle stage.
-        sums = partials.toPandas().groupby("centroid_id", as_index=False).agg(
-            n=("n", "sum"), sx=("sum_x", "sum"), sy=("sum_y", "sum"), sse=("sse", lambda v: v.sum(min_count=1))
-        )
-    else:
-        sums = (
-            partials.groupBy("centroid_id")
-            .agg(F.sum("n").alias("n"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"), F.sum("sse").alias("sse"))
-            .toPandas()
-        )
+    shared = share(points.sparkSession, centroids)
+    try:
+        partials = cluster_partials(points, centroids, shared)
+        if points.rdd.getNumPartitions() * (len(centroids) + 1) <= _DIRECT_PARTIAL_ROWS:
+            # Few enough rows: add the per-task partials up on the driver, saving a shuffle stage.
+            sums = partials.toPandas().groupby("centroid_id", as_index=False).agg(
+                n=("n", "sum"), sx=("sum_x", "sum"), sy=("sum_y", "sum"), sse=("sse", lambda v: v.sum(min_count=1))
+            )
+        else:
+            sums = (
+                partials.groupBy("centroid_id")
+                .agg(F.sum("n").alias("n"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"), F.sum("sse").alias("sse"))
+                .toPandas()
+            )
+    finally:
+        # The round's job has run; executors and the driver can drop this centroid set.
+        shared.destroy()
     sums = sums[sums["n"] > 0]
     n = sums["n"].to_numpy(dtype=np.float64)
     new = Centroids.of(sums["centroid_id"].to_numpy(), sums["sx"].to_numpy() / n, sums["sy"].to_numpy() / n)

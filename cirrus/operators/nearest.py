@@ -198,13 +198,14 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def _share(spark: SparkSession, centroids: Centroids):
+def share(spark: SparkSession, centroids: Centroids):
+    """Broadcast variable carrying the centroid arrays to every task."""
     return spark.sparkContext.broadcast((centroids.ids, centroids.xs, centroids.ys))
 
 
 def label_points(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Each point (x, y) with its nearest centroid id and the distance to it."""
-    shared = _share(points.sparkSession, centroids)
+    shared = share(points.sparkSession, centroids)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = Centroids(*shared.value)
@@ -218,13 +219,14 @@ def label_points(points: DataFrame, centroids: Centroids) -> DataFrame:
     return points.select("x", "y").mapInPandas(label, LABELLED_SCHEMA)
 
 
-def cluster_partials(points: DataFrame, centroids: Centroids) -> DataFrame:
+def cluster_partials(points: DataFrame, centroids: Centroids, shared=None) -> DataFrame:
     """Per task and centroid id: assigned point count, coordinate sums and squared distances.
 
     Only one row per (task, id) leaves Python, so a round of Lloyd's algorithm moves
     k rows per task instead of one row per point. ``sse`` is null for id -1.
+    ``shared`` may pass a broadcast made with ``share`` so the caller can release it.
     """
-    shared = _share(points.sparkSession, centroids)
+    shared = shared if shared is not None else share(points.sparkSession, centroids)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = Centroids(*shared.value)
