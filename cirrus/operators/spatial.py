@@ -52,6 +52,13 @@ class CellGrid:
     bbox: tuple[float, float, float, float]
     salts: np.ndarray
     filled: np.ndarray | None = None
+    _shared: object = None
+
+    def shared(self, spark: SparkSession):
+        """One broadcast of the grid arrays, made on first use and reused by every round."""
+        if self._shared is None:
+            self._shared = spark.sparkContext.broadcast((self.xb, self.yb, self.bbox, self.salts))
+        return self._shared
 
     @property
     def strips(self) -> int:
@@ -88,7 +95,7 @@ CELL_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y
 
 
 def _with_cells(df: DataFrame, spark: SparkSession, grid: CellGrid, xcol: str, ycol: str, schema: T.StructType) -> DataFrame:
-    shared = spark.sparkContext.broadcast((grid.xb, grid.yb, grid.bbox, grid.salts))
+    shared = grid.shared(spark)
 
     def assign(batches):
         g = CellGrid(*shared.value)
@@ -138,9 +145,8 @@ def build_grid(points: DataFrame, target: int = TARGET_POINTS_PER_CELL, max_cell
     filled = np.zeros(len(salts), dtype=bool)
     for r in counts:
         filled[int(r.cell)] = True
-    grid.salts = salts
-    grid.filled = filled
-    return grid
+    # A new grid, so the broadcast made for counting (with unit salts) is not reused.
+    return CellGrid(xb, yb, bbox, salts, filled)
 
 
 GROUPED_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()), T.StructField("grp", T.LongType())])
@@ -149,7 +155,7 @@ GROUPED_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField
 def index_points(points: DataFrame, grid: CellGrid, cache: bool = True) -> DataFrame:
     """Points with their (cell, salt) group, hash-partitioned and sorted by group, cached unless asked not to."""
     spark = points.sparkSession
-    shared = spark.sparkContext.broadcast((grid.xb, grid.yb, grid.bbox, grid.salts))
+    shared = grid.shared(spark)
 
     def assign(batches):
         g = CellGrid(*shared.value)
