@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from cirrus.operators import text as ops
 from cirrus.plans import text as jobs
-from cirrus.session import table_path
 from cirrus.sources.text import read_lines
 
 from conftest import assert_same_rows, oracle
