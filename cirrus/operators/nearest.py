@@ -121,34 +121,94 @@ def _z_order(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.argsort(code, kind="stable")
 
 
-def _pruned(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _CentroidGrid:
+    """Density-following grid over centroid positions for box lookups.
+
+    Strips hold equal numbers of centroids by x, and each strip is cut into blocks
+    holding equal numbers by y, so a cell holds about four centroids wherever they
+    crowd.
+    """
+
+    def __init__(self, cx: np.ndarray, cy: np.ndarray):
+        k = len(cx)
+        side = max(1, int(np.sqrt(k / 4)))
+        by_x = np.sort(cx)
+        self.xb = by_x[(np.arange(1, side) * k) // side] if side > 1 else np.zeros(0)
+        strip = np.searchsorted(self.xb, cx, side="right")
+        self.yb = np.zeros((side, max(0, side - 1)))
+        block = np.zeros(k, dtype=np.int64)
+        for s_ in range(side):
+            rows = np.nonzero(strip == s_)[0]
+            if len(rows) and side > 1:
+                ys = np.sort(cy[rows])
+                self.yb[s_] = ys[np.minimum((np.arange(1, side) * len(ys)) // side, len(ys) - 1)]
+                block[rows] = np.searchsorted(self.yb[s_], cy[rows], side="right")
+        self.side = side
+        key = strip.astype(np.int64) * side + block
+        self.order = np.argsort(key, kind="stable")
+        self.keys = key[self.order]
+        span = max(float(cx.max() - cx.min()), float(cy.max() - cy.min()))
+        self.step = span / side if span > 0 else 1.0
+
+    def near(self, bx0: float, bx1: float, by0: float, by1: float) -> np.ndarray:
+        """Positions of every centroid in the cells overlapping the box: a superset of those inside it."""
+        s0 = int(np.searchsorted(self.xb, bx0, side="left"))
+        s1 = int(np.searchsorted(self.xb, bx1, side="right"))
+        lo_keys, hi_keys = [], []
+        for s_ in range(s0, s1 + 1):
+            b0 = int(np.searchsorted(self.yb[s_], by0, side="left"))
+            b1 = int(np.searchsorted(self.yb[s_], by1, side="right"))
+            lo_keys.append(s_ * self.side + b0)
+            hi_keys.append(s_ * self.side + b1)
+        lo = np.searchsorted(self.keys, np.asarray(lo_keys), side="left")
+        hi = np.searchsorted(self.keys, np.asarray(hi_keys), side="right")
+        sizes = hi - lo
+        total = int(sizes.sum())
+        if total == 0:
+            return np.zeros(0, dtype=np.int64)
+        starts = np.repeat(lo - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
+        return self.order[starts + np.arange(total)]
+
+
+def _pruned(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray, grid: _CentroidGrid | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Exact nearest centroid for finite points, comparing each tile only with centroids that can win.
 
     Points are cut into tiles of consecutive points along a Z-curve. For a tile,
-    the distance from each point to the few centroids nearest the tile's centre
-    bounds its true nearest distance; the largest such bound R means any possible
-    winner (or tie) lies inside the tile's box grown by R. Only those centroids are
-    compared, by the same formula and tie rule as the full comparison.
+    a few centroids found in the grid cells around the tile's centre bound every
+    point's nearest distance; the largest such bound R means any possible winner
+    (or tie) lies inside the tile's box grown by R. The grid yields the centroids
+    of that box, and only they are compared, by the same formula and tie rule as
+    the full comparison. No step touches all centroids, so a tile costs about the
+    same for a thousand or a million centroids.
     """
     n = len(x)
     index = np.full(n, -1, dtype=np.int64)
     dist = np.full(n, np.nan)
+    grid = grid or _CentroidGrid(cx, cy)
     order = _z_order(x, y)
-    guesses = min(4, len(cx))
-    for start in range(0, n, _TILE):
-        sel = order[start:start + _TILE]
+    # Smaller tiles when centroids outnumber points, so a grown tile box holds few centroids.
+    tile = int(min(_TILE, max(8, _TILE * n // max(1, len(cx)))))
+    for start in range(0, n, tile):
+        sel = order[start:start + tile]
         px, py = x[sel], y[sel]
         x0, x1, y0, y1 = px.min(), px.max(), py.min(), py.max()
         mx, my = (x0 + x1) / 2, (y0 + y1) / 2
-        centre = np.sqrt((cx - mx) ** 2 + (cy - my) ** 2)
-        near = np.argpartition(centre, guesses - 1)[:guesses]
-        gx, gy = cx[near], cy[near]
-        bound = np.sqrt((px[:, None] - gx) ** 2 + (py[:, None] - gy) ** 2).min(axis=1).max()
+        guess = grid.near(mx, mx, my, my)
+        step = grid.step
+        while len(guess) == 0:
+            guess = grid.near(mx - step, mx + step, my - step, my + step)
+            step *= 2
+        if len(guess) > 64:
+            gap = (cx[guess] - mx) ** 2 + (cy[guess] - my) ** 2
+            guess = guess[np.argpartition(gap, 63)[:64]]
+        bound = np.sqrt((px[:, None] - cx[guess]) ** 2 + (py[:, None] - cy[guess]) ** 2).min(axis=1).max()
         if not np.isfinite(bound):
             j, d = _brute(px, py, cx, cy)
         else:
             reach = bound * (1 + 1e-9) + 1e-300
-            cand = np.nonzero((cx >= x0 - reach) & (cx <= x1 + reach) & (cy >= y0 - reach) & (cy <= y1 + reach))[0]
+            bx0, bx1, by0, by1 = x0 - reach, x1 + reach, y0 - reach, y1 + reach
+            cand = grid.near(bx0, bx1, by0, by1)
+            cand = np.sort(cand[(cx[cand] >= bx0) & (cx[cand] <= bx1) & (cy[cand] >= by0) & (cy[cand] <= by1)])
             j, d = _brute(px, py, cx[cand], cy[cand])
             j = np.where(j >= 0, cand[np.maximum(j, 0)], -1)
         index[sel] = j
@@ -156,23 +216,39 @@ def _pruned(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tup
     return index, dist
 
 
-def nearest(x: np.ndarray, y: np.ndarray, c: Centroids) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Prepared:
+    """Centroids with finite coordinates and their grid, built once and reused for every batch."""
+
+    usable: np.ndarray
+    grid: _CentroidGrid | None
+
+
+def prepare(c: Centroids) -> Prepared:
+    usable = np.nonzero(np.isfinite(c.xs) & np.isfinite(c.ys))[0]
+    grid = _CentroidGrid(c.xs[usable], c.ys[usable]) if len(usable) > _FULL_COMPARE else None
+    return Prepared(usable, grid)
+
+
+def nearest(x: np.ndarray, y: np.ndarray, c: Centroids, prepared: Prepared | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Index into ``c`` of each point's nearest centroid (-1 if none wins) and its distance.
 
     Small centroid sets are compared in full. Larger ones use tiles and a proven
     search radius; centroids with a non-finite coordinate can never win and are set
     aside, as are points with a non-finite coordinate, which no centroid wins.
+    ``prepared`` (from ``prepare``) avoids rebuilding the centroid grid per batch.
     """
     if len(c) <= _FULL_COMPARE or len(x) < _TILE:
         return _brute(x, y, c.xs, c.ys)
-    usable = np.nonzero(np.isfinite(c.xs) & np.isfinite(c.ys))[0]
+    prepared = prepared or prepare(c)
+    usable = prepared.usable
     index = np.full(len(x), -1, dtype=np.int64)
     dist = np.full(len(x), np.nan)
     if len(usable) == 0:
         return index, dist
     finite = np.nonzero(np.isfinite(x) & np.isfinite(y))[0]
     if len(finite):
-        j, d = _pruned(x[finite], y[finite], c.xs[usable], c.ys[usable])
+        j, d = _pruned(x[finite], y[finite], c.xs[usable], c.ys[usable], prepared.grid)
         index[finite] = np.where(j >= 0, usable[np.maximum(j, 0)], -1)
         dist[finite] = d
     return index, dist
@@ -209,10 +285,11 @@ def label_points(points: DataFrame, centroids: Centroids) -> DataFrame:
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = Centroids(*shared.value)
+        ready = prepare(c)
         for batch in batches:
             x = batch["x"].to_numpy(dtype=np.float64)
             y = batch["y"].to_numpy(dtype=np.float64)
-            j, d = nearest(x, y, c)
+            j, d = nearest(x, y, c, ready)
             ids = np.where(j >= 0, c.ids[np.maximum(j, 0)], -1).astype("int32")
             yield pd.DataFrame({"x": x, "y": y, "centroid_id": ids, "distance": d})
 
@@ -230,6 +307,7 @@ def cluster_partials(points: DataFrame, centroids: Centroids, shared=None) -> Da
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = Centroids(*shared.value)
+        ready = prepare(c)
         k = len(c)
         n = np.zeros(k + 1, dtype=np.int64)
         sx = np.zeros(k + 1)
@@ -238,7 +316,7 @@ def cluster_partials(points: DataFrame, centroids: Centroids, shared=None) -> Da
         for batch in batches:
             x = batch["x"].to_numpy(dtype=np.float64)
             y = batch["y"].to_numpy(dtype=np.float64)
-            j, d = nearest(x, y, c)
+            j, d = nearest(x, y, c, ready)
             slot = np.where(j >= 0, j, k)
             n += np.bincount(slot, minlength=k + 1)
             sx += np.bincount(slot, weights=x, minlength=k + 1)

@@ -197,3 +197,18 @@ def test_spatial_path_without_points(spark):
     points, seeds = tw.select_points(records), tw.select_seeds(records)
     assert km.cell_cluster(points, seeds, iterations=2, max_broadcast=0).count() == 0
     assert km.fit_table(points, seeds, iterations=1, max_broadcast=0).count() == 0
+
+
+def test_search_with_many_crowded_centroids():
+    from cirrus.operators.nearest import _brute, prepare
+
+    rng = np.random.default_rng(11)
+    # Points and many more centroids, half of both crowded in a tiny area, on a coarse lattice for ties.
+    x = np.round(np.concatenate([rng.normal(13.4, 0.01, 1500), rng.uniform(5, 15, 1500)]), 3)
+    y = np.round(np.concatenate([rng.normal(52.5, 0.01, 1500), rng.uniform(47, 55, 1500)]), 3)
+    cx = np.round(np.concatenate([rng.normal(13.4, 0.01, 6000), rng.uniform(5, 15, 6000)]), 3)
+    cy = np.round(np.concatenate([rng.normal(52.5, 0.01, 6000), rng.uniform(47, 55, 6000)]), 3)
+    c = Centroids.of(rng.integers(0, 4000, len(cx)), cx, cy)
+    j, d = nearest(x, y, c, prepare(c))
+    jb, db = _brute(x, y, c.xs, c.ys)
+    assert np.array_equal(c.ids[j], c.ids[jb]) and np.allclose(d, db)
