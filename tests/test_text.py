@@ -105,3 +105,12 @@ def test_tokenizer_matches_brute_force(spark):
         assert got == want
 
     check()
+
+
+def test_read_lines_from_text_files(spark, tmp_path):
+    # Made-up text file: a carriage return before a newline, an empty line, no final newline.
+    (tmp_path / "a.txt").write_bytes(b"First line\r\nsecond\n\nlast")
+    got = [r.value for r in read_lines(spark, str(tmp_path / "a.txt")).collect()]
+    assert got == ["First line\r", "second", "", "last"]
+    counts = {r.word: r.cnt for r in ops.word_count(read_lines(spark, str(tmp_path))).collect()}
+    assert counts == {"first": 1, "line": 1, "second": 1, "last": 1}
