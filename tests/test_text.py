@@ -114,3 +114,19 @@ def test_read_lines_from_text_files(spark, tmp_path):
     assert got == ["First line\r", "second", "", "last"]
     counts = {r.word: r.cnt for r in ops.word_count(read_lines(spark, str(tmp_path))).collect()}
     assert counts == {"first": 1, "line": 1, "second": 1, "last": 1}
+
+
+def test_write_csv_single_and_parallel(spark, tmp_path):
+    from cirrus.sources import delimited
+
+    counts = ops.word_count(lines_df(spark, ["a b c d e f g h", "a b"])).repartition(4)
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    delimited.write_csv(counts, one, single_file=True)
+    delimited.write_csv(counts, many)
+    assert len(delimited.data_files(spark, one)) == 1
+    assert len(delimited.data_files(spark, many)) > 1
+    for folder in (one, many):
+        back = delimited.read_csv(spark, folder, jobs.WORD_COUNT_SCHEMA)
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in counts.collect())
+    first = open(delimited.data_files(spark, one)[0].removeprefix("file:")).readline()
+    assert first.count(",") == 1 and not first.startswith("word")
