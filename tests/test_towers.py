@@ -68,3 +68,20 @@ def test_read_cells_csv_header_and_failfast(spark, tmp_path):
                    "GSM,not-a-number,1,10,100,0,13.5,52.5,1000,3,1,1500000000,1500000001,0\n")
     with pytest.raises(Exception):
         read_cells(spark, str(bad)).collect()
+
+
+def test_validate_towers_reasons_in_order(spark):
+    rows = [
+        ("GSM", None, 52.0), ("GSM", 0.0, 0.0), ("GSM", 181.0, 52.0), ("GSM", 13.0, -91.0),
+        (" GSM", 13.0, 52.0), ("gsm", 13.0, 52.0), ("NR", 13.0, 52.0), ("lte", None, None), ("LTE", float("nan"), 1.0),
+    ]
+    df = spark.createDataFrame(
+        [(r, 262, 1, 1, i, 0, lon, lat, 1, 1, 1, 1, 1, 0) for i, (r, lon, lat) in enumerate(rows)], TOWER_SCHEMA
+    )
+    accepted, rejected = ops.validate_towers(df)
+    reasons = {r.cell: r.reason for r in rejected.collect()}
+    assert reasons == {
+        0: "null_position", 1: "zero_position", 2: "out_of_range", 3: "out_of_range",
+        4: "unknown_radio", 5: "unknown_radio", 7: "null_position", 8: "out_of_range",
+    }
+    assert [r.cell for r in accepted.collect()] == [6]
