@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.operators import routes as ops
 from cirrus.plans import routes as jobs
@@ -52,3 +53,18 @@ def test_coverage_counts_and_verdict(spark):
 )
 def test_route_jobs_match_sql(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir).collect(), oracle(mid_dir, sql))
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark):
+    when = dt.datetime(2026, 1, 1, 10, 45, tzinfo=dt.timezone.utc)
+    rows = [(1, "web", "f0", None, when), (2, "web", "f0", "Hello! You are a and requested / from b (c)", when)]
+    replies = spark.createDataFrame(rows, "request_id long, deployment string, frontend string, reply string, sent_at timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = ops.failed_requests_by_hour(replies).select(
+            "requests", "failed", "rate", F.unix_seconds("hour").alias("hour_s")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.requests, r.failed, r.rate, r.hour_s) for r in got] == [(2, 1, 0.5, int(dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp()))]
