@@ -155,3 +155,11 @@ def test_series_files_of_one_suite_folder(spark, tmp_path):
         ("cloud", "vm1", "ec2", "disk-sequential", 1545003600, Decimal("67873.500")),
         ("cloud", "vm1", "ec2", "mem", 1545000000, Decimal("10.665")),
     ]
+
+
+def test_quantiles_of_tiny_series(spark):
+    df = series_df(spark, [5]).unionByName(series_df(spark, [1, 9], metric="mem"))
+    got = {r.metric: (r.n, r.p50, r.p95) for r in ops.approx_series_quantiles(df).collect()}
+    assert got["cpu"] == (1, Decimal("5.000"), Decimal("5.000"))
+    n, p50, p95 = got["mem"]
+    assert n == 2 and p50 in (Decimal("1.000"), Decimal("9.000")) and p95 == Decimal("9.000")
