@@ -36,7 +36,7 @@ WHITE_SPACE = [
 ONE_LETTER_ENDINGS = "stmd"
 TWO_LETTER_ENDINGS = ["re", "ve", "ll"]
 #: Slices kept in a worker's cache; it starts anew beyond that, which changes no result.
-CACHED_SLICES = 1_000_000
+CACHED_SLICES = 250_000
 
 
 def _classes(ranks: dict[bytes, int]) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 CACHE_SCHEMA = "content binary, n_tokens long"
 #: Parts of texts whose counts a worker remembers; it starts anew beyond that, which changes no result.
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 250_000
 BLANK = "▁"
 #: A blank after anything but a blank. No piece of the vocabulary reaches across it.
 PART_END = re.compile(rf"(?<=[^ {BLANK}]) ")

@@ -36,7 +36,7 @@ SAMPLE_DOCUMENTS = 3000
 SAMPLE_CHARACTERS = 30_000_000
 FIT_CHAINS = 3000
 ROUNDS = 40
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 TEXTS_AT_ONCE = 256
 
 
@@ -96,15 +96,14 @@ class Model:
     def emission(self, word: str) -> float:
         return self.bias + float(self.weights[features(word)].sum())
 
-    def tag(self, texts: list[list[str]], known: dict[str, float]) -> list[np.ndarray]:
-        """Probability of the toxic label for every lower-case word of every text."""
-        lengths = [len(t) for t in texts]
+    def tag(self, odds: list[np.ndarray]) -> list[np.ndarray]:
+        """Probability of the toxic label for every word of every text, from the words' log odds."""
+        lengths = [len(o) for o in odds]
         place, rows = _chains(lengths)
         if not rows:
-            return [np.zeros(0)] * len(texts)
+            return odds
         emission, real = np.zeros(rows * CHAIN), np.zeros(rows * CHAIN, bool)
-        emission[place] = np.fromiter((known[w] for t in texts for w in t), np.float64, len(place))
-        real[place] = True
+        emission[place], real[place] = np.concatenate(odds), True
         found, _ = marginals(emission.reshape(-1, CHAIN), real.reshape(-1, CHAIN), self.turn)
         return np.split(found.ravel()[place], np.cumsum(lengths)[:-1])
 
@@ -131,6 +130,10 @@ class _Emissions(dict):
         odds = self[word] = self.model.emission(word)
         return odds
 
+    def of(self, text: str) -> np.ndarray:
+        """Log odds of all words of a text, in order."""
+        return np.array([self[w] for w in _words(text)], np.float64)
+
 
 def _marked_words(texts: list[np.ndarray], toxic: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Words with a feature that toxic texts hold so much more often that chance is ruled out.
@@ -156,14 +159,14 @@ def _marked_words(texts: list[np.ndarray], toxic: np.ndarray, columns: np.ndarra
 def fit(texts: list[str], toxic: list[int]) -> Model:
     """Fit a model to whole texts and their labels. Without both labels it scores every text alike."""
     label = np.asarray(toxic, bool)
-    words = [_words(t) for t in texts]
     rate = (label.sum() + 0.5) / (len(label) + 1)
     model = Model(np.zeros(FEATURES), -8.0, np.ones((2, 2)), np.array([math.log(rate / (1 - rate)), 0.0, 0.0]))
     if not label.any() or label.all():
         return model
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for text in words for w in text))}
-    columns = np.array([features(w) for w in vocabulary]).reshape(-1, 1 + len(PREFIXES))
-    numbers = [np.fromiter((vocabulary[w] for w in text), np.int64, len(text)) for text in words]
+    vocabulary: dict[str, int] = {}
+    numbers = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in _words(t)], np.int32) for t in texts]
+    columns = np.array([features(w) for w in vocabulary], np.int32).reshape(-1, 1 + len(PREFIXES))
+    del vocabulary
     is_marked = _marked_words([np.unique(n) for n in numbers], label, columns)
 
     # Chains with marked words and as many others, each a row of word numbers.
@@ -176,7 +179,7 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     word[place], real[place] = np.concatenate([r for r, _ in rows]), True
     truth[place] = np.concatenate([is_marked[r] & y for r, y in rows])
     used, slot = np.unique(word[place], return_inverse=True)
-    columns, truth, grid = columns[used], truth.reshape(-1, CHAIN), real.reshape(-1, CHAIN)
+    chosen, truth, grid = columns[used], truth.reshape(-1, CHAIN), real.reshape(-1, CHAIN)
     held = grid[:, 1:]
     pairs = np.array([[(((truth[:, :-1] == a) & (truth[:, 1:] == b)) & held).sum() for b in (0, 1)] for a in (0, 1)])
 
@@ -184,10 +187,10 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     bias, speed = -3.0, [np.zeros(FEATURES), np.zeros((2, 2)), 0.0]
     for _ in range(ROUNDS):
         emission = np.zeros(chains * CHAIN)
-        emission[place] = (bias + weights[columns].sum(axis=1))[slot]
+        emission[place] = (bias + weights[chosen].sum(axis=1))[slot]
         found, expected = marginals(emission.reshape(-1, CHAIN), grid, np.exp(turn))
         error = np.bincount(slot, (truth - found).ravel()[place], len(used))
-        by_feature = np.bincount(columns.ravel(), np.repeat(error, columns.shape[1]), FEATURES) - 0.01 * weights
+        by_feature = np.bincount(chosen.ravel(), np.repeat(error, chosen.shape[1]), FEATURES) - 0.01 * weights
         by_pair, by_bias = pairs - expected - 0.1 * turn, error.sum()
         # Steps shrink with the gradients seen so far.
         for i, g in enumerate((by_feature, by_pair, by_bias)):
@@ -197,7 +200,8 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
         bias += 0.5 * by_bias / math.sqrt(speed[2] + 1e-8)
     model = Model(weights, float(bias), np.exp(turn), model.score)
 
-    seen = np.array([_evidence(f) for f in model.tag(words, _Emissions(model))])
+    odds = model.bias + weights[columns].sum(axis=1)
+    seen = np.array([_evidence(found) for n in numbers for found in model.tag([odds[n]])])
     score = model.score.copy()
     for _ in range(30):  # Newton steps of a logistic regression with a small ridge
         p = 1 / (1 + np.exp(-seen @ score))
@@ -257,7 +261,7 @@ def score(text: Column, model: Model) -> Column:
         rows = []
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             block = [t or "" for t in texts.iloc[i : i + TEXTS_AT_ONCE]]
-            for t, found in zip(block, fitted.tag([_words(t) for t in block], emissions)):
+            for t, found in zip(block, fitted.tag([emissions.of(t) for t in block])):
                 hits = set(np.flatnonzero(found >= 0.5).tolist())
                 places = [m.span() for k, m in enumerate(WORD.finditer(t)) if k in hits] if hits else []
                 rows.append((fitted.document_score(found), [{"start": a, "end": b} for a, b in places]))
