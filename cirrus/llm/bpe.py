@@ -18,10 +18,12 @@ import os
 import pickle
 from array import array
 from functools import cached_property, lru_cache
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,6 +161,12 @@ def _worker_codec(packed: bytes) -> Codec:
     return Codec(pickle.loads(packed))
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """Rows of integers as one Arrow array of lists."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)]), pa.int32()))
+
+
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Tokens of a text column: a struct of two integer arrays.
 
@@ -167,10 +175,11 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """
     packed = pickle.dumps(ranks)
 
-    @F.pandas_udf("ids array<int>, ends array<int>")
-    def tokens(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("ids array<int>, ends array<int>")
+    def tokens(texts: pa.Array) -> pa.Array:
         codec = _worker_codec(packed)
-        return pd.DataFrame([codec.encode(t or "") for t in texts], columns=["ids", "ends"])
+        encoded = [codec.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([_lists([e[i] for e in encoded]) for i in (0, 1)], ["ids", "ends"])
 
     return tokens(text)
 
@@ -187,6 +196,22 @@ def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:
     return text_bytes(tokens["ids"], tokens["ends"])
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``documents`` with their whole texts encoded, as ``(doc_id, tokens)``, one row per input row."""
-    return documents.select("doc_id", encode(F.col("text"), ranks).alias("tokens"))
+def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encodes whole texts, decodes the ids again and digests both, without passing the ids on.
+
+    Returns ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``, one row per input row: the
+    digest of the decimal ids joined by blanks, and that of the decoded bytes. A null text
+    counts as empty.
+    """
+    packed = pickle.dumps(ranks)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        codec, rows = _worker_codec(packed), []
+        for text in texts:
+            ids, ends = codec.encode(text or "")
+            written = " ".join(map(str, ids.tolist())).encode()
+            rows.append((len(ids), sha256(written).hexdigest(), sha256(codec.decode(ids, ends)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return documents.select("doc_id", digests("text").alias("digests")).select("doc_id", "digests.*")

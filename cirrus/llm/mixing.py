@@ -87,8 +87,8 @@ def mix(documents: DataFrame, **settings) -> DataFrame:
 
     All columns stay as they are. Rows that repeat an id are repeated alike.
     """
-    plan = plan_copies(documents, **settings).select(F.col("doc_id").alias("taken_id"), "source", "copies")
-    taken = plan.where("copies > 0").groupBy("taken_id", F.col("source").alias("taken_source")).agg(F.max("copies").alias("copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source"))
-    columns = [documents[c] for c in documents.columns]
-    return documents.join(taken, same).select(*columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    plan = plan_copies(documents, **settings).where("copies > 0")
+    taken = plan.groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    return rows.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

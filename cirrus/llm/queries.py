@@ -62,19 +62,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text decoded from them."""
-    ranks = bpe.read_ranks(bpe.ranks_path())
-    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks)
-    return bpe_digests(encoded, ranks)
-
-
-def bpe_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of encoded documents."""
-    return encoded.select(
-        "doc_id",
-        F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(read_table(spark, tables_dir, "documents"), bpe.read_ranks(bpe.ranks_path()))
 
 
 def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ expression; only the two models, a table of 128 x 128 numbers, pass through the
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +27,17 @@ FORMS = [
 RANDOM = "random"
 #: Tokens that the models judge: long enough to hold a key, with a letter, not part of a longer word.
 CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\p{L}\p{N}+/_=-])"
-#: Ordinary words that the second model learns from.
-IDENTIFIER = r"(?<![\p{L}\p{N}])[A-Za-z_]{8,}(?![\p{L}\p{N}])"
+#: Tokens that the model of ordinary identifiers learns from, outside the fixed forms.
+IDENTIFIER = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{8,}(?![\p{L}\p{N}+/_=-])"
 SAMPLE_DOCUMENTS = 4000
 #: Mean log-likelihood ratio per transition from which a token counts as random.
 MIN_RATIO = 1.0
 MASK = "[SECRET]"
 CODES = 128
+#: Observations that a transition's own count is weighed against.
+BACK_OFF = 20
+#: Even observations of every character that the model of random strings starts from.
+EVEN_RANDOM = 50
 #: Spans sort by their start, then by the order in which their forms are reported.
 SPANS = "array<struct<start:int,form:int,end:int,kind:string,value:string>>"
 
@@ -97,31 +101,33 @@ def labelled_samples(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Data
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character transitions, from ``(value, is_random)`` rows.
 
-    The ratio of characters with codes ``a`` and ``b`` is at ``a * 128 + b``. Each model's
-    transition counts are smoothed by one over the printable characters, so unseen
-    transitions and empty samples are defined.
+    The ratio of characters with codes ``a`` and ``b`` is at ``a * 128 + b``. Transitions
+    that a model has hardly seen follow the frequency of the second character alone, which
+    for random strings leans to an even spread. Empty samples are thus defined, too. A
+    transition counts once per string, so one long run of a character has little weight.
     """
     pairs = samples.select(
         "is_random",
         F.explode(
-            F.transform(
+            F.array_distinct(F.transform(
                 F.sequence(F.lit(1), F.greatest(F.length("value") - 1, F.lit(1))),
                 lambda i: F.struct(
                     F.ascii(F.substr("value", i, F.lit(1))).alias("a"), F.ascii(F.substr("value", i + 1, F.lit(1))).alias("b")
                 ),
-            )
+            ))
         ).alias("pair"),
     )
     counts = pairs.where("pair.a < 128 AND pair.b BETWEEN 1 AND 127").groupBy("is_random", "pair.a", "pair.b").count()
-    seen = {(r["is_random"], r["a"], r["b"]): r["count"] for r in counts.collect()}
-    totals: dict[tuple[bool, int], int] = {}
-    for (is_random, a, _), n in seen.items():
-        totals[is_random, a] = totals.get((is_random, a), 0) + n
+    seen = {is_random: np.zeros((CODES, CODES)) for is_random in (True, False)}
+    for row in counts.collect():
+        seen[row["is_random"]][row["a"], row["b"]] = row["count"]
 
-    def log_share(is_random: bool, a: int, b: int) -> float:
-        return math.log((seen.get((is_random, a, b), 0) + 1) / (totals.get((is_random, a), 0) + 95))
+    def log_shares(is_random: bool) -> np.ndarray:
+        alone = seen[is_random].sum(axis=0) + (EVEN_RANDOM if is_random else 1)
+        alone /= alone.sum()
+        return np.log((seen[is_random] + BACK_OFF * alone) / (seen[is_random].sum(axis=1, keepdims=True) + BACK_OFF))
 
-    return [log_share(True, a, b) - log_share(False, a, b) for a in range(CODES) for b in range(CODES)]
+    return (log_shares(True) - log_shares(False)).ravel().tolist()
 
 
 def mean_ratio(value: Column, ratios: list[float]) -> Column:

@@ -128,6 +128,6 @@ def keep_one_per_group(documents: DataFrame, **settings) -> DataFrame:
     """
     groups = near_duplicates(documents, **settings).select(F.col("component_id").alias("kept_id")).distinct()
     return (
-        documents.join(groups, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+        documents.join(groups, documents["doc_id"].eqNullSafe(groups["kept_id"]), "left_semi")
         .dropDuplicates(["doc_id"])
     )

@@ -34,13 +34,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts masked and ``n_chars`` counted anew where one was."""
     ratios = secrets.train(secrets.labelled_samples(docs))
-    found = docs.withColumn("secrets", secrets.find_secrets(F.col("text"), ratios))
-    clean = secrets.redact(F.col("text"), F.col("secrets"))
-    masked = found.withColumn("text", clean)
+    found = docs.select(F.struct("*").alias("row"), secrets.find_secrets(F.col("text"), ratios).alias("spans"))
+    masked = found.withColumn("clean", secrets.redact(F.col("row.text"), F.col("spans")))
+    new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        counted = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        masked = masked.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+        counted = F.when(F.size("spans") > 0, F.length("clean")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = counted.cast(docs.schema["n_chars"].dataType)
+    return masked.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
