@@ -268,7 +268,7 @@ def validate_measurements(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def platform_consistency(samples: DataFrame) -> DataFrame:
     """Platforms ranked per (suite, metric) by steadiness: coefficient of variation, lowest first.
 
-    cv = sample stddev / mean over the platform's pooled samples; platforms without
+    cv = sample stddev / absolute mean over the platform's pooled samples; platforms without
     a cv (one sample, or a zero mean) get no rank. Ties share a rank.
     """
     stats = samples.groupBy(*PLATFORM_KEYS).agg(
@@ -276,7 +276,7 @@ def platform_consistency(samples: DataFrame) -> DataFrame:
         mean("value").alias("mean"),
         F.stddev_samp("value").cast("double").alias("stddev"),
     )
-    stats = stats.withColumn("cv", F.when(F.col("mean") != 0, F.col("stddev") / F.col("mean")))
+    stats = stats.withColumn("cv", F.when(F.col("mean") != 0, F.col("stddev") / F.abs("mean")))
     ranked = stats.where(F.col("cv").isNotNull()).withColumn(
         "rank", F.rank().over(Window.partitionBy("suite", "metric").orderBy("cv")).cast("int")
     )

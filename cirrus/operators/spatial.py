@@ -31,7 +31,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,10 +110,15 @@ def _quantiles(values: list[float]) -> np.ndarray:
     return np.asarray(sorted(v for v in values if v is not None and not math.isnan(v)), dtype=np.float64)
 
 
+def _is_finite(column: str) -> Column:
+    """False for infinite values and for NaN, which Spark orders above infinity."""
+    return F.abs(column) < float("inf")
+
+
 def build_grid(points: DataFrame, target: int = TARGET_POINTS_PER_CELL, max_cells: int = MAX_CELLS) -> CellGrid:
     """Cell grid for ``points`` (x, y) from approximate quantiles and per-cell counts."""
     spark = points.sparkSession
-    finite = points.where(~F.isnan("x") & ~F.isnan("y"))
+    finite = points.where(_is_finite("x") & _is_finite("y"))
     s = finite.agg(
         F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
         F.min("y").alias("y0"), F.max("y").alias("y1"),
@@ -181,7 +186,7 @@ def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:
     """
     spark = centroids.sparkSession
     placed = _with_cells(
-        centroids.select("centroid_id", "cx", "cy").where(~F.isnan("cx") & ~F.isnan("cy")),
+        centroids.select("centroid_id", "cx", "cy").where(_is_finite("cx") & _is_finite("cy")),
         spark, grid, "cx", "cy",
         T.StructType(CENTROID_FIELDS + [T.StructField("cell", T.LongType())]),
     )

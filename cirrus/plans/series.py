@@ -182,7 +182,7 @@ FROM s LEFT JOIN (SELECT suite, metric, mean FROM s WHERE platform = {_BASE}) b
 PLATFORM_CONSISTENCY_SQL = f"""
 WITH s AS (SELECT suite, metric, platform, count(*)::BIGINT AS n, avg(value)::DOUBLE AS mean,
                   stddev_samp(value::DOUBLE) AS stddev FROM {_SAMPLES} GROUP BY ALL),
-c AS (SELECT *, CASE WHEN mean <> 0 THEN stddev / mean END AS cv FROM s)
+c AS (SELECT *, CASE WHEN mean <> 0 THEN stddev / abs(mean) END AS cv FROM s)
 SELECT suite, metric, platform, n, mean, stddev, cv,
        CASE WHEN cv IS NOT NULL THEN (rank() OVER (PARTITION BY suite, metric, cv IS NULL ORDER BY cv))::INT END AS rank
 FROM c

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.operators import towers as ops
@@ -11,6 +13,8 @@ from cirrus.session import table_path, workspace
 from cirrus.sources.towers import TOWER_COLUMNS, TOWER_SCHEMA
 from cirrus.sources.towers import read_cells as read_tower_records
 
+PUBLISHED_SCHEMA = "version int, folder string"
+
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tower_records(spark, table_path(tables_dir, "towers"))
@@ -68,28 +72,31 @@ def validate_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_catalogue(spark: SparkSession, records: DataFrame, catalogue: str) -> str:
     """Merge tower records into the catalogue at ``catalogue`` by tower identity.
 
-    The catalogue is a folder of numbered versions; a merge reads the newest one,
-    keeps the latest record per identity over it and the new records, and writes the
-    next version, so readers never see a half-written table. Returns the new version's path.
+    Every merge reads the published version, keeps the latest record per identity over it
+    and the new records, writes the result to a folder of its own and then publishes it by
+    one line in the catalogue's list. A merge that stops halfway is never published, so
+    readers and later merges always find a complete table. Returns the new version's path.
     """
-    version = latest_version(spark, catalogue)
+    current = latest_version(spark, catalogue)
     merged = records.select(*TOWER_COLUMNS)
-    if version is not None:
-        current = spark.read.schema(TOWER_SCHEMA).parquet(f"{catalogue}/version={version}")
-        merged = current.unionByName(merged)
-    target = f"{catalogue}/version={0 if version is None else version + 1}"
-    ops.latest_towers(merged).write.mode("errorifexists").parquet(target)
-    return target
-
-
-def latest_version(spark: SparkSession, catalogue: str) -> int | None:
-    """Highest version number stored in a catalogue folder, or None when it is empty."""
+    if current is not None:
+        merged = spark.read.schema(TOWER_SCHEMA).parquet(f"{catalogue}/{current.folder}").unionByName(merged)
+    version = current.version + 1 if current else 0
+    folder = f"{uuid.uuid4().hex}/version={version}"
+    ops.latest_towers(merged).write.mode("errorifexists").parquet(f"{catalogue}/{folder}")
+    line = spark.createDataFrame([(version, folder)], PUBLISHED_SCHEMA)
+    line.coalesce(1).write.mode("append").parquet(f"{catalogue}/published")
+    return f"{catalogue}/{folder}"
+
+
+def latest_version(spark: SparkSession, catalogue: str) -> Row | None:
+    """Number and folder of the version published last, or None for an empty catalogue."""
     try:
-        listing = spark.read.format("binaryFile").load(catalogue).select("version").distinct().collect()
-    except AnalysisException:
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{catalogue}/published").orderBy(F.desc("version"), "folder").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    versions = [int(r.version) for r in listing if r.version is not None]
-    return max(versions) if versions else None
 
 
 def latest_towers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,12 @@ TABLE_SCHEMA = T.StructType(
         T.StructField("platform", T.StringType()),
         T.StructField("time", T.LongType()),
         T.StructField("value", T.DecimalType(18, 3)),
+        T.StructField("batch", T.StringType()),
         T.StructField("suite", T.StringType()),
         T.StructField("metric", T.StringType()),
     ]
 )
+APPENDED = "appended"
 SAMPLE_COLUMNS = SERIES_KEYS + ["time", "value"]
 
 
@@ -74,14 +76,27 @@ def read_series_files(spark: SparkSession, root: str, suite: str | None = None,
 
 
 def append_measurements(rows: DataFrame, table: str) -> str:
-    """Append series rows to the history table at ``table``, partitioned by suite and metric.
+    """Append series rows to the history table at ``table``, partitioned by batch, suite and metric.
 
     Existing rows are never touched; appending the same rows twice stores them twice.
     """
-    rows.select(*SAMPLE_COLUMNS).write.mode("append").partitionBy("suite", "metric").parquet(table)
+    stored = rows.select(*SAMPLE_COLUMNS, F.lit(APPENDED).alias("batch"))
+    stored.write.mode("append").partitionBy("batch", "suite", "metric").parquet(table)
     return table
 
 
+def store_batch(rows: DataFrame, table: str, batch: str) -> None:
+    """Store rows as the batch named ``batch``, in place of what an earlier attempt stored for it."""
+    stored = rows.select(*SAMPLE_COLUMNS, F.lit(batch).alias("batch"))
+    writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch", "suite", "metric").parquet(table)
+
+
 def read_measurement_table(spark: SparkSession, table: str) -> DataFrame:
-    """The history table with its columns in series order."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*SAMPLE_COLUMNS)
+    """The history table with its columns in series order.
+
+    A partition value cannot be empty, so a series without a suite comes back as null
+    from the files and is given its empty suite again.
+    """
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    return rows.withColumn("suite", F.coalesce("suite", F.lit(""))).select(*SAMPLE_COLUMNS)

@@ -29,7 +29,7 @@ from cirrus.functions.replies import reply_part, reply_parses, trimmed_reply
 from cirrus.functions.series import SERIES_KEYS, mean
 from cirrus.functions.text import words
 from cirrus.operators.routes import coverage_report
-from cirrus.sources.measurements import FEED_SCHEMA, SAMPLE_COLUMNS, load_measurements
+from cirrus.sources.measurements import FEED_SCHEMA, SAMPLE_COLUMNS, load_measurements, store_batch
 
 SAMPLE_FILE_SCHEMA = T.StructType(
     [T.StructField("time", T.LongType()), T.StructField("value", T.DecimalType(18, 3))]
@@ -56,11 +56,16 @@ REPLY_SCHEMA = T.StructType(
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """New Parquet files in ``folder`` whose names match ``glob``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """New Parquet data in ``folder`` whose names match ``glob``, as a stream.
+
+    A match may be a file or a folder of files, as Spark writes tables.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    # A path without a pattern would be taken for a folder, so the name is kept a pattern.
+    pattern = glob if any(c in glob for c in "*?[{") else f"{{{glob}}}"
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def series_file_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -116,15 +121,20 @@ def ingest_measurements(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Add newly arrived samples to the measurement table, each distinct sample once.
 
     The table is partitioned by suite and metric; rows with a malformed path or no
-    value are skipped.
+    value are skipped. Each micro-batch replaces only its own partition ``batch``, so a
+    replay after a failure stores nothing twice, and rows that batch jobs append to the
+    same table stay visible.
     """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch, table, f"stream-{batch_id}")
+
     query = (
         stream_samples(stream)
-        .writeStream.format("parquet")
-        .partitionBy("suite", "metric")
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(table)
+        .start()
     )
     _run(query)
 

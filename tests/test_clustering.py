@@ -212,3 +212,14 @@ def test_search_with_many_crowded_centroids():
     j, d = nearest(x, y, c, prepare(c))
     jb, db = _brute(x, y, c.xs, c.ys)
     assert np.array_equal(c.ids[j], c.ids[jb]) and np.allclose(d, db)
+
+
+def test_infinite_coordinates_leave_other_labels_alone(spark):
+    inf = float("inf")
+    points = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (inf, 0.0), (0.0, -inf)], "x double, y double")
+    seeds = spark.createDataFrame([(10, 1.0, 1.0), (20, inf, 1.0)], "centroid_id int, cx double, cy double")
+    labels = [
+        sorted((r.x, r.centroid_id) for r in km.label_with_seeds(points, seeds, max_broadcast=n).collect() if abs(r.x) < 3 and r.y > 0)
+        for n in (10, 0)
+    ]
+    assert labels[0] == labels[1] == [(1.0, 10), (2.0, 10)]

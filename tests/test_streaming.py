@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from cirrus.plans import streaming as jobs
-from cirrus.sources.measurements import read_measurement_table
+from cirrus.sources.measurements import append_measurements, read_measurement_table
 from cirrus.streaming import jobs as st
 
 from conftest import assert_same_rows, oracle
@@ -120,3 +120,17 @@ def test_ingest_series_files_across_restarts(spark, tmp_path):
         ("virt", "host1", "kvm", "disk-random", 1545007200, Decimal("590.125")),
         ("virt", "host2", "kvm", "disk-random", 1545007200, Decimal("590.125")),
     ]
+
+
+def test_ingest_reads_folder_tables_and_shares_its_table(spark, small_dir, tmp_path):
+    source = spark.read.parquet(os.path.join(small_dir, "measurements.parquet"))
+    source.repartition(3).write.parquet(str(tmp_path / "measurements.parquet"))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    feed = st.file_stream(spark, str(tmp_path), st.FEED_SCHEMA, "measurements.parquet")
+    st.ingest_measurements(feed, table, checkpoint)
+    extra = spark.createDataFrame([("", "n1", "kvm", "cpu", 5, Decimal("1.500"))], "suite string, node string, platform string, metric string, time long, value decimal(18,3)")
+    append_measurements(extra, table)
+    st.ingest_measurements(feed, table, checkpoint)
+    stored = [tuple(r) for r in read_measurement_table(spark, table).collect()]
+    assert ("", "n1", "kvm", "cpu", 5, Decimal("1.500")) in stored
+    assert_same_rows([r for r in stored if r[1] != "n1" or r[0]], oracle(small_dir, jobs.INGEST_MEASUREMENTS_SQL))

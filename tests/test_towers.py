@@ -47,6 +47,13 @@ def test_catalogue_merge_equals_rebuild(spark, mid_dir, tmp_path):
     assert_same_rows(spark.read.parquet(merged).collect(), [tuple(r) for r in spark.read.parquet(rebuilt).collect()])
 
 
+def test_catalogue_ignores_a_merge_that_stopped_halfway(spark, small_dir, tmp_path):
+    records, catalogue = jobs.cells(spark, small_dir), str(tmp_path / "catalogue")
+    before = spark.read.parquet(jobs.upsert_catalogue(spark, records, catalogue)).count()
+    records.limit(3).write.parquet(f"{catalogue}/halfway/version=1")
+    assert spark.read.parquet(jobs.upsert_catalogue(spark, records.limit(5), catalogue)).count() == before
+
+
 def test_filter_networks_repeats_rows(spark):
     rows = [("GSM", 262, net, 1, net, 0, 1.0, 2.0, 1, 1, 1, 1, 1, 0) for net in (1, 2, 3)]
     df = spark.createDataFrame(rows, TOWER_SCHEMA)
