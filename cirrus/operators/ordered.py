@@ -7,8 +7,8 @@ so nothing here sorts or buffers a whole group in one task:
   approximate quantile summary, then counts exactly: rows below the band, and
   distinct values inside it. Only the band is ordered, and a group whose band
   misses the median is redone over all of its distinct values.
-- ``time_buckets`` cuts each group's time axis into buckets holding a bounded
-  number of rows on average, so windows over (group, bucket) stay small and
+- ``number_rows`` gives every row its place in its group. Buckets of consecutive
+  places hold a fixed number of rows, so windows over (group, bucket) stay small and
   results are stitched across bucket edges from one summary row per bucket.
 """
 
@@ -93,21 +93,24 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
     return found.select(*keys, "n", median.alias("median"))
 
 
-def time_buckets(samples: DataFrame, keys: Sequence[str], time: str = "time", rows_per_bucket: int = 4096) -> DataFrame:
-    """``samples`` with a ``bucket`` number: each group's time span cut into equal-width buckets.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``rows`` with ``pos``: their place, from 1, in their group by the columns ``order``.
 
-    The width is chosen per group so that a bucket holds about ``rows_per_bucket``
-    rows on average; bucket numbers increase with time.
+    Rows are spread over tasks by ranges of group and order, so that a large group is
+    numbered by many tasks, and each range starts from the number of rows before it. The
+    ranges are checkpointed, so this function runs Spark jobs when called.
     """
-    keys = list(keys)
-    span = samples.groupBy(*keys).agg(
-        F.min(time).alias("_t0"), F.max(time).alias("_t1"), F.count(F.lit(1)).alias("_n")
-    )
-    span_seconds = F.col("_t1").cast("double") - F.col("_t0").cast("double") + 1
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil(span_seconds * F.lit(rows_per_bucket) / F.col("_n")).try_cast("long"),
-    )
-    span = span.select(*keys, "_t0", width.alias("_w"))
-    bucket = F.floor((F.col(time).cast("double") - F.col("_t0").cast("double")) / F.col("_w")).cast("long")
-    return samples.join(span, keys).withColumn("bucket", bucket).drop("_t0", "_w")
+    keys, order = list(keys), list(order)
+    checkpoint_root(rows.sparkSession)
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = starts.select(*keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    numbered = ranges.withColumn("_place", place).join(starts, [*keys, "_range"])
+    return numbered.withColumn("pos", F.col("_start") + F.col("_place")).drop("_range", "_start", "_place")
+
+
+def bucket_of(pos: Column, rows_per_bucket: int) -> Column:
+    """Number of the bucket, from 0, that holds a place when every bucket but the last is full."""
+    return F.floor((pos - 1) / F.lit(rows_per_bucket))

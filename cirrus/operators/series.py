@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.series import SERIES_KEYS, mean, path_is_valid, utc_day
-from cirrus.operators.ordered import exact_medians, time_buckets
+from cirrus.operators.ordered import bucket_of, exact_medians, number_rows
 from cirrus.session import checkpoint_root
 from cirrus.sources.measurements import SAMPLE_COLUMNS
 
@@ -133,31 +133,41 @@ def find_spikes(samples: DataFrame, threshold: float = 0.10) -> DataFrame:
     )
 
 
+def platform_spike_rates(samples: DataFrame, threshold: float = 0.10) -> DataFrame:
+    """Per (suite, metric, platform): samples, how many of them are spikes, and their share.
+
+    Spikes are those of :func:`find_spikes`, each judged by the median of its own series.
+    """
+    is_spike = F.col("value") > F.lit(Decimal(str(1 + threshold))) * F.col("median")
+    rates = samples.join(series_medians(samples), SERIES_KEYS).groupBy(*PLATFORM_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_spike).alias("spikes")
+    )
+    return rates.withColumn("rate", F.col("spikes") / F.col("n"))
+
+
 def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2, rows_per_bucket: int = 4096) -> DataFrame:
     """Maximal runs of at least ``min_len`` consecutive samples below (1 - threshold) x median.
 
-    Samples are ordered by (time, value) within their series. Each series' time
-    axis is cut into buckets; runs are found inside each bucket with small windows
+    Samples are ordered by (time, value) within their series. Each series is cut
+    into buckets of consecutive samples; runs are found inside each bucket with small windows
     (consecutive low samples share position minus low-rank), and runs touching a
     bucket edge are joined across buckets: the suffix of a bucket, the following
     all-low buckets and the prefix of the next bucket form one run.
     """
     factor = F.lit(Decimal(str(1 - threshold)))
     is_low = F.col("value") < factor * F.col("median")
-    keyed = samples.join(series_medians(samples), SERIES_KEYS)
-    cut = time_buckets(keyed, SERIES_KEYS, rows_per_bucket=rows_per_bucket)
+    numbered = number_rows(samples, SERIES_KEYS, ["time", "value"]).join(series_medians(samples), SERIES_KEYS)
+    cut = numbered.withColumn("bucket", bucket_of(F.col("pos"), rows_per_bucket))
     in_bucket = Window.partitionBy(*SERIES_KEYS, "bucket")
-    ordered = in_bucket.orderBy("time", "value")
-    placed = cut.withColumn("pos", F.row_number().over(ordered)).withColumn("m", F.count(F.lit(1)).over(in_bucket))
-    low = placed.where(is_low)
-    low = low.withColumn("run", F.col("pos") - F.row_number().over(ordered))
+    low = cut.withColumn("last", F.max("pos").over(in_bucket)).where(is_low)
+    low = low.withColumn("run", F.col("pos") - F.row_number().over(in_bucket.orderBy("pos")))
     runs = low.groupBy(*SERIES_KEYS, "bucket", "run").agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("n"),
         F.min("value").alias("min_value"),
-        (F.min("pos") == 1).alias("at_start"),
-        (F.max("pos") == F.max("m")).alias("at_end"),
+        (F.min("pos") == F.col("bucket") * rows_per_bucket + 1).alias("at_start"),
+        (F.max("pos") == F.max("last")).alias("at_end"),
     )
     inner = runs.where(~F.col("at_start") & ~F.col("at_end"))
     edge = runs.where(F.col("at_start") | F.col("at_end"))
@@ -193,10 +203,11 @@ def approx_series_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFr
 def series_gaps(samples: DataFrame, max_step: int = 5400, rows_per_bucket: int = 4096) -> DataFrame:
     """Pairs of consecutive distinct sample times of a series more than ``max_step`` seconds apart.
 
-    Successors are found inside time buckets of each series, and between the last
-    time of a bucket and the first time of the next non-empty bucket.
+    Successors are found inside buckets of consecutive times of each series, and between
+    the last time of a bucket and the first time of the next one.
     """
-    times = time_buckets(samples.select(*SERIES_KEYS, "time").distinct(), SERIES_KEYS, rows_per_bucket=rows_per_bucket)
+    times = number_rows(samples.select(*SERIES_KEYS, "time").distinct(), SERIES_KEYS, ["time"])
+    times = times.withColumn("bucket", bucket_of(F.col("pos"), rows_per_bucket))
     inside = times.withColumn(
         "gap_end", F.lead("time").over(Window.partitionBy(*SERIES_KEYS, "bucket").orderBy("time"))
     ).select(*SERIES_KEYS, F.col("time").alias("gap_start"), "gap_end")

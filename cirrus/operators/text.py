@@ -66,6 +66,23 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return kept.join(F.broadcast(levels), "cnt").select("word", "cnt", "rank")
 
 
+def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each path that set it apart: ``(path, rank, word, cnt, score)``.
+
+    ``counts`` holds ``(path, word, cnt)``. A word scores its count times ln(paths / paths
+    that hold it), rounded to 6 decimals; words of every path are left out and ties go to the
+    smaller word. Each task keeps only its own best ``k`` words of a path before the shuffle.
+    """
+    paths = counts.select("path").distinct().agg(F.count(F.lit(1)).alias("paths"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    telling = spread.join(F.broadcast(paths), F.col("held") < F.col("paths"))
+    weights = telling.select("word", F.ln(F.col("paths") / F.col("held")).alias("weight"))
+    scored = counts.join(weights, "word").withColumn("score", F.round(F.col("cnt") * F.col("weight"), 6))
+    order = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.select("path", "rank", "word", "cnt", "score")
+
+
 def vocabulary_size(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row: distinct words, word occurrences, lines, and lines without a word."""
     exploded = lines.select(F.posexplode_outer(words(F.col(column))).alias("pos", "word"))

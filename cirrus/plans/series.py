@@ -74,6 +74,11 @@ def find_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.find_spikes(samples(spark, tables_dir), threshold=0.10)
 
 
+def platform_spike_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each platform lies more than 10% above the median of its series."""
+    return ops.platform_spike_rates(samples(spark, tables_dir), threshold=0.10)
+
+
 def find_dips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of two or more samples more than 3% below their series median."""
     return ops.find_dips(samples(spark, tables_dir), threshold=0.03, min_len=2)
@@ -192,6 +197,12 @@ SELECT s.suite, s.node, s.platform, s.metric, s.time, s.value, m.median::DOUBLE
 FROM {_SAMPLES} s JOIN (SELECT {_KEYS}, {_MEDIAN} AS median FROM {_SAMPLES} GROUP BY ALL) m USING (suite, node, platform, metric)
 WHERE s.value > 1.10 * m.median
 """
+PLATFORM_SPIKE_RATES_SQL = f"""
+SELECT suite, metric, platform, count(*)::BIGINT AS n, count(*) FILTER (WHERE value > 1.10 * median)::BIGINT AS spikes,
+       count(*) FILTER (WHERE value > 1.10 * median) / count(*)::DOUBLE AS rate
+FROM {_SAMPLES} JOIN (SELECT {_KEYS}, {_MEDIAN} AS median FROM {_SAMPLES} GROUP BY ALL) USING (suite, node, platform, metric)
+GROUP BY ALL
+"""
 FIND_DIPS_SQL = f"""
 WITH m AS (SELECT {_KEYS}, {_MEDIAN} AS median FROM {_SAMPLES} GROUP BY ALL),
 p AS (SELECT s.*, m.median, row_number() OVER (PARTITION BY s.suite, s.node, s.platform, s.metric ORDER BY s.time, s.value) AS pos

@@ -65,6 +65,11 @@ def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_words(ops.word_count(_corpus(spark, tables_dir)), k=100)
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each source file apart from the others."""
+    return ops.distinctive_words(ops.word_count_by_path(_corpus(spark, tables_dir)), k=10)
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct words, tokens, lines and word-less lines of the corpus."""
     return ops.vocabulary_size(_corpus(spark, tables_dir))
@@ -111,6 +116,13 @@ TOP_WORDS_SQL = (
     f"SELECT word, cnt, rank FROM (SELECT word, cnt, (rank() OVER (ORDER BY cnt DESC))::INT AS rank "
     f"FROM ({WORD_COUNT_SQL})) WHERE rank <= 100"
 )
+DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_PATH_SQL}),
+w AS (SELECT word, (SELECT count(DISTINCT path) FROM c) AS paths, count(*) AS held FROM c GROUP BY word),
+s AS (SELECT path, word, cnt, round(cnt * ln(paths / held), 6) AS score FROM c JOIN w USING (word) WHERE held < paths)
+SELECT path, (row_number() OVER (PARTITION BY path ORDER BY score DESC, word))::INT AS rank, word, cnt, score
+FROM s QUALIFY rank <= 10
+"""
 VOCABULARY_SIZE_SQL = (
     "SELECT (SELECT count(DISTINCT word) FROM (" + WORD_TOKENS_SQL + "))::BIGINT AS words, "
     "(SELECT count(*) FROM (" + WORD_TOKENS_SQL + "))::BIGINT AS tokens, "

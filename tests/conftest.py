@@ -14,7 +14,7 @@ from cirrus.session import local_session
 
 TABLES = [
     "towers", "corpus_lines", "bench_runs", "tool_log", "transfers",
-    "measurements", "deployments", "replies",
+    "measurements", "node_history", "deployments", "replies",
 ]
 
 
