@@ -15,7 +15,7 @@ above the broadcast bound run on the spatial cell join instead
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -274,6 +274,34 @@ def cost_by_round(points: DataFrame, seeds: DataFrame, iterations: int = 10, max
         pts.unpersist()
 
 
+@dataclass
+class CapCost:
+    """Outcome of clustering with at most ``k`` seeds (0 for no cap)."""
+
+    k: int
+    seeds: int
+    clusters: int
+    sse: float
+
+
+def cost_by_cap(points: DataFrame, seeds: DataFrame, caps: Sequence[int], iterations: int = 10) -> list[CapCost]:
+    """Final clusters and total squared distance for several seed caps, and without a cap.
+
+    A cap keeps the first seeds in ascending (centroid_id, cx, cy). Caps that keep every
+    seed repeat the run without a cap, so that run is made once for all of them.
+    """
+    total = seeds.count()
+    runs: dict[int, RoundStats] = {}
+    found = []
+    for k in [*caps, 0]:
+        used = min(k or total, total)
+        if used not in runs:
+            kept = seeds if used == total else seeds.orderBy("centroid_id", "cx", "cy").limit(used)
+            runs[used] = cost_by_round(points, kept, iterations)[-1]
+        found.append(CapCost(k, used, runs[used].clusters, runs[used].sse or 0.0))
+    return found
+
+
 def label_with_seeds(points: DataFrame, seeds: DataFrame, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:
     """Each point with its nearest seed id and distance, by broadcast or by the spatial cell join."""
     start = _broadcastable(seeds, max_broadcast)

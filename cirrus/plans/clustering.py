@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.operators import clustering as km
 from cirrus.operators import towers as tw
-from cirrus.plans.towers import cells
+from cirrus.plans.towers import cells, upsert_catalogue
 from cirrus.session import workspace
 from cirrus.sources import delimited
 
@@ -101,6 +102,45 @@ def cluster_cost_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, clusters bigint, sse double")
 
 
+def cluster_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters and total squared distance with at most 1000, 2500 and 5000 seeds, and with all (k = 0).
+
+    Towers with an infinite or NaN coordinate are left out.
+    """
+    infinite = [float("inf"), float("-inf"), float("nan")]
+    records = cells(spark, tables_dir).where(~F.col("lon").isin(infinite) & ~F.col("lat").isin(infinite))
+    found = km.cost_by_cap(tw.select_points(records), tw.select_seeds(records), [1000, 2500, 5000], iterations=10)
+    return spark.createDataFrame([(c.k, c.seeds, c.clusters, c.sse) for c in found], "k int, seeds bigint, clusters bigint, sse double")
+
+
+def refresh_tower_clusters(spark: SparkSession, records: DataFrame, catalogue: str, quarantine: str, output: str) -> DataFrame:
+    """Bring the tower catalogue up to date with ``records`` and publish its towers with their clusters.
+
+    Unusable records go to ``quarantine`` with a reason, the others are merged into the
+    catalogue by tower identity. All its GSM and UMTS towers are then clustered around its
+    LTE towers and written to ``output``. Returns the written rows.
+    """
+    accepted, rejected = tw.validate_towers(records)
+    rejected.write.mode("append").parquet(quarantine)
+    current = spark.read.parquet(upsert_catalogue(spark, accepted, catalogue))
+
+    def publish(labels: DataFrame) -> None:
+        # Towers at one position share their nearest centroid.
+        by_position = labels.groupBy(F.col("x").alias("lon"), F.col("y").alias("lat")).agg(F.min("centroid_id").alias("centroid_id"))
+        towers = tw.filter_radio(current, tw.POINT_RADIOS).select(*tw.TOWER_IDENTITY, "lon", "lat")
+        labelled = towers.join(by_position, ["lon", "lat"]).select(*tw.TOWER_IDENTITY, "lon", "lat", "centroid_id")
+        labelled.write.mode("errorifexists").parquet(output)
+
+    cluster_towers(current, sink=publish)
+    return spark.read.parquet(output)
+
+
+def tower_cluster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current GSM and UMTS tower with its cluster, from raw records and an empty catalogue."""
+    out = workspace(spark, "tower_clusters")
+    return refresh_tower_clusters(spark, cells(spark, tables_dir), f"{out}/catalogue", f"{out}/quarantine", f"{out}/clusters")
+
+
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = cells(spark, tables_dir)
     return km.label_with_seeds(tw.select_points(records), tw.select_seeds(records))
@@ -197,3 +237,19 @@ WITH_DISTANCE_SQL = kmeans_sql(0, select="distance")
 CLUSTER_SUMS_SQL = kmeans_sql(0, select="sums")
 UPDATE_CENTROIDS_SQL = kmeans_sql(0, select="update")
 PROJECT_ASSIGNMENTS_SQL = kmeans_sql(0, select="projected")
+
+_FINITE = "(SELECT * FROM towers WHERE isfinite(lon) AND isfinite(lat)) t"
+_SEED_ROWS = f"(SELECT count(*) FROM {_FINITE} WHERE {_SEEDS})"
+CLUSTER_COST_BY_K_SQL = " UNION ALL ".join(
+    f"SELECT {k or 0}::INT AS k, least({k or _SEED_ROWS}, {_SEED_ROWS})::BIGINT AS seeds, clusters, coalesce(sse, 0) AS sse "
+    f"FROM ({kmeans_sql(10, k=k, select='cost').replace('towers t', _FINITE)}) WHERE round = 11"
+    for k in (1000, 2500, 5000, None)
+)
+_CURRENT = """(SELECT * FROM towers
+WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND NOT (lon = 0 AND lat = 0) AND radio IN ('GSM', 'UMTS', 'LTE', 'CDMA', 'NR')
+QUALIFY row_number() OVER (PARTITION BY radio, mcc, net, area, cell, unit ORDER BY updated DESC, lon DESC, lat DESC) = 1) t"""
+TOWER_CLUSTER_REFRESH_SQL = f"""
+SELECT radio, mcc, net, area, cell, unit, lon, lat, centroid_id FROM {_CURRENT}
+JOIN (SELECT DISTINCT * FROM ({kmeans_sql(10).replace('towers t', _CURRENT)})) c ON t.lon = c.x AND t.lat = c.y
+WHERE {_POINTS}
+"""

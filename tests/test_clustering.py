@@ -223,3 +223,21 @@ def test_infinite_coordinates_leave_other_labels_alone(spark):
         for n in (10, 0)
     ]
     assert labels[0] == labels[1] == [(1.0, 10), (2.0, 10)]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(jobs.cluster_cost_by_k, jobs.CLUSTER_COST_BY_K_SQL), (jobs.tower_cluster_refresh, jobs.TOWER_CLUSTER_REFRESH_SQL)],
+)
+def test_tower_jobs_match_their_sql(spark, mid_dir, job, sql):
+    assert_same_rows(job(spark, mid_dir).collect(), oracle(mid_dir, sql))
+
+
+def test_caps_that_keep_all_seeds_change_nothing(spark):
+    points = spark.createDataFrame([(float(i % 7), float(i % 5)) for i in range(40)], "x double, y double")
+    seeds = spark.createDataFrame([(1, 0.0, 0.0), (2, 6.0, 4.0), (3, 3.0, 2.0)], "centroid_id int, cx double, cy double")
+    two, five, every = km.cost_by_cap(points, seeds, [2, 5], iterations=3)
+    assert (two.seeds, two.clusters) == (2, 2) and two.sse > every.sse
+    assert (five.seeds, five.clusters, five.sse) == (every.seeds, every.clusters, every.sse)
+    assert km.cost_by_cap(points.limit(0), seeds, [], iterations=1)[0].sse == 0
+    assert km.cost_by_cap(points, seeds.limit(0), [], iterations=1)[0].clusters == 1
