@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,15 +65,26 @@ def prepare_points(points: DataFrame) -> DataFrame:
 _DIRECT_PARTIAL_ROWS = 1_000_000
 
 
+def _added_up(partials: pd.DataFrame) -> pd.DataFrame:
+    """Per-task partial rows as one row per centroid; a NaN coordinate makes its sum NaN, a missing sse counts for nothing."""
+    ids, slot = np.unique(partials["centroid_id"].to_numpy(), return_inverse=True)
+    sums = {
+        name: np.bincount(slot, partials[column].to_numpy(np.float64), len(ids))
+        for name, column in (("n", "n"), ("sx", "sum_x"), ("sy", "sum_y"))
+    }
+    known = partials["sse"].notna().to_numpy()
+    sse = np.bincount(slot[known], partials["sse"].to_numpy(np.float64)[known], len(ids)).astype(np.float64)
+    sse[np.bincount(slot[known], minlength=len(ids)) == 0] = np.nan
+    return pd.DataFrame({"centroid_id": ids, **sums, "sse": sse})
+
+
 def _update(points: DataFrame, centroids: Centroids, round_no: int) -> tuple[Centroids, RoundStats]:
     shared = share(points.sparkSession, centroids)
     try:
         partials = cluster_partials(points, centroids, shared)
         if points.rdd.getNumPartitions() * (len(centroids) + 1) <= _DIRECT_PARTIAL_ROWS:
             # Few enough rows: add the per-task partials up on the driver, saving a shuffle stage.
-            sums = partials.toPandas().groupby("centroid_id", as_index=False).agg(
-                n=("n", "sum"), sx=("sum_x", "sum"), sy=("sum_y", "sum"), sse=("sse", lambda v: v.sum(min_count=1))
-            )
+            sums = _added_up(partials.toPandas())
         else:
             sums = (
                 partials.groupBy("centroid_id")

@@ -35,9 +35,9 @@ def word_count_file(spark: SparkSession, input_path: str | None, output_path: st
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word histogram of the whole corpus, published as one headerless CSV file."""
+    """Word histogram of the whole corpus, published as headerless CSV files written in parallel."""
     out = workspace(spark, "word_count")
-    return word_count_file(spark, table_path(tables_dir, "corpus_lines"), out, single_file=True)
+    return word_count_file(spark, table_path(tables_dir, "corpus_lines"), out)
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
