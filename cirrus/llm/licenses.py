@@ -3,12 +3,19 @@
 Texts are cut into overlapping windows of words. Each window keeps the smallest hashes of
 its shingles, a MinHash sketch whose every value is a band of one row; a window that shares
 a band with a template retrieves it. The shingles that the windows around a match share with
-the template are then counted exactly. Everything is a Spark SQL expression.
+the template are then counted exactly.
+
+Most documents only name their license, as in "Licensed under CC BY-NC 4.0.". Such statements,
+and notices too short for a shingle, differ from others by single words, so they are held
+only as a whole: all their words in order. Everything is a Spark SQL expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cirrus.llm.common import let
@@ -27,8 +34,76 @@ NOTICES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
+#: What stands between two words, and what may stand before the name of a license that a text is under.
+GAP = r"[^\p{L}\p{N}]+"
+UNDER = "(?:under|subject to|spdx license identifier)(?: either(?: of)?)?(?: the| an?)?(?: terms(?: and conditions)? of(?: the| an?)?)?"
+#: A further license may follow the one before: "under the MIT License or the Apache License".
+FURTHER = "(?:and|or)(?: the| an?)?"
+
+
+def _license_names() -> dict[str, list[str]]:
+    """Names in lower-case words by SPDX identifier; one without a version stands for names without one."""
+    names = {
+        "MIT": ["mit license", "expat license"],
+        "ISC": ["isc license"],
+        "Unlicense": ["unlicense"],
+        "BSD": ["bsd license", "bsd style license"],
+        "BSD-2-Clause": ["bsd 2 clause", "2 clause bsd", "two clause bsd", "simplified bsd", "freebsd license"],
+        "BSD-3-Clause": ["bsd 3 clause", "3 clause bsd", "three clause bsd", "new bsd", "modified bsd", "revised bsd"],
+        "CC0-1.0": ["cc0", "creative commons zero", "creative commons cc0"],
+    }
+    for license, titles, versions in [
+        ("Apache", ["apache license", "apache software license", "apache"], ["1.1", "2.0"]),
+        ("MPL", ["mozilla public license", "mpl"], ["1.1", "2.0"]),
+        ("EPL", ["eclipse public license", "epl"], ["1.0", "2.0"]),
+        ("GPL", ["gnu general public license", "general public license", "gnu gpl", "gpl"], ["2.0", "3.0"]),
+        ("LGPL", ["gnu lesser general public license", "lesser general public license", "gnu lgpl", "lgpl"], ["2.1", "3.0"]),
+        ("AGPL", ["gnu affero general public license", "affero general public license", "gnu agpl", "agpl"], ["3.0"]),
+    ]:
+        names[license] = [t for t in titles if t != "apache"]
+        for version in versions:
+            numbers = {version.replace(".", " "), version.removesuffix(".0").replace(".", " ")}
+            marks = [f"{mark}{n}" for mark, n in product([" version ", " v ", " v", " ", "v"], numbers)]
+            named = [t + m for t, m in product(titles, marks)]
+            if "GPL" not in license:
+                names[f"{license}-{version}"] = named
+                continue
+            foundation = [f"{t} as published by the free software foundation" for t in titles]
+            either = [f"{t} either version {n}" for t, n in product([*titles, *foundation], numbers)]
+            later = [n + end for n, end in product(named, [" or later", " or any later", " or at your option any later"])]
+            names[f"{license}-{version}-only"] = named + [f"{t} version {n}" for t, n in product(foundation, numbers)]
+            names[f"{license}-{version}-or-later"] = either + later
+    terms = {
+        "BY": ["attribution"],
+        "SA": ["sharealike", "share alike"],
+        "NC": ["noncommercial", "non commercial"],
+        "ND": ["noderivatives", "no derivatives", "noderivs", "no derivative works"],
+    }
+    for parts in ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]:
+        short = parts.lower().replace("-", " ")
+        written = [" ".join(words) for words in product(*[terms[p] for p in parts.split("-")])]
+        titles = [f"cc {short}", *[f"creative commons {t}" for t in [short, *written]]]
+        names[f"CC-{parts}"] = titles
+        for version in ["1.0", "2.0", "2.5", "3.0", "4.0"]:
+            number = version.replace(".", " ")
+            names[f"CC-{parts}-{version}"] = [t + m + number for t, m in product(titles, [" ", " license ", " international "])]
+    return names
+
+
+LICENSE_NAMES = _license_names()
+#: Names that are words of their own elsewhere count only right after these.
+BARE_NAMES = {"MIT": "mit", "ISC": "isc"}
+BEFORE_BARE = ["licensed under", "released under", "spdx license identifier"]
+
+
+def _words(text: Column) -> Column:
+    """Words of a text, letters and digits in lower case."""
+    # Marks before the first word and after the last leave empty strings.
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), GAP), "")
+
 
 def shingle_hashes(text: Column) -> Column:
     """Hashes of all runs of ``SHINGLE_WORDS`` words, in order; words are letters and digits in lower case."""
@@ -37,8 +112,7 @@ def shingle_hashes(text: Column) -> Column:
         hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
         return F.when(last >= 0, hashes).otherwise(F.array().cast("array<long>"))
 
-    # Marks before the first word and after the last leave empty strings.
-    return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""), hashed)
+    return let(_words(text), hashed)
 
 
 def _sketch(shingles: Column, bands: int) -> Column:
@@ -55,31 +129,63 @@ def _windows(shingles: str, step: int) -> Column:
 
 
 def notice_templates(spark: SparkSession, notices: list[tuple[str, str]] = NOTICES) -> list[dict]:
-    """Templates from ``(license, text)`` pairs: number, license, shingles, sketch and window step.
+    """Templates from ``(license, text)`` pairs, and after them one for each license that a text may name.
 
-    A text of fewer than ``SHINGLE_WORDS`` words has no shingles and matches nothing.
+    Each has a number, license, shingles, sketch, and the ``phrases`` and ``names`` that are held
+    only as a whole. A text of fewer than ``SHINGLE_WORDS`` words has no shingles and is a
+    phrase; one without words matches nothing.
     """
     rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "template int, license string, text string")
-    hashed = rows.select("template", "license", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"))
-    trimmed = hashed.withColumn("sketch", _sketch(F.col("shingles"), BANDS)).where(F.size("shingles") > 0)
-    return [r.asDict() for r in trimmed.collect()]
+    hashed = rows.select("template", "license", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"), _words(F.col("text")).alias("words"))
+    templates = []
+    for row in hashed.withColumn("sketch", _sketch(F.col("shingles"), BANDS)).where(F.size("words") > 0).collect():
+        template = row.asDict()
+        words = template.pop("words")
+        templates.append(template | {"phrases": [] if row["shingles"] else [" ".join(words)], "names": []})
+    for i, (license, names) in enumerate(LICENSE_NAMES.items(), len(notices)):
+        phrases = [f"{before} {BARE_NAMES[license]}" for before in BEFORE_BARE if license in BARE_NAMES]
+        templates.append({"template": i, "license": license, "shingles": [], "sketch": [], "phrases": phrases, "names": names})
+    return templates
 
 
-def find_licenses(documents: DataFrame, templates: list[dict], min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """``(doc_id, license, template, containment)`` for every template that a whole text holds.
+def _any_of(phrases: list[str]) -> str:
+    """Pattern of the longest of the phrases that starts at a place."""
+    return f"(?:{'|'.join(sorted(phrases, key=len, reverse=True))})"
+
+
+def _find_phrases(documents: DataFrame, templates: list[dict]) -> DataFrame:
+    """``(doc_id, license, template, containment)`` for the phrases and names in a text, which count as held whole.
+
+    A name counts where the text puts itself under it, or where it follows such a name.
+    """
+    phrases = [(p.replace("licence", "license"), t["template"], t["license"]) for t in templates for p in t["phrases"]]
+    names = [(n, t["template"], t["license"]) for t in templates for n in t["names"]]
+    start, end = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+    ways = [start + _any_of([p for p, _, _ in phrases])] if phrases else []
+    ways += [rf"(?:{start}{UNDER}|\G {FURTHER}) {_any_of([n for n, _, _ in names])}"] if names else []
+    pattern = f"(?i)(?:{'|'.join(ways)}){end}".replace(" ", GAP).replace("license", "licen[cs]e")
+    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), F.lit(0))
+    words = F.replace(F.array_join(_words(F.col("found")), " "), F.lit("licence"), F.lit("license"))
+    held = documents.select("doc_id", F.explode(found).alias("found")).select(
+        "doc_id", F.regexp_replace(words, f"^(?:{UNDER}|{FURTHER}) ", "").alias("phrase")
+    )
+    known = documents.sparkSession.createDataFrame(phrases + names, "phrase string, template int, license string")
+    return held.join(F.broadcast(known), "phrase").select("doc_id", "license", "template", F.lit(1.0).alias("containment"))
+
+
+def _find_notices(documents: DataFrame, templates: list[dict], min_containment: float) -> DataFrame:
+    """``(doc_id, license, template, containment)`` for every template with shingles that a whole text holds.
 
     A template is held where one window of the text contains at least ``min_containment``
     of its distinct shingles; the greatest share counts. Windows are twice as long as the
     template and start at every multiple of its length, so each run of that length lies
-    within one. Documents without a match, null and short texts among them, give no row.
+    within one.
 
     Only a window that holds a band of a template can share one with it, so texts without
     any such shingle are passed over before windows are cut.
     """
     spark = documents.sparkSession
     banded = sorted({x for t in templates for x in t["sketch"]})
-    if not banded:
-        return spark.createDataFrame([], "doc_id long, license string, template int, containment double")
     texts = documents.select("doc_id", shingle_hashes(F.col("text")).alias("held")).where(
         F.exists("held", lambda x: x.isin(banded))
     )
@@ -100,6 +206,24 @@ def find_licenses(documents: DataFrame, templates: list[dict], min_containment:
         met.join(F.broadcast(known.drop("step", "sketch")), "template")
         .select("doc_id", "license", "template", share.alias("containment"))
         .where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "license", "template")
-        .agg(F.max("containment").alias("containment"))
     )
+
+
+def find_licenses(documents: DataFrame, templates: list[dict], min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """``(doc_id, license, template, containment)`` for every license notice or statement in a whole text.
+
+    A notice is held where a text has at least ``min_containment`` of its shingles; a phrase
+    or a license's name only as a whole. The name of a license is not reported beside a
+    notice of the same license, which mostly holds it. Documents without a match, null
+    texts among them, give no row.
+    """
+    notices = [t for t in templates if t["shingles"]]
+    short = [t for t in templates if t["phrases"] or t["names"]]
+    parts = [_find_notices(documents, notices, min_containment)] if notices else []
+    parts += [_find_phrases(documents, short)] if short else []
+    if not parts:
+        return documents.sparkSession.createDataFrame([], "doc_id long, license string, template int, containment double")
+    held = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "license", "template").agg(F.max("containment").alias("containment"))
+    named = F.col("template").isin([t["template"] for t in short if t["names"]])
+    has_notice = F.max(~named).over(Window.partitionBy("doc_id", "license"))
+    return held.withColumn("has_notice", has_notice).where(~named | ~F.col("has_notice")).drop("has_notice")

@@ -165,3 +165,25 @@ def test_licenses_inside_long_texts(spark):
     texts = [f"{filler} {notice} {filler}" for _, notice in licenses.NOTICES] + ODD_TEXTS
     found = licenses.find_licenses(_documents(spark, texts), licenses.notice_templates(spark)).collect()
     assert {(r.doc_id, r.template, r.containment) for r in found} == {(i, i, 1.0) for i in range(len(licenses.NOTICES))}
+
+
+def test_licenses_named_in_one_line(spark):
+    named = {
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0-only"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0-only"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"},
+        "Licensed under the Apache License, Version 2.0.": {"Apache-2.0"},
+        "Released under the MIT License.": {"MIT"},
+        "All rights reserved.": {"LicenseRef-All-Rights-Reserved"},
+        "available under a Creative Commons Attribution-ShareAlike 3.0 Unported Licence": {"CC-BY-SA-3.0"},
+        "under the terms of the GNU Lesser General Public Licence v2.1 or later": {"LGPL-2.1-or-later"},
+        "// SPDX-License-Identifier: AGPL-3.0-only": {"AGPL-3.0-only"},
+        "under the 3-clause BSD license": {"BSD-3-Clause"},
+        "licensed under either of the Apache License 2.0 or the MIT license": {"Apache-2.0", "MIT"},
+        "under MIT supervision, unlike the MIT License or CC BY 4.0": set(),
+    }
+    filler = " ".join(f"w{i}" for i in range(300))
+    texts = [f"{filler}\n{line}\n{filler}" for line in named] + list(named)
+    found = licenses.find_licenses(_documents(spark, texts), licenses.notice_templates(spark)).collect()
+    assert len(found) == len({(r.doc_id, r.license) for r in found})
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == [*named.values()] * 2
