@@ -157,9 +157,9 @@ def _marked_words(texts: list[np.ndarray], toxic: np.ndarray, columns: np.ndarra
 
 
 def fit(texts: list[str], toxic: list[int]) -> Model:
-    """Fit a model to whole texts and their labels. Without both labels it scores every text alike."""
+    """Fit a model to whole texts and their labels. Without both labels it scores every text alike, as not toxic."""
     label = np.asarray(toxic, bool)
-    rate = (label.sum() + 0.5) / (len(label) + 1)
+    rate = ((0 if label.all() else label.sum()) + 0.5) / (max(len(label), 1) + 1)
     model = Model(np.zeros(FEATURES), -8.0, np.ones((2, 2)), np.array([math.log(rate / (1 - rate)), 0.0, 0.0]))
     if not label.any() or label.all():
         return model
@@ -221,22 +221,25 @@ def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPL
     """Fit a model on a bounded sample of the labelled documents that are not held out.
 
     ``labels`` holds ``doc_id`` and ``toxic``. At most ``sample_documents`` documents are
-    taken, in the order of a hash of their ids, and fewer if their texts exceed
-    ``SAMPLE_CHARACTERS``. Null labels and ids are ignored, a null text counts as empty.
+    taken, in the order of a hash of their ids. A document whose text would take the sample
+    past ``SAMPLE_CHARACTERS`` is passed over, and later ones that fit are still taken. Null
+    labels and ids are ignored, a null text counts as empty.
     """
     known = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
     )
     chosen = sample_by_hash(known, "doc_id", sample_documents)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("text", "toxic", F.xxhash64("doc_id").alias("at")).toLocalIterator()
-    taken, size = [], 0
-    for row in rows:
-        size += len(row["text"])
-        if size > SAMPLE_CHARACTERS:
-            break
-        taken.append((row["at"], row["text"], row["toxic"]))
-    taken.sort()
+    # Lengths come first, so that only texts that fit pass through the driver.
+    sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size")).select("doc_id", "size", F.xxhash64("doc_id").alias("at"))
+    fitting, left = [], SAMPLE_CHARACTERS
+    for row in sorted(sizes.collect(), key=lambda r: (r["at"], r["doc_id"])):
+        if row["size"] <= left:
+            fitting.append((row["doc_id"],))
+            left -= row["size"]
+    kept = documents.sparkSession.createDataFrame(fitting, texts.select("doc_id").schema)
+    rows = texts.join(F.broadcast(kept), "doc_id").select(F.xxhash64("doc_id").alias("at"), "text", "toxic").toLocalIterator()
+    taken = sorted((r["at"], r["text"], r["toxic"]) for r in rows)
     return fit([t for _, t, _ in taken], [y for _, _, y in taken])
 
 

@@ -149,6 +149,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score < toxicity.TOXIC for r in odd)
 
 
+def test_toxicity_learns_past_long_texts(spark, monkeypatch):
+    # Made-up texts; the long ones come first and do not fit the sample.
+    rows = [(i, "calm " * 20_000, 0) for i in range(10)]
+    rows += [(i, f"calm w{i % 7} " + ("zxquab" if i % 3 == 0 else "kind"), int(i % 3 == 0)) for i in range(10, 400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARACTERS", 50_000)
+    model = toxicity.train(table, table.select("doc_id", "toxic"))
+    scored = table.where("doc_id >= 10").select("toxic", toxicity.score(F.col("text"), model)["score"].alias("score")).collect()
+    assert all((r.score >= toxicity.TOXIC) == bool(r.toxic) for r in scored)
+
+
+def test_toxicity_without_both_labels_rejects_nothing():
+    for texts, labels in [([], []), (["a b"], [0]), (["a b", "c"], [1, 1])]:
+        assert toxicity.fit(texts, labels).document_score(np.zeros(3)) < toxicity.TOXIC
+
+
 def test_order_minhash_follows_edits():
     rng = random.Random(4)
     text = "".join(rng.choices("abcdefgh ", k=4000))
