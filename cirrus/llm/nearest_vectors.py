@@ -1,9 +1,11 @@
-"""Exact top-k search by inner product, as a Voronoi join of queries and data.
-
-Queries and data go to the group of their nearest pivot. From the data's inner products
-with a group's pivot follows a score that every query of the group is sure to reach ``k``
-times; vectors that cannot reach it are not sent to the group. What is sent is solved in
-blocks of bounded size, whose best candidates are merged per query.
+"""Exact top-k search by inner product, as a join of grouped queries with the data they need.
+
+Queries go to the group of their nearest pivot; data vectors have no group of their own.
+From each vector's inner product with the middle of a group's queries follow the least and
+greatest score that it can have with any of them, and from these a score that every query
+of the group is sure to reach ``k`` times. Vectors that cannot reach it are not sent to the
+group. What is sent is solved in blocks of bounded size, whose best candidates are merged
+per query.
 """
 
 from __future__ import annotations
