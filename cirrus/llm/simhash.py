@@ -120,14 +120,26 @@ def near_duplicates(
     )
 
 
-def keep_one_per_group(documents: DataFrame, **settings) -> DataFrame:
-    """The documents that name their near-duplicate group, with all their columns.
+def keep_one_per_group(
+    documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns.
 
-    One row stays for each group: the one with the smallest ``doc_id``. Of rows that
-    repeat this id, one stays. ``settings`` are those of :func:`near_duplicates`.
+    The one with the smallest ``doc_id`` stays, and of different texts with this id the one
+    with the smallest digest. Groups link texts as in :func:`near_duplicates`, but are told
+    apart by their fingerprints, so null and repeated ids neither join groups nor lose one.
     """
-    groups = near_duplicates(documents, **settings).select(F.col("component_id").alias("kept_id")).distinct()
-    return (
-        documents.join(groups, documents["doc_id"].eqNullSafe(groups["kept_id"]), "left_semi")
-        .dropDuplicates(["doc_id"])
+    # Neither an id nor the mark of a null id holds a space, so each pair of id and text has its own key.
+    named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(" "), F.coalesce("text", F.lit("")))
+    keyed = documents.select(F.struct("*").alias("row"), F.md5(named).alias("key"))
+    texts = keyed.select(F.struct("row.doc_id", "key").alias("doc_id"), "row.text")
+    order = F.struct(F.col("doc_id.doc_id").isNull(), "doc_id.doc_id", "doc_id.key")
+    distinct = durable(fingerprints(texts, shingle_words).groupBy("fingerprint").agg(F.min(order).alias("first")))
+    groups = connected_components(near_pairs(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    kept = (
+        distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("group"))
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.key").alias("key"))
     )
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

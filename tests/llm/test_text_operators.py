@@ -56,6 +56,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(reach))
 
 
+def test_one_text_stays_per_group_whatever_its_id(spark):
+    texts = [" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, None), (9, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (9, "")]
+
+
 def test_chats_read_back(spark):
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|", "<\\\\|<|", "", None, "<<||", "é\n"]
     rows = [(1, i, role, t) for i, (role, t) in enumerate(zip(itertools.cycle(["user", "assistant"]), texts))]
