@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.common import let, sample_by_hash
+from cirrus.llm.common import let
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, and the group that must have a least length, in the order of report.
@@ -29,7 +29,6 @@ RANDOM = "random"
 CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\p{L}\p{N}+/_=-])"
 #: Tokens that the model of ordinary identifiers learns from, outside the fixed forms.
 IDENTIFIER = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{8,}(?![\p{L}\p{N}+/_=-])"
-SAMPLE_DOCUMENTS = 4000
 #: Mean log-likelihood ratio per transition from which a token counts as random.
 MIN_RATIO = 1.0
 MASK = "[SECRET]"
@@ -82,14 +81,12 @@ def fixed_form_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
-def labelled_samples(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``(value, is_random)`` strings from at most ``rows`` documents.
+def labelled_samples(documents: DataFrame) -> DataFrame:
+    """``(value, is_random)`` strings from all documents.
 
     Values of the fixed forms are random; words outside them are ordinary.
     """
-    texts = sample_by_hash(documents.select("doc_id", "text"), "doc_id", rows).select(
-        F.coalesce("text", F.lit("")).alias("text")
-    )
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
     rest = reduce(lambda t, form: F.regexp_replace(t, form[1], " "), FORMS, F.col("text"))
     secret = texts.select(F.explode(fixed_form_spans(F.col("text"))["value"]).alias("value"), F.lit(True).alias("is_random"))
     plain = texts.select(
@@ -182,7 +179,7 @@ def redact(text: Column, spans: Column, mask: str = MASK) -> Column:
 def scan_documents(documents: DataFrame, ratios: list[float] | None = None) -> DataFrame:
     """``(doc_id, secrets)`` for every document: all spans found in its whole text.
 
-    Without ``ratios``, the models are trained on a sample of the documents themselves.
+    Without ``ratios``, the models are trained on the documents themselves.
     """
     ratios = train(labelled_samples(documents)) if ratios is None else ratios
     return documents.select("doc_id", find_secrets(F.col("text"), ratios).alias("secrets"))

@@ -137,6 +137,12 @@ def test_secrets_are_found_and_masked(spark):
     assert [r.clean for r in rows[3:]] == ["[SECRET]" if t == "a" * 50_000 else t for t in ODD_TEXTS]
 
 
+def test_secret_models_count_all_documents(spark):
+    # Made-up passwords, one in each document.
+    documents = spark.range(5000).selectExpr("id AS doc_id", "concat('password=Zq', 10000000 + id) AS text")
+    assert secrets.labelled_samples(documents).where("is_random").count() == 5000
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("aeioubdgklmnrst", k=rng.randint(2, 8))) for _ in range(400)]
