@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, licenses, mixing, nearest_vectors, secrets, simhash, token_counts, toxicity
+from cirrus.llm import bpe, lexical_search, licenses, mixing, nearest_vectors, secrets, simhash, token_counts, toxicity, vantage_points
 from cirrus.llm.common import read_table
 from cirrus.session import workspace
 
 TOKEN_LIMIT = 4096
 QUERY_STEP = 100
 VECTOR_SCALE = 1024
+NEIGHBOUR_QUERY_STEP = 50
+#: Relaxation of the search among embeddings, of 64 dimensions, that still finds over 95 % of the neighbours.
+EMBEDDING_RELAX = 5.0
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +84,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices that documents hold, with the share of each notice found."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.notice_templates(spark))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 embeddings found nearest by cosine to every embedding whose id ``NEIGHBOUR_QUERY_STEP`` divides."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vantage_points.nearest(vectors, vectors.where(F.col("vec_id") % NEIGHBOUR_QUERY_STEP == 0), k=5, relax=EMBEDDING_RELAX)
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find where its text may come from."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
