@@ -1,11 +1,11 @@
-"""Exact top-k search by inner product, as a join of grouped queries with the data they need.
-
-Queries go to the group of their nearest pivot; data vectors have no group of their own.
-From each vector's inner product with the middle of a group's queries follow the least and
-greatest score that it can have with any of them, and from these a score that every query
-of the group is sure to reach ``k`` times. Vectors that cannot reach it are not sent to the
-group. What is sent is solved in blocks of bounded size, whose best candidates are merged
-per query.
+"""Exact top-k search by inner product, as a join of queries with the groups of data they need.
+
+Vectors form a Voronoi diagram: each belongs to the group of its nearest pivot. A group is
+summed up by its pivot and the distance of its farthest vector, from which follows the
+greatest score that any of its vectors can have with a query. A query is first compared with
+its most promising group. It is then sent only to groups that can still beat its ``k``-th
+best score. Vectors stay where they are, in blocks of bounded size, and the best candidates
+of all blocks are merged per query.
 """
 
 from __future__ import annotations
@@ -16,15 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.llm.common import durable, sample_by_hash
+from cirrus.llm.vectors import as_matrix, distinct_vectors, is_finite
 
-#: Groups of queries. More of them part queries better but may each receive most of the data.
-PIVOTS = 16
-#: Vectors solved against the queries of one group at a time.
+#: Groups of data. More of them bound scores more tightly, but each query is sent to more groups.
+PIVOTS = 64
+#: Vectors of a group that lie in one block, and queries that a block is compared with in one
+#: task. Only for more queries than these are vectors copied.
 BLOCK_ROWS = 20_000
-#: Queries of a group that are solved at a time; further ones form groups of their own.
-GROUP_QUERIES = 1000
+BLOCK_QUERIES = 10_000
 QUERIES_AT_ONCE = 64
 MAX_EXACT = float(1 << 53)
+FOUND = "query_id long, vec_id long, score long"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -32,19 +34,6 @@ def quantized(vector: Column, scale: int) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
-def _is_finite(vector: Column) -> Column:
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf")))
-    return vector.isNotNull() & ~F.coalesce(bad, F.lit(False))
-
-
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows of whole numbers, short ones filled with zeros."""
-    out = np.zeros((len(vectors), width))
-    for row, vector in zip(out, vectors):
-        row[: len(vector)] = vector
-    return out
-
-
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of rows of whole numbers."""
     most = max(np.abs(a).max(initial=0), 1) * max(np.abs(b).max(initial=0), 1) * max(a.shape[1], 1)
@@ -55,7 +44,7 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _best(queries: pd.DataFrame, data: pd.DataFrame, width: int, k: int):
     """The ``k`` best ids of a block for each query, as frames of ``query_id, vec_id, score``."""
-    rows, asked = _matrix(data["vector"], width), _matrix(queries["asked"], width)
+    rows, asked = as_matrix(data["vector"], width), as_matrix(queries["asked"], width)
     for i in range(0, len(asked), QUERIES_AT_ONCE):
         scores = _products(asked[i : i + QUERIES_AT_ONCE], rows)
         for query, own in zip(queries["query_id"].iloc[i : i + QUERIES_AT_ONCE], scores):
@@ -68,101 +57,89 @@ def _best(queries: pd.DataFrame, data: pd.DataFrame, width: int, k: int):
             yield found.assign(query_id=query)
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` vectors with the highest inner product for each query.
-
-    Both inputs hold ``vec_id`` and ``vector``, an array of longs. A query never finds its
-    own id; ties go to the smaller id. Fewer than ``k`` candidates are all returned. Vectors
-    of different lengths are compared as if zeros followed the shorter. Repeated rows count
-    once, and rows with a null id or vector take no part.
-
-    Copies of a vector score alike, so only the ``k + 1`` smallest ids of each distinct
-    vector can matter, and no more are compared.
-    """
-    spark = vectors.sparkSession
-    known = vectors.select("vec_id", "vector").dropna().distinct()
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    first_copies = known.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    distinct = durable(first_copies.groupBy("vector").agg(F.collect_list("vec_id").alias("ids"), F.xxhash64("vector").alias("key")))
-    asked = queries.select(F.col("vec_id").alias("query_id"), "vector").dropna().distinct()
-    centres = [r["vector"] for r in sample_by_hash(distinct, "key", pivots).select("vector").limit(pivots).collect()]
-    width = max(x.agg(F.max(F.size("vector"))).first()[0] or 0 for x in (distinct, asked))
-    pivot = _matrix(pd.Series(centres, dtype=object), width) if centres else np.zeros((1, width))
-
-    @F.pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        rows = _matrix(vectors, width)
-        distance = np.stack([((rows - p) ** 2).sum(axis=1) for p in pivot], axis=1)
-        return pd.Series(distance.argmin(axis=1).astype(np.int32))
-
-    asked = durable(asked.select("query_id", "vector", nearest("vector").alias("group")))
-    counts = {r["group"]: r["count"] for r in asked.groupBy("group").count().collect()}
-    groups = np.array(sorted(counts), np.int32)
-    shares = {g: -(-n // GROUP_QUERIES) for g, n in counts.items()}
-    # The middle of a group's queries lies closer to them than its pivot, which makes the bounds tighter.
-    sums = asked.select("group", F.posexplode("vector")).groupBy("group", "pos").agg(F.sum(F.col("col").cast("double")).alias("sum"))
-    centre = np.zeros((len(groups), width))
-    for row in sums.collect():
-        centre[np.searchsorted(groups, row["group"]), row["pos"]] = row["sum"] / counts[row["group"]]
-
-    @F.pandas_udf("double")
-    def distance(group: pd.Series, vectors: pd.Series) -> pd.Series:
-        return pd.Series(np.sqrt(((_matrix(vectors, width) - centre[np.searchsorted(groups, group)]) ** 2).sum(axis=1)))
-
-    reach = {r["group"]: r["reach"] for r in asked.groupBy("group").agg(F.max(distance("group", "vector")).alias("reach")).collect()}
-    radius = np.array([reach[g] for g in groups.tolist()])
-
-    def bounds(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        """Least and greatest score that each vector can have with a query of each group."""
-        rows = _matrix(vectors, width)
-        middle, slack = rows @ centre.T, np.sqrt((rows**2).sum(axis=1))[:, None] * radius
-        slack += 1e-6 * (1 + np.abs(middle) + slack)
-        return middle - slack, middle + slack
-
-    def sure_scores(batches):
-        best = np.full((k + 1, len(groups)), -np.inf)
-        for batch in batches:
-            best = np.sort(np.vstack([best, bounds(batch["vector"])[0]]), axis=0)[-k - 1 :]
-        yield pd.DataFrame({"at": np.tile(np.arange(len(groups)), k + 1), "least": best.ravel()})
-
-    ranked = F.row_number().over(Window.partitionBy("at").orderBy(F.col("least").desc()))
-    sure = distinct.select("vector").mapInPandas(sure_scores, "at int, least double").withColumn("place", ranked)
-    needed = np.full(len(groups), -np.inf)
-    for row in sure.where(F.col("place") == k + 1).collect():
-        needed[row["at"]] = row["least"]
-
-    @F.pandas_udf("array<int>")
-    def useful_groups(vectors: pd.Series) -> pd.Series:
-        return pd.Series([groups[most >= needed] for most in bounds(vectors)[1]], dtype=object)
-
-    sent = distinct.select("vector", "ids", "key", F.explode(useful_groups("vector")).alias("group"))
-    sizes = {r["group"]: r["count"] for r in sent.groupBy("group").count().collect()}
-    layout = spark.createDataFrame(
-        [(g, -(-n // BLOCK_ROWS), shares[g]) for g, n in sizes.items()], "group int, blocks int, shares int"
+def _compare(asked: DataFrame, placed: DataFrame, sizes: dict[int, int], width: int, k: int) -> DataFrame:
+    """Best ids for each query in every group that it is sent to, from ``(query_id, asked, group)``."""
+    sent = {r["group"]: r["count"] for r in asked.groupBy("group").count().collect()}
+    layout = placed.sparkSession.createDataFrame(
+        [(g, -(-sizes[g] // BLOCK_ROWS), -(-n // BLOCK_QUERIES)) for g, n in sent.items()], "group int, blocks int, shares int"
     )
 
     def every(number: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
 
-    data = sent.join(F.broadcast(layout), "group").select(
+    # The layout has one row per group, at most as many as there are pivots.
+    data = placed.join(F.broadcast(layout), "group").select(
         "group", F.pmod("key", "blocks").cast("int").alias("block"), every("shares").alias("share"), "vector", "ids"
     )
     split = asked.join(F.broadcast(layout), "group").select(
-        "group", every("blocks").alias("block"), F.pmod(F.xxhash64("query_id"), "shares").cast("int").alias("share"), F.col("vector").alias("asked"), "query_id"
+        "group", every("blocks").alias("block"), F.pmod(F.xxhash64("query_id"), "shares").cast("int").alias("share"), "asked", "query_id"
     )
 
     def solve(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         found = list(_best(queries, data, width, k)) if len(data) and len(queries) else []
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.concat(found)[["query_id", "vec_id", "score"]] if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     key = ["group", "block", "share"]
-    local = split.groupBy(*key).cogroup(data.groupBy(*key)).applyInPandas(
-        lambda q, d: solve(q, d)[["query_id", "vec_id", "score"]], "query_id long, vec_id long, score long"
-    )
+    return split.groupBy(*key).cogroup(data.groupBy(*key)).applyInPandas(solve, FOUND)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
-    return local.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` vectors with the highest inner product for each query.
+
+    Both inputs hold ``vec_id`` and ``vector``, an array of longs. A query never finds its
+    own id; ties go to the smaller id. Fewer than ``k`` candidates are all returned. Vectors
+    of different lengths are compared as if zeros followed the shorter. Repeated rows count
+    once, and rows with a null id or vector take no part.
+    """
+    known = durable(distinct_vectors(vectors, k + 1))
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")).dropna().distinct()
+    centres = [r["vector"] for r in sample_by_hash(known, "key", pivots).select("vector").limit(pivots).collect()]
+    if not centres:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width = max(x.agg(F.max(F.size(c))).first()[0] or 0 for x, c in ((known, "vector"), (asked, "asked")))
+    pivot = as_matrix(pd.Series(centres, dtype=object), width)
+
+    @F.pandas_udf("group int, far double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        rows = as_matrix(vectors, width)
+        far = np.stack([((rows - p) ** 2).sum(axis=1) for p in pivot], axis=1)
+        return pd.DataFrame({"group": far.argmin(axis=1).astype(np.int32), "far": np.sqrt(far.min(axis=1))})
+
+    placed = durable(known.withColumn("at", nearest("vector")).select("vector", "ids", "key", "at.group", "at.far"))
+    sizes, reach = {}, np.full(len(pivot), -np.inf)
+    for row in placed.groupBy("group").agg(F.count("*").alias("rows"), F.max("far").alias("reach")).collect():
+        sizes[row["group"]], reach[row["group"]] = row["rows"], row["reach"]
+
+    def most(asked: pd.Series) -> np.ndarray:
+        """Greatest score that each query can have with a vector of each group, rounded up."""
+        rows = as_matrix(asked, width)
+        middle, slack = rows @ pivot.T, np.sqrt((rows**2).sum(axis=1))[:, None] * np.maximum(reach, 0)
+        return np.where(reach >= 0, middle + slack + 1e-6 * (1 + np.abs(middle) + slack), -np.inf)
+
+    @F.pandas_udf("int")
+    def likeliest(asked: pd.Series) -> pd.Series:
+        middle = np.where(reach >= 0, as_matrix(asked, width) @ pivot.T, -np.inf)
+        return pd.Series(middle.argmax(axis=1).astype(np.int32))
+
+    @F.pandas_udf("array<int>")
+    def others(asked: pd.Series, first: pd.Series, needed: pd.Series) -> pd.Series:
+        can_beat = (most(asked) >= needed.fillna(-np.inf).to_numpy(np.float64)[:, None]) & (reach >= 0)
+        can_beat[np.arange(len(first)), first] = False
+        return pd.Series([np.flatnonzero(row).astype(np.int32) for row in can_beat], dtype=object)
+
+    asked = durable(asked.withColumn("group", likeliest("asked")))
+    first = durable(_ranked(_compare(asked, placed, sizes, width, k), k))
+    reached = first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("needed"))
+    more = asked.join(reached, "query_id", "left").select("query_id", "asked", F.explode(others("asked", "group", "needed")).alias("group"))
+    found = first.drop("rank").unionByName(_compare(durable(more), placed, sizes, width, k))
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def usable(vectors: DataFrame, column: str, scale: int) -> DataFrame:
     """``(vec_id, vector)`` with components scaled to whole numbers, without null or non-finite vectors."""
-    return vectors.where(_is_finite(F.col(column))).select("vec_id", quantized(F.col(column), scale).alias("vector"))
+    return vectors.where(is_finite(F.col(column))).select("vec_id", quantized(F.col(column), scale).alias("vector"))

@@ -86,38 +86,41 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
 
     Values of the fixed forms are random; words outside them are ordinary.
     """
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    rest = reduce(lambda t, form: F.regexp_replace(t, form[1], " "), FORMS, F.col("text"))
-    secret = texts.select(F.explode(fixed_form_spans(F.col("text"))["value"]).alias("value"), F.lit(True).alias("is_random"))
-    plain = texts.select(
-        F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("value"), F.lit(False).alias("is_random")
-    )
-    return secret.unionByName(plain)
+    text = F.coalesce("text", F.lit(""))
+    rest = reduce(lambda t, form: F.regexp_replace(t, form[1], " "), FORMS, text)
+
+    def labelled(values: Column, is_random: bool) -> Column:
+        return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(is_random).alias("is_random")))
+
+    plain = F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))
+    return documents.select(F.inline(F.concat(labelled(fixed_form_spans(text)["value"], True), labelled(plain, False))))
+
+
+def _transitions(value: Column) -> Column:
+    """Every two neighbouring characters of an ASCII string, as one number for both codes.
+
+    The string is taken apart once, since a substring counts from the start each time.
+    """
+    def paired(codes: Column) -> Column:
+        following = F.slice(codes, F.lit(2), F.size(codes) - 1)
+        return F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), following, lambda a, b: a * CODES + b)
+
+    return let(F.transform(F.split(value, ""), lambda c: F.ascii(c)), paired)
 
 
 def train(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratios of all character transitions, from ``(value, is_random)`` rows.
+    """Log-likelihood ratios of all character transitions, from ``(value, is_random)`` rows of ASCII strings.
 
     The ratio of characters with codes ``a`` and ``b`` is at ``a * 128 + b``. Transitions
     that a model has hardly seen follow the frequency of the second character alone, which
     for random strings leans to an even spread. Empty samples are thus defined, too. A
     transition counts once per string, so one long run of a character has little weight.
     """
-    pairs = samples.select(
-        "is_random",
-        F.explode(
-            F.array_distinct(F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length("value") - 1, F.lit(1))),
-                lambda i: F.struct(
-                    F.ascii(F.substr("value", i, F.lit(1))).alias("a"), F.ascii(F.substr("value", i + 1, F.lit(1))).alias("b")
-                ),
-            ))
-        ).alias("pair"),
-    )
-    counts = pairs.where("pair.a < 128 AND pair.b BETWEEN 1 AND 127").groupBy("is_random", "pair.a", "pair.b").count()
+    pairs = samples.select("is_random", F.explode(F.array_distinct(_transitions(F.col("value")))).alias("pair"))
+    counts = pairs.groupBy("is_random", "pair").count()
     seen = {is_random: np.zeros((CODES, CODES)) for is_random in (True, False)}
     for row in counts.collect():
-        seen[row["is_random"]][row["a"], row["b"]] = row["count"]
+        seen[row["is_random"]][divmod(row["pair"], CODES)] = row["count"]
 
     def log_shares(is_random: bool) -> np.ndarray:
         alone = seen[is_random].sum(axis=0) + (EVEN_RANDOM if is_random else 1)
@@ -130,14 +133,9 @@ def train(samples: DataFrame) -> list[float]:
 def mean_ratio(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of the transitions of an ASCII string of two or more characters."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    steps = F.length(value) - 1
-    total = F.aggregate(
-        F.sequence(F.lit(1), steps),
-        F.lit(0.0),
-        lambda sum_, i: sum_
-        + F.get(table, F.ascii(F.substr(value, i, F.lit(1))) * CODES + F.ascii(F.substr(value, i + 1, F.lit(1)))),
-    )
-    return total / steps
+
+    total = F.aggregate(_transitions(value), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
+    return total / (F.length(value) - 1)
 
 
 def find_secrets(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -216,3 +217,13 @@ def test_licenses_named_in_one_line(spark):
     found = licenses.find_licenses(_documents(spark, texts), licenses.notice_templates(spark)).collect()
     assert len(found) == len({(r.doc_id, r.license) for r in found})
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == [*named.values()] * 2
+
+
+def test_long_tokens_are_scanned_in_linear_time(spark):
+    # A made-up file embedded in a text as one token of a million characters.
+    token = "".join(random.Random(8).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1_000_000))
+    rows = [(1, f"see {token} here"), (2, "password=Zk39qLw8 " * 50), (3, "ordinary neighbourhoods " * 50)]
+    started = time.perf_counter()
+    found = secrets.scan_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert time.perf_counter() - started < 60
+    assert {r.doc_id: len(r.secrets) for r in found if r.doc_id > 1} == {2: 50, 3: 0}
