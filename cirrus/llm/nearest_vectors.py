@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.llm.common import durable, sample_by_hash
-from cirrus.llm.vectors import as_matrix, distinct_vectors, is_finite
+from cirrus.llm.vectors import as_matrix, best_ids, distinct_vectors, is_finite
 
 #: Groups of data. More of them bound scores more tightly, but each query is sent to more groups.
 PIVOTS = 64
@@ -26,6 +26,8 @@ BLOCK_ROWS = 20_000
 BLOCK_QUERIES = 10_000
 QUERIES_AT_ONCE = 64
 MAX_EXACT = float(1 << 53)
+#: Score that any vector reaches.
+LEAST = -(1 << 63)
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -43,22 +45,21 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _best(queries: pd.DataFrame, data: pd.DataFrame, width: int, k: int):
-    """The ``k`` best ids of a block for each query, as frames of ``query_id, vec_id, score``."""
+    """The ``k`` best ids of a block for each query that reach its ``needed`` score, as frames of ``query_id, vec_id, score``."""
     rows, asked = as_matrix(data["vector"], width), as_matrix(queries["asked"], width)
+    needed, names = queries["needed"].to_numpy(), queries["query_id"].to_numpy()
     for i in range(0, len(asked), QUERIES_AT_ONCE):
         scores = _products(asked[i : i + QUERIES_AT_ONCE], rows)
-        for query, own in zip(queries["query_id"].iloc[i : i + QUERIES_AT_ONCE], scores):
+        least = needed[i : i + QUERIES_AT_ONCE]
+        if len(rows) > k + 1:
             # One of the k + 1 best vectors may stand only for the query itself.
-            least = np.partition(own, -k - 1)[-k - 1] if len(own) > k + 1 else own.min()
-            near = np.flatnonzero(own >= least)
-            ids = data["ids"].iloc[near]
-            found = pd.DataFrame({"vec_id": np.concatenate(ids.to_list()), "score": np.repeat(own[near], ids.str.len())})
-            found = found[found["vec_id"] != query].sort_values(["score", "vec_id"], ascending=[False, True]).head(k)
-            yield found.assign(query_id=query)
+            least = np.maximum(least, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+        place, near = np.nonzero(scores >= least[:, None])
+        yield best_ids(names[i : i + QUERIES_AT_ONCE], data["ids"], place, near, scores[place, near], k)
 
 
 def _compare(asked: DataFrame, placed: DataFrame, sizes: dict[int, int], width: int, k: int) -> DataFrame:
-    """Best ids for each query in every group that it is sent to, from ``(query_id, asked, group)``."""
+    """Best ids for each query in every group that it is sent to, from ``(query_id, asked, needed, group)``."""
     sent = {r["group"]: r["count"] for r in asked.groupBy("group").count().collect()}
     layout = placed.sparkSession.createDataFrame(
         [(g, -(-sizes[g] // BLOCK_ROWS), -(-n // BLOCK_QUERIES)) for g, n in sent.items()], "group int, blocks int, shares int"
@@ -72,7 +73,7 @@ def _compare(asked: DataFrame, placed: DataFrame, sizes: dict[int, int], width:
         "group", F.pmod("key", "blocks").cast("int").alias("block"), every("shares").alias("share"), "vector", "ids"
     )
     split = asked.join(F.broadcast(layout), "group").select(
-        "group", every("blocks").alias("block"), F.pmod(F.xxhash64("query_id"), "shares").cast("int").alias("share"), "asked", "query_id"
+        "group", every("blocks").alias("block"), F.pmod(F.xxhash64("query_id"), "shares").cast("int").alias("share"), "asked", "needed", "query_id"
     )
 
     def solve(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
@@ -128,14 +129,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIV
 
     @F.pandas_udf("array<int>")
     def others(asked: pd.Series, first: pd.Series, needed: pd.Series) -> pd.Series:
-        can_beat = (most(asked) >= needed.fillna(-np.inf).to_numpy(np.float64)[:, None]) & (reach >= 0)
+        can_beat = (most(asked) >= needed.to_numpy(np.float64)[:, None]) & (reach >= 0)
         can_beat[np.arange(len(first)), first] = False
         return pd.Series([np.flatnonzero(row).astype(np.int32) for row in can_beat], dtype=object)
 
-    asked = durable(asked.withColumn("group", likeliest("asked")))
+    asked = durable(asked.select("query_id", "asked", F.lit(LEAST).alias("needed"), likeliest("asked").alias("group")))
     first = durable(_ranked(_compare(asked, placed, sizes, width, k), k))
-    reached = first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("needed"))
-    more = asked.join(reached, "query_id", "left").select("query_id", "asked", F.explode(others("asked", "group", "needed")).alias("group"))
+    reached = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("reached"))
+    asked = asked.join(reached, "query_id", "left").withColumn("needed", F.coalesce("reached", "needed"))
+    more = asked.select("query_id", "asked", "needed", F.explode(others("asked", "group", "needed")).alias("group"))
     found = first.drop("rank").unionByName(_compare(durable(more), placed, sizes, width, k))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 

@@ -97,15 +97,16 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
 
 
 def _transitions(value: Column) -> Column:
-    """Every two neighbouring characters of an ASCII string, as one number for both codes.
+    """Every two neighbouring characters of a string, found in one pass over it.
 
-    The string is taken apart once, since a substring counts from the start each time.
+    A substring would count from the start of the string each time.
     """
-    def paired(codes: Column) -> Column:
-        following = F.slice(codes, F.lit(2), F.size(codes) - 1)
-        return F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), following, lambda a, b: a * CODES + b)
+    return F.regexp_extract_all(value, F.lit("(?=(..))"), F.lit(1))
 
-    return let(F.transform(F.split(value, ""), lambda c: F.ascii(c)), paired)
+
+def _number(pair: Column) -> Column:
+    """Place of a transition between ASCII characters in a table of ratios."""
+    return F.ascii(pair) * CODES + F.ascii(F.substr(pair, F.lit(2), F.lit(1)))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -117,7 +118,7 @@ def train(samples: DataFrame) -> list[float]:
     transition counts once per string, so one long run of a character has little weight.
     """
     pairs = samples.select("is_random", F.explode(F.array_distinct(_transitions(F.col("value")))).alias("pair"))
-    counts = pairs.groupBy("is_random", "pair").count()
+    counts = pairs.groupBy("is_random", "pair").count().withColumn("pair", _number(F.col("pair")))
     seen = {is_random: np.zeros((CODES, CODES)) for is_random in (True, False)}
     for row in counts.collect():
         seen[row["is_random"]][divmod(row["pair"], CODES)] = row["count"]
@@ -133,8 +134,7 @@ def train(samples: DataFrame) -> list[float]:
 def mean_ratio(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of the transitions of an ASCII string of two or more characters."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-
-    total = F.aggregate(_transitions(value), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
+    total = F.aggregate(_transitions(value), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, _number(pair)))
     return total / (F.length(value) - 1)
 
 

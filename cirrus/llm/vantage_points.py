@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.llm.common import durable
-from cirrus.llm.vectors import as_matrix, distinct_vectors, is_finite
+from cirrus.llm.vectors import as_matrix, best_ids, distinct_vectors, is_finite
 
 #: Vectors of a tree, and queries that search it at a time.
 SHARD_ROWS = 10_000
@@ -95,9 +95,9 @@ class Search:
         self.found[asked] = np.take_along_axis(ids, best, axis=1)
 
 
-def _cosines(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Cosine of a vector with each row, the same for equal rows wherever they stand."""
-    return (rows * query).sum(axis=1) / (np.sqrt((query**2).sum()) * np.sqrt((rows**2).sum(axis=1)))
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine of each row with the other's, the same for equal rows wherever they stand."""
+    return (a * b).sum(axis=1) / (np.sqrt((a**2).sum(axis=1)) * np.sqrt((b**2).sum(axis=1)))
 
 
 def _of_length_one(rows: np.ndarray) -> np.ndarray:
@@ -112,13 +112,9 @@ def _neighbours(queries: pd.DataFrame, shard: pd.DataFrame, width: int, k: int,
     rows, asked = as_matrix(shard["vector"], width), as_matrix(queries["asked"], width)
     search = Search(_of_length_one(rows), _of_length_one(asked), k + 1, relax)
     search.visit(build(search.vectors), np.arange(len(asked)))
-    found = []
-    for query, vector, near in zip(queries["query_id"], asked, search.found):
-        near = near[near >= 0]
-        ids = shard["ids"].iloc[near]
-        one = pd.DataFrame({"query_id": query, "vec_id": np.concatenate(ids.to_list()), "score": np.repeat(_cosines(vector, rows[near]), ids.str.len())})
-        found.append(one[one["vec_id"] != query].sort_values(["score", "vec_id"], ascending=[False, True]).head(k))
-    return pd.concat(found)
+    place, column = np.nonzero(search.found >= 0)
+    near = search.found[place, column]
+    return best_ids(queries["query_id"].to_numpy(), shard["ids"], place, near, _cosines(asked[place], rows[near]), k)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = RELAX) -> DataFrame:

@@ -31,3 +31,16 @@ def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
     for row, vector in zip(out, vectors):
         row[: len(vector)] = vector
     return out
+
+
+def best_ids(queries: np.ndarray, ids: pd.Series, asked: np.ndarray, near: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best ids for each query, as ``query_id, vec_id, score``, from scored pairs.
+
+    Pair ``i`` is the query at place ``asked[i]`` and the vector at place ``near[i]``, which
+    stands for all its ``ids``. A query does not find itself; ties go to the smaller id.
+    """
+    copies = ids.str.len().to_numpy(np.int64)[near]
+    held = np.concatenate(ids.iloc[near].to_list()) if len(near) else np.zeros(0, np.int64)
+    found = pd.DataFrame({"query_id": np.repeat(queries[asked], copies), "vec_id": held, "score": np.repeat(scores, copies)})
+    found = found[found["vec_id"] != found["query_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return found.groupby("query_id").head(k)
