@@ -12,8 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.functions.series import SERIES_KEYS
-from cirrus.operators.ordered import bucket_of, number_rows
+from cirrus.functions.series import SERIES_KEYS, utc_day
+from cirrus.operators.ordered import bucket_of, exact_medians, number_rows
 from cirrus.operators.series import LOWER_IS_BETTER
 
 NEIGHBOURS = 24
@@ -118,3 +118,33 @@ def metric_correlations(samples: DataFrame) -> DataFrame:
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     corr = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop("a", "b"), spread))))
     return pairs.groupBy(*place[:3], "metric_a", "metric_b").agg(F.count(F.lit(1)).alias("n"), corr.alias("corr"))
+
+
+def daily_rhythm(samples: DataFrame) -> DataFrame:
+    """Per series: how much of its variation follows the hour of the day, and its worst hour.
+
+    Values are taken relative to the median of their UTC day, so that lasting shifts do not
+    count; days with a median of 0 or less are left out. ``strength`` is 1 if every hour always
+    has the same level and about 0 if the hour tells nothing; null if that cannot be said.
+    """
+    daily = [*SERIES_KEYS, "day"]
+    dated = samples.withColumn("day", utc_day(F.col("time")))
+    medians = exact_medians(dated, daily).where("median > 0").select(*daily, "median")
+    level = F.col("value").cast("double") / F.col("median").cast("double")
+    hour = F.floor(F.pmod("time", F.lit(86400)) / 3600).cast("int")
+    levels = dated.join(medians, daily).select(*SERIES_KEYS, hour.alias("hour"), level.alias("level"))
+    hours = levels.groupBy(*SERIES_KEYS, "hour").agg(
+        F.count(F.lit(1)).alias("c"), F.avg("level").alias("mean"), F.var_pop("level").alias("var"), F.min("level").alias("min"), F.max("level").alias("max")
+    )
+    # For a benchmark in which less is better, the worst hour has the highest level.
+    badness = F.when(F.col("metric").isin(*LOWER_IS_BETTER), -F.col("mean")).otherwise(F.col("mean"))
+    worst = F.min_by(F.struct("hour", "mean"), F.struct(badness, "hour"))
+    c, mean = F.col("c"), F.col("mean")
+    sums = hours.groupBy(*SERIES_KEYS).agg(
+        F.sum("c").alias("n"), F.count(F.lit(1)).alias("h"), worst.alias("worst"), F.sum(c * F.col("var")).alias("within"),
+        (F.sum(c * mean * mean) - F.sum(c * mean) ** 2 / F.sum("c")).alias("between"), (F.max("max") > F.min("min")).alias("varies"),
+    )
+    n, within = F.col("n"), F.col("within")
+    strength = 1 - (within / (n - F.col("h"))) / ((within + F.greatest("between", F.lit(0.0))) / (n - 1))
+    strength = F.when((n > F.col("h")) & F.col("varies"), strength)
+    return sums.select(*SERIES_KEYS, "n", F.col("worst.hour").alias("worst_hour"), F.col("worst.mean").alias("worst_level"), strength.alias("strength"))

@@ -5,8 +5,10 @@ so nothing here sorts or buffers a whole group in one task:
 
 - ``exact_medians`` narrows each group's median to a thin value band with an
   approximate quantile summary, then counts exactly: rows below the band, and
-  distinct values inside it. Only the band is ordered, and a group whose band
-  misses the median is redone over all of its distinct values.
+  distinct values inside it. Only the band is ordered.
+- ``values_at`` finds the value at any place of a group by cutting it at approximate
+  quantiles, counting the slices exactly and going on with the one that holds the place.
+  Groups whose band misses the median, or is too large to be ordered, go that way.
 - ``number_rows`` gives every row its place in its group. Buckets of consecutive
   places hold a fixed number of rows, so windows over (group, bucket) stay small and
   results are stitched across bucket edges from one summary row per bucket.
@@ -21,6 +23,11 @@ from pyspark.sql import functions as F
 
 from cirrus.session import checkpoint_root
 
+# Parts that each round of the search for a place cuts a group into.
+SLICES = 100
+# Different values near a median that one task may order.
+MAX_BAND = 1_000_000
+
 
 def _pick(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
     """From (keys, v, c, before) rows, the values holding the lower and upper middle ranks."""
@@ -37,12 +44,42 @@ def _pick(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame
     )
 
 
+def values_at(samples: DataFrame, places: DataFrame, keys: Sequence[str], value: str = "value", accuracy: int = 10000) -> DataFrame:
+    """(keys..., place, v): the value at each place, counted from 1 in ascending order of its group.
+
+    ``places`` holds (keys..., place). Each round leaves about one of ``SLICES`` equal parts
+    of what could hold a place, and at least the smallest value goes, so the rounds end even
+    with the coarsest summaries. No step orders the values of a group.
+    """
+    keys = [*keys, "place"]
+    checkpoint_root(samples.sparkSession)
+    joined = samples.select(*keys[:-1], F.col(value).alias("v")).join(places, keys[:-1])
+    # The first round cuts whole groups; ``before`` counts the rows of a group below ``low``.
+    open_ = joined.groupBy(*keys).agg(F.min("v").alias("low"), F.max("v").alias("high")).withColumn("before", F.lit(0).cast("long")).checkpoint()
+    found = open_.where("low = high")
+    while not (open_ := open_.where("low < high")).isEmpty():
+        inside = joined.join(open_, keys).where(F.col("v").between(F.col("low"), F.col("high")))
+        shares = [i / SLICES for i in range(1, SLICES)]
+        cuts = inside.groupBy(*keys).agg(F.array_distinct(F.concat(F.array(F.min("v")), F.percentile_approx("v", shares, accuracy))).alias("cuts"))
+        # A slice holds the values above one cut, up to the next.
+        number = F.size(F.filter("cuts", lambda cut: cut < F.col("v")))
+        slices = inside.join(cuts, keys).groupBy(*keys, "before", number.alias("slice")).agg(
+            F.count(F.lit(1)).alias("rows"), F.min("v").alias("low"), F.max("v").alias("high")
+        )
+        upto = F.col("before") + F.sum("rows").over(Window.partitionBy(*keys).orderBy("slice"))
+        slices = slices.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("rows"))
+        holds = (F.col("before") < F.col("place")) & (F.col("place") <= F.col("upto"))
+        open_ = slices.where(holds).select(*keys, "low", "high", "before").checkpoint()
+        found = found.unionByName(open_.where("low = high"))
+    return found.select(*keys, F.col("low").alias("v"))
+
+
 def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value", accuracy: int = 10000) -> DataFrame:
     """(keys..., n, median): the exact median of ``value`` per group, as an exact decimal.
 
     For even n the median is the mean of the two middle values. Memory per group is
-    bounded by the quantile summary and the value band around the median (about
-    4/accuracy of the group), not by the group size. The small per-group result is
+    bounded by the quantile summary and by ``MAX_BAND`` values around the median, not by
+    the group size. The small per-group result is
     checkpointed, so this function runs Spark jobs when called.
     """
     keys = list(keys)
@@ -56,7 +93,8 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
         F.expr("(n + 1) div 2").alias("r_lo"),
         F.expr("n div 2 + 1").alias("r_hi"),
     )
-    ranks = stats.select(*keys, "r_lo", "r_hi")
+    # About 4/accuracy of a group lies in its band.
+    ranks = stats.where(F.col("n") * 4 <= MAX_BAND * accuracy).select(*keys, "r_lo", "r_hi")
     v = F.col(value)
     side = F.when(v < F.col("lo"), F.lit(-1)).when(v > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
     tallies = (
@@ -72,22 +110,17 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
         .join(below, keys, "left")
         .withColumn("before", F.coalesce(F.col("before"), F.lit(0)))
     )
-    # The per-group result is small; materialize it once and redo only the groups whose
-    # band missed a middle rank (in practice none), over all their distinct values.
+    # The per-group result is small; materialize it once and search only for the medians of
+    # groups whose band missed a middle rank or held too many values (in practice none).
     checkpoint_root(samples.sparkSession)
     narrowed = stats.select(*keys, "n").join(_pick(band, keys, ranks), keys, "left").checkpoint()
     hit = F.col("m_lo").isNotNull() & F.col("m_hi").isNotNull()
     found = narrowed.where(hit)
-    missed = narrowed.where(~hit).select(*keys)
+    missed = narrowed.where(~hit).select(*keys, "n")
     if not missed.isEmpty():
-        whole = (
-            samples.select(*keys, value)
-            .join(missed, keys, "left_semi")
-            .groupBy(*keys, F.col(value).alias("v"))
-            .agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("before", F.lit(0).cast("bigint"))
-        )
-        redone = _pick(whole, keys, ranks).join(stats.select(*keys, "n"), keys)
+        middle = F.explode(F.array_distinct(F.array(F.expr("(n + 1) div 2"), F.expr("n div 2 + 1"))))
+        redone = values_at(samples, missed.select(*keys, middle.alias("place")), keys, value, accuracy)
+        redone = redone.groupBy(*keys).agg(F.min("v").alias("m_lo"), F.max("v").alias("m_hi")).join(missed, keys)
         found = found.unionByName(redone.select(*found.columns))
     median = (F.col("m_lo") + F.col("m_hi")) / F.lit(2)
     return found.select(*keys, "n", median.alias("median"))
@@ -111,6 +144,30 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return numbered.withColumn("pos", F.col("_start") + F.col("_place")).drop("_range", "_start", "_place")
 
 
+def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """``rows`` with running totals over the rows before each in its group by the columns ``order``.
+
+    ``totals`` names the new columns: each is the ``sum`` (0 for the first row) or the ``max``
+    (null for it) of a column. As in ``number_rows``, ranges of a group are added up by many
+    tasks and then started from what lies before them.
+    """
+    keys, order = list(keys), list(order)
+    checkpoint_root(rows.sparkSession)
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    def over(how: str, column: str, window: Window) -> Column:
+        total = F.sum(column).over(window) if how == "sum" else F.max(column).over(window)
+        return F.coalesce(total, F.lit(0)) if how == "sum" else total
+
+    each = ranges.groupBy(*keys, "_range").agg(*[F.sum(c).alias(n) if how == "sum" else F.max(c).alias(n) for n, (how, c) in totals.items()])
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = each.select(*keys, "_range", *[over(how, n, before).alias(f"_{n}") for n, (how, _) in totals.items()])
+    inside = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.withColumns({n: over(how, c, inside) for n, (how, c) in totals.items()}).join(starts, [*keys, "_range"])
+    joined = {n: F.col(n) + F.col(f"_{n}") if how == "sum" else F.greatest(n, f"_{n}") for n, (how, _) in totals.items()}
+    return placed.withColumns(joined).drop("_range", *[f"_{n}" for n in totals])
+
+
 def bucket_of(pos: Column, rows_per_bucket: int) -> Column:
     """Number of the bucket, from 0, that holds a place when every bucket but the last is full."""
     return F.floor((pos - 1) / F.lit(rows_per_bucket))

@@ -13,11 +13,16 @@ For a round, every centroid is copied only to the cells where it can win:
   cell diagonal); every point of the cell has some centroid within R, so its
   nearest centroid, and any tie, lies in the cell's rectangle grown by R;
 - each centroid is joined to the cells whose grown rectangle contains it, through
-  a small table pairing cells with the cells their grown rectangles overlap.
+  a small table pairing cells with the cells their grown rectangles overlap;
+- of these, only centroids whose least distance to the cell is not above the smallest
+  greatest distance of any of them are copied, so that a far-off crowd of centroids
+  sends fewer of them.
 
 Each (cell, salt) group then holds a bounded number of points and the few
 centroids that can win, and is solved exactly in NumPy with the same distance
-formula and tie rule as the broadcast search. Points never leave their cached
+formula and tie rule as the broadcast search. A group with more than
+``MAX_CANDIDATES`` centroids is solved in blocks of them, each in a task of its
+own, and the winners of the blocks are merged per position. Points never leave their cached
 cell partitioning; only centroid copies are shuffled. The driver holds per-cell
 arrays whose length is bounded by the chosen number of cells, never points or
 centroids.
@@ -40,6 +45,10 @@ from cirrus.operators.nearest import LABELLED_SCHEMA, PARTIAL_SCHEMA, Centroids,
 # Points per cell aimed at, and the most cells the grid may have.
 TARGET_POINTS_PER_CELL = 200_000
 MAX_CELLS = 1_000_000
+# Centroids that one task compares its points with.
+MAX_CANDIDATES = 500_000
+# Most tasks that the indexed points are spread over.
+MAX_PARTITIONS = 50_000
 _SALT_SPAN = 1 << 20
 
 
@@ -174,7 +183,7 @@ def index_points(points: DataFrame, grid: CellGrid, cache: bool = True) -> DataF
             yield pd.DataFrame({"x": x, "y": y, "grp": cell * _SALT_SPAN + salt})
 
     groups = int(grid.salts.sum())
-    parts = max(spark.sparkContext.defaultParallelism, min(groups, 4 * spark.sparkContext.defaultParallelism))
+    parts = max(spark.sparkContext.defaultParallelism, min(groups, MAX_PARTITIONS))
     indexed = points.select("x", "y").mapInPandas(assign, GROUPED_SCHEMA).repartition(parts, "grp").sortWithinPartitions("grp")
     return indexed.persist(StorageLevel.MEMORY_AND_DISK) if cache else indexed
 
@@ -186,7 +195,7 @@ def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:
     """
     spark = centroids.sparkSession
     placed = _with_cells(
-        centroids.select("centroid_id", "cx", "cy").where(_is_finite("cx") & _is_finite("cy")),
+        centroids.select("centroid_id", "cx", "cy").where(_is_finite("cx") & _is_finite("cy")).distinct(),
         spark, grid, "cx", "cy",
         T.StructType(CENTROID_FIELDS + [T.StructField("cell", T.LongType())]),
     )
@@ -201,18 +210,75 @@ def candidate_copies(grid: CellGrid, centroids: DataFrame) -> DataFrame | None:
     has_rep[reps["cell"].to_numpy(np.int64)] = True
     targets = np.nonzero(np.isfinite(reach) & (grid.filled if grid.filled is not None else True))[0]
     pairs = _overlaps(grid, targets, tx0 - reach, tx1 + reach, ty0 - reach, ty1 + reach, has_rep)
+    for name, edge in (("x0", tx0), ("x1", tx1), ("y0", ty0), ("y1", ty1)):
+        pairs[name] = edge[pairs["target"].to_numpy()]
     table = spark.createDataFrame(pairs, PAIR_SCHEMA)
     inside = (
         (F.col("cx") >= F.col("gx0")) & (F.col("cx") <= F.col("gx1"))
         & (F.col("cy") >= F.col("gy0")) & (F.col("cy") <= F.col("gy1"))
     )
-    copies = placed.join(F.broadcast(table), "cell").where(inside)
+
+    def across(nearest_edge: bool) -> Column:
+        """Distance from a centroid to the nearest or to the farthest place of a cell."""
+        sides = []
+        for c, low, high in (("cx", "x0", "x1"), ("cy", "y0", "y1")):
+            ways = [F.col(low) - F.col(c), F.col(c) - F.col(high)]
+            sides.append(F.greatest(*ways, F.lit(0.0)) if nearest_edge else F.greatest(*[F.abs(w) for w in ways]))
+        return F.hypot(*sides)
+
+    near = placed.join(table, "cell").where(inside)
+    sure = near.groupBy("target").agg(F.min(across(nearest_edge=False)).alias("sure"))
+    can_win = across(nearest_edge=True) <= F.col("sure") * (1 + 1e-9) + 1e-12
+    copies = near.join(sure, "target").where(can_win)
     salted = copies.select("target", "centroid_id", "cx", "cy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
     return salted.select(
         (F.col("target") * F.lit(_SALT_SPAN) + F.col("salt")).alias("grp"), "centroid_id", "cx", "cy"
     )
 
 
+def crowded_groups(copies: DataFrame) -> DataFrame:
+    """``(grp, blocks)`` of the groups with more than ``MAX_CANDIDATES`` centroids."""
+    # Blocks are filled by hash, so they are aimed at half the bound.
+    counts = copies.groupBy("grp").count().where(F.col("count") > MAX_CANDIDATES)
+    return counts.select("grp", F.ceil(2 * F.col("count") / MAX_CANDIDATES).cast("int").alias("blocks"))
+
+
+def candidate_blocks(copies: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Copies of centroids for crowded groups, dealt out to the group's blocks."""
+    block = F.pmod(F.xxhash64("centroid_id", "cx", "cy"), "blocks").cast("int").alias("block")
+    return copies.join(crowded, "grp").select("grp", block, "centroid_id", "cx", "cy")
+
+
+WINNER_SCHEMA = "grp long, x double, y double, n long, centroid_id int, distance double"
+
+
+def _crowded_winners(indexed: DataFrame, copies: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``(x, y, n, centroid_id, distance)`` for every position in crowded groups, held by ``n`` points."""
+    positions = indexed.join(crowded, "grp").groupBy("grp", "x", "y", "blocks").agg(F.count(F.lit(1)).alias("n"))
+    asked = positions.select("grp", "x", "y", "n", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    def winners(points: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        c, _, _, j, d = _solve(points, cands)
+        ids = np.where(j >= 0, c.ids[np.maximum(j, 0)] if len(c) else -1, -1).astype("int32")
+        return points[["grp", "x", "y", "n"]].assign(centroid_id=ids, distance=np.where(j >= 0, d, np.inf))
+
+    blocks = candidate_blocks(copies, crowded)
+    local = asked.groupBy("grp", "block").cogroup(blocks.groupBy("grp", "block")).applyInPandas(winners, WINNER_SCHEMA)
+    best = local.groupBy("grp", "x", "y", "n").agg(F.min(F.struct("distance", "centroid_id")).alias("best"))
+    distance = F.when(F.col("best.centroid_id") >= 0, F.col("best.distance"))
+    return best.select("x", "y", "n", "best.centroid_id", distance.alias("distance"))
+
+
+def _split_crowded(indexed: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Points and centroids of ordinary groups, and the winners in crowded ones, if there are any."""
+    copies = copies.checkpoint()
+    crowded = crowded_groups(copies).checkpoint()
+    if crowded.isEmpty():
+        return indexed, copies, None
+    winners = _crowded_winners(indexed, copies, crowded)
+    return indexed.join(crowded, "grp", "left_anti"), copies.join(crowded, "grp", "left_anti"), winners
+
+
 def _expand(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ranges [lo, hi], the index of the range and the value of every member."""
     sizes = np.maximum(hi - lo + 1, 0)
@@ -257,6 +323,7 @@ PAIR_SCHEMA = T.StructType(
         T.StructField("gy0", T.DoubleType()),
         T.StructField("gy1", T.DoubleType()),
         T.StructField("salts", T.LongType()),
+        *[T.StructField(edge, T.DoubleType()) for edge in ("x0", "x1", "y0", "y1")],
     ]
 )
 CENTROID_FIELDS = [
@@ -292,7 +359,13 @@ def spatial_partials(indexed: DataFrame, copies: DataFrame | None) -> DataFrame:
         out.loc[out["centroid_id"] == -1, "sse"] = np.nan
         return out[["centroid_id", "n", "sum_x", "sum_y", "sse"]]
 
-    return indexed.groupBy("grp").cogroup(copies.groupBy("grp")).applyInPandas(partials, PARTIAL_SCHEMA)
+    ordinary, copies, winners = _split_crowded(indexed, copies)
+    found = ordinary.groupBy("grp").cogroup(copies.groupBy("grp")).applyInPandas(partials, PARTIAL_SCHEMA)
+    if winners is None:
+        return found
+    n = F.col("n")
+    sums = [F.sum(n * F.col("x")).alias("sum_x"), F.sum(n * F.col("y")).alias("sum_y"), F.sum(n * F.col("distance") ** 2).alias("sse")]
+    return found.unionByName(winners.groupBy("centroid_id").agg(F.sum(n).alias("n"), *sums))
 
 
 def spatial_labels(indexed: DataFrame, copies: DataFrame | None) -> DataFrame:
@@ -307,4 +380,10 @@ def spatial_labels(indexed: DataFrame, copies: DataFrame | None) -> DataFrame:
         ids = np.where(j >= 0, c.ids[np.maximum(j, 0)] if len(c) else -1, -1).astype("int32")
         return pd.DataFrame({"x": x, "y": y, "centroid_id": ids, "distance": d})
 
-    return indexed.groupBy("grp").cogroup(copies.groupBy("grp")).applyInPandas(labels, LABELLED_SCHEMA)
+    ordinary, copies, winners = _split_crowded(indexed, copies)
+    found = ordinary.groupBy("grp").cogroup(copies.groupBy("grp")).applyInPandas(labels, LABELLED_SCHEMA)
+    if winners is None:
+        return found
+    # A group holds a bounded number of points, and so does a position in it.
+    every = winners.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))))
+    return found.unionByName(every.select("x", "y", "centroid_id", "distance"))

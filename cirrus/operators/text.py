@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,3 +168,34 @@ def format_tuples(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     cols = list(columns or df.columns)
     body = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
     return df.select(F.concat(F.lit("("), body, F.lit(")")).alias("line"))
+
+
+def common_phrases(lines: DataFrame, k: int = 100, least: int = 5, column: str = "value") -> DataFrame:
+    """``(rank, word_a, word_b, cnt, score)``: the ``k`` word pairs that stand side by side more often than chance.
+
+    The score is the log-likelihood ratio of the pair's four counts against independence. Pairs
+    seen fewer than ``least`` times, or no more often than by chance, do not count. Equal
+    scores go by the words.
+    """
+    def pairs(held: Column) -> Column:
+        following = F.slice(held, F.lit(2), F.greatest(F.size(held) - 1, F.lit(0)))
+        both = F.zip_with(held, following, lambda a, b: F.struct(a.alias("word_a"), b.alias("word_b")))
+        return F.filter(both, lambda p: p["word_b"].isNotNull())
+
+    counted = lines.select(words(F.col(column)).alias("words")).select(F.inline(pairs(F.col("words"))))
+    counted = counted.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("cnt"))
+    first = counted.groupBy("word_a").agg(F.sum("cnt").alias("a"))
+    second = counted.groupBy("word_b").agg(F.sum("cnt").alias("b"))
+    total = counted.agg(F.sum("cnt").alias("n"))
+    # Rare pairs go before the joins; the total is a single row.
+    known = counted.where(F.col("cnt") >= least).join(first, "word_a").join(second, "word_b").crossJoin(F.broadcast(total))
+    n, a, b, cnt = (F.col(c).cast("double") for c in ("n", "a", "b", "cnt"))
+
+    def cell(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+
+    score = 2 * (cell(cnt, a * b / n) + cell(a - cnt, a * (n - b) / n) + cell(b - cnt, (n - a) * b / n) + cell(n - a - b + cnt, (n - a) * (n - b) / n))
+    found = known.where(cnt > a * b / n).select("word_a", "word_b", "cnt", F.round(score, 3).alias("score"))
+    order = [F.col("score").desc(), "word_a", "word_b"]
+    best = found.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word_a", "word_b", "cnt", "score")

@@ -1,20 +1,22 @@
 """Benchmark log jobs: per-run figures from raw output, and timestamped series rows.
 
-Record jobs also append their non-null rows to a measurement history table,
-partitioned by suite and metric, in a fresh folder of the session's workspace.
+Record jobs append their rows to one lasting table of the session's workspace,
+partitioned by suite and metric, and return what they have appended.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrus.operators import comparisons
 from cirrus.operators import records as rec
 from cirrus.operators import toollogs as tl
-from cirrus.session import table_path, workspace
-from cirrus.sources.measurements import append_measurements
+from cirrus.session import table_path, workspace, workspace_root
+from cirrus.sources.measurements import append_measurements, read_measurement_table
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,13 +58,18 @@ def transfer_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.transfer_throughput(_table(spark, tables_dir, "transfers"), size_mb=5120)
 
 
+def append_records(rows: DataFrame, table: str) -> DataFrame:
+    """Append series rows to the measurement table at ``table``; returns them as read back from it."""
+    batch = f"recorded-{uuid.uuid4().hex}"
+    append_measurements(rows, table, batch)
+    return read_measurement_table(rows.sparkSession, table, batch)
+
+
 def _recorded(spark: SparkSession, tables_dir: str, make: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
     runs = _table(spark, tables_dir, "bench_runs")
     logs = _table(spark, tables_dir, "tool_log")
     transfers = _table(spark, tables_dir, "transfers")
-    rows = make(runs, logs, transfers)
-    append_measurements(rows.where(F.col("value").isNotNull()), workspace(spark, "measurement_history"))
-    return rows
+    return append_records(make(runs, logs, transfers), f"{workspace_root(spark)}/recorded_measurements")
 
 
 def record_cpu_kflops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +116,13 @@ def validate_tool_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def contention_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each benchmark changes when another run on the same machine overlaps it."""
+    runs = _table(spark, tables_dir, "bench_runs")
+    values = rec.all_records(runs, _table(spark, tables_dir, "tool_log"), _table(spark, tables_dir, "transfers"), keep_run=True)
+    return comparisons.contention_effect(runs, values)
+
+
 # ---------------------------------------------------------------------------
 # Oracle statements (DuckDB).
 
@@ -221,3 +235,14 @@ SELECT f.run_id, f.suite, f.node, f.platform, f.metric,
             ELSE 'no_result' END AS reason
 FROM ({_RECORDED_RUNS}) f WHERE f.value IS NULL
 """
+CONTENTION_EFFECT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM bench_runs WHERE end_ns > start_ns),
+d AS (SELECT r.*, EXISTS (SELECT 1 FROM r o WHERE o.suite = r.suite AND o.node = r.node AND o.run_id <> r.run_id
+                          AND o.start_ns < r.end_ns AND r.start_ns < o.end_ns) AS disturbed FROM r),
+v AS (SELECT d.suite, d.node, d.platform, d.metric, d.disturbed, f.value::DOUBLE AS value
+      FROM d JOIN ({_RECORDED_RUNS}) f USING (run_id) WHERE f.value IS NOT NULL),
+m AS (SELECT suite, node, platform, metric, count(*) FILTER (WHERE NOT disturbed)::BIGINT AS quiet,
+             count(*) FILTER (WHERE disturbed)::BIGINT AS disturbed, avg(value) FILTER (WHERE NOT v.disturbed) AS mean_quiet,
+             avg(value) FILTER (WHERE v.disturbed) AS mean_disturbed FROM v GROUP BY suite, node, platform, metric)
+SELECT *, CASE WHEN mean_quiet <> 0 THEN mean_disturbed / mean_quiet END AS ratio FROM m
+"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.operators import clustering as km
+from cirrus.operators import coverage
 from cirrus.operators import towers as tw
 from cirrus.plans.towers import cells, upsert_catalogue
 from cirrus.session import workspace
-from cirrus.sources import delimited
+from cirrus.sources import delimited, versions
 
 log = logging.getLogger(__name__)
 
@@ -116,12 +117,19 @@ def cluster_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_tower_clusters(spark: SparkSession, records: DataFrame, catalogue: str, quarantine: str, output: str) -> DataFrame:
     """Bring the tower catalogue up to date with ``records`` and publish its towers with their clusters.
 
-    Unusable records go to ``quarantine`` with a reason, the others are merged into the
-    catalogue by tower identity. All its GSM and UMTS towers are then clustered around its
-    LTE towers and written to ``output``. Returns the written rows.
+    Unusable records go to ``quarantine`` with a reason, each once, the others are merged into
+    the catalogue by tower identity. All its GSM and UMTS towers are then clustered around its
+    LTE towers and published at ``output``. All three are versioned tables, and a second run
+    with the same records leaves their contents as they are. Returns the published rows.
     """
+    def publish_next(rows: DataFrame, table: str) -> None:
+        newest = versions.latest(spark, table)
+        versions.publish(rows, table, newest["version"] + 1 if newest else 0)
+
     accepted, rejected = tw.validate_towers(records)
-    rejected.write.mode("append").parquet(quarantine)
+    if versions.latest(spark, quarantine) is not None:
+        rejected = rejected.unionByName(versions.read_latest(spark, quarantine))
+    publish_next(rejected.distinct(), quarantine)
     current = spark.read.parquet(upsert_catalogue(spark, accepted, catalogue))
 
     def publish(labels: DataFrame) -> None:
@@ -129,10 +137,10 @@ def refresh_tower_clusters(spark: SparkSession, records: DataFrame, catalogue: s
         by_position = labels.groupBy(F.col("x").alias("lon"), F.col("y").alias("lat")).agg(F.min("centroid_id").alias("centroid_id"))
         towers = tw.filter_radio(current, tw.POINT_RADIOS).select(*tw.TOWER_IDENTITY, "lon", "lat")
         labelled = towers.join(by_position, ["lon", "lat"]).select(*tw.TOWER_IDENTITY, "lon", "lat", "centroid_id")
-        labelled.write.mode("errorifexists").parquet(output)
+        publish_next(labelled, output)
 
     cluster_towers(current, sink=publish)
-    return spark.read.parquet(output)
+    return versions.read_latest(spark, output)
 
 
 def tower_cluster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,6 +149,13 @@ def tower_cluster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_tower_clusters(spark, cells(spark, tables_dir), f"{out}/catalogue", f"{out}/quarantine", f"{out}/clusters")
 
 
+def tower_cluster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extent of every final cluster and the share of its points within 0.02 degrees of its centroid."""
+    infinite = [float("inf"), float("-inf"), float("nan")]
+    records = cells(spark, tables_dir).where(~F.col("lon").isin(infinite) & ~F.col("lat").isin(infinite))
+    return coverage.cluster_coverage(tw.select_points(records), tw.select_seeds(records), radius=0.02, iterations=10)
+
+
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = cells(spark, tables_dir)
     return km.label_with_seeds(tw.select_points(records), tw.select_seeds(records))

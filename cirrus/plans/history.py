@@ -31,6 +31,11 @@ def metric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.metric_correlations(samples(spark, tables_dir))
 
 
+def daily_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each series depends on the time of day, and its worst hour."""
+    return ops.daily_rhythm(samples(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Oracle statements (DuckDB).
 
@@ -70,3 +75,15 @@ SELECT a.suite, a.node, a.platform, a.metric AS metric_a, b.metric AS metric_b,
 FROM h a JOIN h b ON a.suite = b.suite AND a.node = b.node AND a.platform = b.platform AND a.hour = b.hour AND a.metric < b.metric
 GROUP BY ALL
 """
+DAILY_RHYTHM_SQL = f"""
+WITH d AS (SELECT *, epoch_ms(time * 1000)::DATE AS day, ((time % 86400 + 86400) % 86400) // 3600 AS hour FROM {_SAMPLES}),
+m AS (SELECT {_KEYS}, day, (quantile_disc(value, 0.5) - quantile_disc(-value, 0.5))::DOUBLE / 2 AS median FROM d GROUP BY ALL),
+l AS (SELECT {_KEYS}, hour::INT AS hour, value::DOUBLE / median AS level FROM d JOIN m USING ({_KEYS}, day) WHERE median > 0),
+h AS (SELECT {_KEYS}, hour, count(*) AS c, avg(level) AS mean, var_pop(level) * count(*) AS within FROM l GROUP BY ALL),
+t AS (SELECT {_KEYS}, count(*)::BIGINT AS n, var_samp(level) AS total, min(level) < max(level) AS varies FROM l GROUP BY ALL),
+w AS (SELECT {_KEYS}, count(*) AS h, sum(within) AS within,
+             arg_min(hour, (CASE WHEN metric IN ('mem', 'fork') THEN -mean ELSE mean END, hour)) AS worst_hour,
+             CASE WHEN metric IN ('mem', 'fork') THEN max(mean) ELSE min(mean) END AS worst_level FROM h GROUP BY {_KEYS})
+SELECT {_KEYS}, n, worst_hour, worst_level, CASE WHEN n > h AND varies THEN 1 - (within / (n - h)) / total END AS strength
+FROM t JOIN w USING ({_KEYS})
+"""

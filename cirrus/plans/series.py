@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrus.operators import comparisons
 from cirrus.operators import records as rec
 from cirrus.operators import series as ops
 from cirrus.plans import benchmarks as benchmark_jobs
@@ -139,6 +140,11 @@ def benchmark_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
+def platform_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which platforms really differ in a benchmark, by a rank-sum test at the 1% level."""
+    return comparisons.platform_differences(samples(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Oracle statements (DuckDB).
 
@@ -252,3 +258,17 @@ APPEND_MEASUREMENTS_SQL = f"{LOAD_MEASUREMENTS_SQL} UNION ALL {_RECORDED}"
 BENCHMARK_REPORT_REFRESH_SQL = PLATFORM_REPORT_SQL.replace(
     _SAMPLES, f"(SELECT DISTINCT * FROM ({APPEND_MEASUREMENTS_SQL}) WHERE value IS NOT NULL)"
 )
+PLATFORM_DIFFERENCES_SQL = f"""
+WITH s AS MATERIALIZED (SELECT suite, metric, platform, value, metric IN ('mem', 'fork') AS less FROM {_SAMPLES}),
+p AS (SELECT a.suite, a.metric, a.platform AS platform_a, b.platform AS platform_b, a.less,
+             CASE WHEN a.value > b.value THEN 1.0 WHEN a.value = b.value THEN 0.5 ELSE 0.0 END AS above
+      FROM s a JOIN s b ON a.suite = b.suite AND a.metric = b.metric AND a.platform < b.platform),
+w AS (SELECT suite, metric, platform_a, platform_b, CASE WHEN less THEN 1 - avg(above::DOUBLE) ELSE avg(above::DOUBLE) END AS share
+      FROM p GROUP BY suite, metric, platform_a, platform_b, less),
+c AS (SELECT w.*, s.value, count(*) AS t, count(*) FILTER (WHERE s.platform = w.platform_a) AS a
+      FROM w JOIN s ON s.suite = w.suite AND s.metric = w.metric AND s.platform IN (w.platform_a, w.platform_b) GROUP BY ALL),
+n AS (SELECT suite, metric, platform_a, platform_b, share, sum(a)::BIGINT AS n_a, sum(t - a)::BIGINT AS n_b,
+             sum(t)::DOUBLE AS n, sum(t::DOUBLE * t * t - t) AS tied, count(*) AS kinds FROM c GROUP BY ALL),
+z AS (SELECT *, CASE WHEN kinds > 1 THEN (share - 0.5) * n_a * n_b / sqrt(n_a::DOUBLE * n_b / 12 * (n + 1 - tied / (n * (n - 1)))) END AS z FROM n)
+SELECT suite, metric, platform_a, platform_b, n_a, n_b, share, z, coalesce(abs(z) > 2.576, false) AS differs FROM z
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cirrus.plans import routes, series, text
 from cirrus.session import table_path, workspace
 from cirrus.sources.measurements import read_measurement_table
+from cirrus.sources.versions import read_latest
 from cirrus.streaming import jobs as st
 
 
@@ -30,14 +31,14 @@ def streaming_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series statistics kept current over the streamed feed."""
     table, checkpoint = _folders(spark, "streaming_series_summary")
     st.series_summary_stream(st.file_stream(spark, tables_dir, st.FEED_SCHEMA, "measurements.parquet"), table, checkpoint)
-    return spark.read.parquet(table)
+    return read_latest(spark, table)
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over the streamed corpus lines."""
     table, checkpoint = _folders(spark, "streaming_word_count")
     st.word_count_stream(st.file_stream(spark, tables_dir, st.LINE_SCHEMA, "corpus_lines.parquet"), table, checkpoint)
-    return spark.read.parquet(table)
+    return read_latest(spark, table)
 
 
 def streaming_replica_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def streaming_replica_coverage(spark: SparkSession, tables_dir: str) -> DataFram
     deployments = spark.read.parquet(table_path(tables_dir, "deployments"))
     stream = st.file_stream(spark, tables_dir, st.REPLY_SCHEMA, "replies.parquet")
     st.replica_coverage_stream(stream, deployments, table, checkpoint)
-    return spark.read.parquet(table)
+    return read_latest(spark, table)
 
 
 # Oracle statements (DuckDB): after the whole feed, each output equals its batch report.

@@ -70,6 +70,11 @@ def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.distinctive_words(ops.word_count_by_path(_corpus(spark, tables_dir)), k=10)
 
 
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred word pairs that stand side by side far more often than chance."""
+    return ops.common_phrases(_corpus(spark, tables_dir), k=100, least=5)
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct words, tokens, lines and word-less lines of the corpus."""
     return ops.vocabulary_size(_corpus(spark, tables_dir))
@@ -130,3 +135,14 @@ VOCABULARY_SIZE_SQL = (
     "(SELECT count(*) FROM corpus_lines WHERE len(regexp_extract_all(lower(value), '[a-z0-9_]+')) = 0)::BIGINT AS empty_lines"
 )
 FORMAT_LINES_SQL = f"SELECT '(' || word || ',' || cnt::VARCHAR || ')' AS line FROM ({WORD_COUNT_SQL})"
+_CELL = "CASE WHEN {0} > 0 THEN ({0}) * ln(({0}) / ({1})) ELSE 0 END"
+COMMON_PHRASES_SQL = f"""
+WITH w AS (SELECT regexp_extract_all(lower(value), '[a-z0-9_]+') AS w FROM corpus_lines),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1),
+c AS (SELECT p[1] AS word_a, p[2] AS word_b, count(*)::DOUBLE AS c FROM p GROUP BY ALL),
+t AS (SELECT word_a, word_b, c, sum(c) OVER (PARTITION BY word_a) AS a, sum(c) OVER (PARTITION BY word_b) AS b, sum(c) OVER () AS n FROM c),
+s AS (SELECT word_a, word_b, c::BIGINT AS cnt, round(2 * ({_CELL.format("c", "a * b / n")} + {_CELL.format("a - c", "a * (n - b) / n")}
+      + {_CELL.format("b - c", "(n - a) * b / n")} + {_CELL.format("n - a - b + c", "(n - a) * (n - b) / n")}), 3) AS score
+      FROM t WHERE c >= 5 AND c > a * b / n)
+SELECT (row_number() OVER (ORDER BY score DESC, word_a, word_b))::INT AS rank, * FROM s QUALIFY rank <= 100
+"""

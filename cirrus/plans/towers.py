@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.operators import towers as ops
 from cirrus.session import table_path, workspace
+from cirrus.sources import versions
 from cirrus.sources.towers import TOWER_COLUMNS, TOWER_SCHEMA
 from cirrus.sources.towers import read_cells as read_tower_records
 
-PUBLISHED_SCHEMA = "version int, folder string"
-
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tower_records(spark, table_path(tables_dir, "towers"))
@@ -72,31 +67,17 @@ def validate_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_catalogue(spark: SparkSession, records: DataFrame, catalogue: str) -> str:
     """Merge tower records into the catalogue at ``catalogue`` by tower identity.
 
-    Every merge reads the published version, keeps the latest record per identity over it
-    and the new records, writes the result to a folder of its own and then publishes it by
-    one line in the catalogue's list. A merge that stops halfway is never published, so
-    readers and later merges always find a complete table. Returns the new version's path.
+    Every merge reads the newest version, keeps the latest record per identity over it and
+    the new records, and publishes the result as the next version. Of two merges that run at
+    once the second is refused, since it would lose the records of the first. Returns the
+    new version's path.
     """
-    current = latest_version(spark, catalogue)
+    current = versions.latest(spark, catalogue)
     merged = records.select(*TOWER_COLUMNS)
     if current is not None:
-        merged = spark.read.schema(TOWER_SCHEMA).parquet(f"{catalogue}/{current.folder}").unionByName(merged)
-    version = current.version + 1 if current else 0
-    folder = f"{uuid.uuid4().hex}/version={version}"
-    ops.latest_towers(merged).write.mode("errorifexists").parquet(f"{catalogue}/{folder}")
-    line = spark.createDataFrame([(version, folder)], PUBLISHED_SCHEMA)
-    line.coalesce(1).write.mode("append").parquet(f"{catalogue}/published")
-    return f"{catalogue}/{folder}"
-
-
-def latest_version(spark: SparkSession, catalogue: str) -> Row | None:
-    """Number and folder of the version published last, or None for an empty catalogue."""
-    try:
-        return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{catalogue}/published").orderBy(F.desc("version"), "folder").first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+        merged = spark.read.schema(TOWER_SCHEMA).parquet(f"{catalogue}/{current['folder']}").unionByName(merged)
+    next_version = current["version"] + 1 if current else 0
+    return versions.publish(ops.latest_towers(merged), catalogue, next_version, refuse_second=current is not None)
 
 
 def latest_towers(spark: SparkSession, tables_dir: str) -> DataFrame:

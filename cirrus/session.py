@@ -46,15 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def workspace_root(spark: SparkSession) -> str:
+    """The folder that holds all output tables: the setting, or a ``cirrus`` folder below the checkpoint folder."""
+    return (spark.conf.get(WORKSPACE_CONF, None) or f"{checkpoint_root(spark)}/cirrus").rstrip("/")
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one job's output tables.
 
-    The root is ``spark.cirrus.workspace`` when set, else a ``cirrus`` folder below
-    the checkpoint folder. Each call returns a distinct subfolder, so repeated runs
-    never collide.
+    Each call returns a distinct subfolder of the workspace, so repeated runs never collide.
     """
-    root = spark.conf.get(WORKSPACE_CONF, None) or f"{checkpoint_root(spark)}/cirrus"
-    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    return f"{workspace_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,12 +76,12 @@ def read_series_files(spark: SparkSession, root: str, suite: str | None = None,
     return load_measurements(files.select(relative.alias("path"), "time", "value"))
 
 
-def append_measurements(rows: DataFrame, table: str) -> str:
+def append_measurements(rows: DataFrame, table: str, batch: str = APPENDED) -> str:
     """Append series rows to the history table at ``table``, partitioned by batch, suite and metric.
 
     Existing rows are never touched; appending the same rows twice stores them twice.
     """
-    stored = rows.select(*SAMPLE_COLUMNS, F.lit(APPENDED).alias("batch"))
+    stored = rows.select(*SAMPLE_COLUMNS, F.lit(batch).alias("batch"))
     stored.write.mode("append").partitionBy("batch", "suite", "metric").parquet(table)
     return table
 
@@ -88,15 +89,36 @@ def append_measurements(rows: DataFrame, table: str) -> str:
 def store_batch(rows: DataFrame, table: str, batch: str) -> None:
     """Store rows as the batch named ``batch``, in place of what an earlier attempt stored for it."""
     stored = rows.select(*SAMPLE_COLUMNS, F.lit(batch).alias("batch"))
-    writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch", "suite", "metric").parquet(table)
+    writer = stored.sortWithinPartitions("suite", "metric", "time").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch", "suite", "metric").parquet(table)
 
 
-def read_measurement_table(spark: SparkSession, table: str) -> DataFrame:
-    """The history table with its columns in series order.
+def read_measurement_table(spark: SparkSession, table: str, batch: str | None = None) -> DataFrame:
+    """The history table, or one batch of it, with its columns in series order.
 
     A partition value cannot be empty, so a series without a suite comes back as null
     from the files and is given its empty suite again.
     """
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    reader = spark.read.schema(TABLE_SCHEMA)
+    rows = reader.parquet(table) if batch is None else reader.option("basePath", table).parquet(f"{table}/batch={batch}")
     return rows.withColumn("suite", F.coalesce("suite", F.lit(""))).select(*SAMPLE_COLUMNS)
+
+
+def unstored_samples(rows: DataFrame, table: str, batch: str) -> DataFrame:
+    """Distinct samples of ``rows`` that no batch of the table but ``batch`` itself holds.
+
+    Only the stored samples of the same suites and metrics, between the first and last time
+    in ``rows``, are looked up, so old history is not read again for new samples.
+    """
+    spark, new = rows.sparkSession, rows.select(*SAMPLE_COLUMNS).distinct()
+    parts = ["suite", "metric"]
+    known = new.agg(F.min("time").alias("first"), F.max("time").alias("last"), *[F.collect_set(c).alias(c) for c in parts]).first()
+    try:
+        stored = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return new
+    named = [F.col(c).isin(known[c]) | F.col(c).isNull() for c in parts]
+    stored = stored.where((F.col("batch") != batch) & named[0] & named[1] & F.col("time").between(known["first"], known["last"]))
+    return new.join(stored.withColumn("suite", F.coalesce("suite", F.lit(""))), SAMPLE_COLUMNS, "left_anti")

@@ -5,15 +5,16 @@ and state in a checkpoint folder, and processes everything available before it
 stops (``availableNow``), so it can run on a schedule and resume where it left
 off. Output tables:
 
-- ingestion appends through Spark's file sink, whose commit log makes every
-  micro-batch land exactly once;
+- ingestion stores every micro-batch as a batch of the measurement table, which a
+  replay replaces. Copies are recognised by looking new samples up in that table,
+  whenever the first one arrived, so the query keeps no state;
 - running reports are recomputed from the query state after each micro-batch and
-  overwrite their table; a batch interrupted before its commit is replayed with
-  the same state on restart, so nothing is lost or counted twice.
+  published as a new version of their table (``cirrus.sources.versions``), so a
+  stop at any point leaves readers the last complete report. An interrupted batch
+  is replayed with the same state, so nothing is lost or counted twice.
 
-De-duplication keeps one key per distinct sample in the state store, so copies
-that arrive days apart are still recognised; state grows with the number of
-distinct samples, not with the number of copies.
+The series report counts each distinct sample once and keeps one key per sample in
+the state store for that.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from cirrus.functions.replies import reply_part, reply_parses, trimmed_reply
 from cirrus.functions.series import SERIES_KEYS, mean
 from cirrus.functions.text import words
 from cirrus.operators.routes import coverage_report
-from cirrus.sources.measurements import FEED_SCHEMA, SAMPLE_COLUMNS, load_measurements, store_batch
+from cirrus.sources import versions
+from cirrus.sources.measurements import FEED_SCHEMA, SAMPLE_COLUMNS, load_measurements, store_batch, unstored_samples
 
 SAMPLE_FILE_SCHEMA = T.StructType(
     [T.StructField("time", T.LongType()), T.StructField("value", T.DecimalType(18, 3))]
@@ -97,10 +99,10 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _overwrite_each_batch(result: DataFrame, table: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+def _publish_each_batch(result: DataFrame, table: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(table)
+        versions.publish(out, table, batch_id)
 
     query = (
         result.writeStream.outputMode("complete")
@@ -122,15 +124,17 @@ def ingest_measurements(stream: DataFrame, table: str, checkpoint: str) -> None:
 
     The table is partitioned by suite and metric; rows with a malformed path or no
     value are skipped. Each micro-batch replaces only its own partition ``batch``, so a
-    replay after a failure stores nothing twice, and rows that batch jobs append to the
-    same table stay visible.
+    replay after a failure stores nothing twice. Samples that batch jobs have appended to
+    the same table are not stored again either.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, table, f"stream-{batch_id}")
+        name = f"stream-{batch_id}"
+        store_batch(unstored_samples(batch, table, name), table, name)
 
     query = (
-        stream_samples(stream)
+        load_measurements(stream)
+        .where(F.col("value").isNotNull())
         .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -148,7 +152,7 @@ def series_summary_stream(stream: DataFrame, table: str, checkpoint: str) -> Non
         F.max("value").alias("max"),
         F.stddev_samp("value").cast("double").alias("stddev"),
     )
-    _overwrite_each_batch(stats, table, checkpoint)
+    _publish_each_batch(stats, table, checkpoint)
 
 
 def word_count_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -158,7 +162,7 @@ def word_count_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    _overwrite_each_batch(counts, table, checkpoint)
+    _publish_each_batch(counts, table, checkpoint)
 
 
 def replica_coverage_stream(stream: DataFrame, deployments: DataFrame, table: str, checkpoint: str) -> None:
@@ -199,4 +203,4 @@ def replica_coverage_stream(stream: DataFrame, deployments: DataFrame, table: st
         )
         return coverage_report(counts, deployments)
 
-    _overwrite_each_batch(state, table, checkpoint, finish=report)
+    _publish_each_batch(state, table, checkpoint, finish=report)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.operators import clustering as km
 from cirrus.operators import towers as tw
@@ -241,3 +242,28 @@ def test_caps_that_keep_all_seeds_change_nothing(spark):
     assert (five.seeds, five.clusters, five.sse) == (every.seeds, every.clusters, every.sse)
     assert km.cost_by_cap(points.limit(0), seeds, [], iterations=1)[0].sse == 0
     assert km.cost_by_cap(points, seeds.limit(0), [], iterations=1)[0].clusters == 1
+
+
+def test_crowded_seeds_are_compared_in_blocks(spark, monkeypatch):
+    from cirrus.operators import spatial
+
+    monkeypatch.setattr(spatial, "MAX_CANDIDATES", 400)
+    rng = np.random.default_rng(12)
+    # Seeds crowd in one spot amid the points, on a lattice that makes ties; some share their id.
+    crowd = np.round(rng.normal(0.5, 0.01, (3000, 2)), 3)
+    at = np.round(np.vstack([rng.random((1500, 2)), rng.normal(0.5, 0.01, (1500, 2)), np.full((200, 2), 0.5)]), 3)
+    seeds = spark.createDataFrame([(i % 2500, *map(float, c)) for i, c in enumerate(crowd)], "centroid_id int, cx double, cy double")
+    points = spark.createDataFrame([tuple(map(float, p)) for p in at] + [(float("nan"), 0.5)], "x double, y double")
+    grid = spatial.build_grid(points, target=32)
+    copies = spatial.candidate_copies(grid, seeds)
+    crowded = spatial.crowded_groups(copies)
+    blocks = spatial.candidate_blocks(copies, crowded).groupBy("grp", "block").count().agg(F.max("count")).first()[0]
+    assert crowded.count() and blocks <= 400
+    # Far-off groups do not get a copy of the whole crowd.
+    assert copies.count() < 3000 * grid.salts.sum() * 0.7
+    whole = spatial.spatial_labels(spatial.index_points(points, grid, cache=False), copies).collect()
+    plain = km.label_with_seeds(points, seeds).collect()
+    assert_same_rows(whole, [tuple(r) for r in plain], digits=9)
+    monkeypatch.setattr(spatial, "TARGET_POINTS_PER_CELL", 32)
+    sums = [km.fit_table(points, seeds, iterations=1, max_broadcast=n).collect() for n in (0, 10_000)]
+    assert_same_rows(sums[0], [tuple(r) for r in sums[1]], digits=9)

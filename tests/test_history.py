@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from cirrus.operators import history as ops
-from cirrus.plans import history, series, text
+from cirrus.plans import benchmarks, history, series, text
 
 from conftest import assert_same_rows, oracle
 
@@ -43,9 +43,27 @@ def test_results_do_not_depend_on_bucket_edges(spark):
         (history.series_change_points, history.SERIES_CHANGE_POINTS_SQL),
         (history.shared_slowdowns, history.SHARED_SLOWDOWNS_SQL),
         (history.metric_correlations, history.METRIC_CORRELATIONS_SQL),
+        (history.daily_rhythm, history.DAILY_RHYTHM_SQL),
         (series.platform_spike_rates, series.PLATFORM_SPIKE_RATES_SQL),
+        (series.platform_differences, series.PLATFORM_DIFFERENCES_SQL),
+        (benchmarks.contention_effect, benchmarks.CONTENTION_EFFECT_SQL),
         (text.distinctive_words, text.DISTINCTIVE_WORDS_SQL),
+        (text.common_phrases, text.COMMON_PHRASES_SQL),
     ],
 )
 def test_jobs_match_their_sql(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir).collect(), oracle(mid_dir, sql))
+
+
+def test_daily_rhythm_is_told_from_noise(spark):
+    rng = random.Random(3)
+    busy = [(100 - (20 if i % 24 in (9, 10) else 0) - (5 if i % 24 == 10 else 0)) * (1 + i // 240) for i in range(480)]
+    noise = [100 + rng.randint(-9, 9) for _ in range(480)]
+    slow = [10 + (i % 24 == 4) for i in range(240)]
+    table = _series(spark, busy).unionByName(_series(spark, noise, "nginx")).unionByName(_series(spark, slow, "mem"))
+    table = table.unionByName(_series(spark, [5, 5, 5], "fork")).unionByName(_series(spark, [-1] * 30, "disk-random"))
+    found = {r.metric: r for r in ops.daily_rhythm(table).collect()}
+    assert set(found) == {"cpu", "nginx", "mem", "fork"}
+    assert (found["cpu"].worst_hour, found["mem"].worst_hour) == (10, 4) and found["mem"].worst_level == pytest.approx(1.1)
+    assert found["cpu"].strength > 0.999 and found["mem"].strength == pytest.approx(1) and abs(found["nginx"].strength) < 0.2
+    assert found["fork"].strength is None and found["fork"].n == 3

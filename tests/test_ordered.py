@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 
 from cirrus.operators import series as ops
-from cirrus.operators.ordered import exact_medians
+from cirrus.operators import ordered
+from cirrus.operators.ordered import exact_medians, values_at
 
 KEYS = "suite string, node string, platform string, metric string, time long, value decimal(18,3)"
 
@@ -70,3 +71,26 @@ def test_bucketed_dips_and_gaps_match_brute_force(spark, seed):
             times = sorted({r[4] for r in rows if r[:4] == key})
             want |= {key + (a, b, b - a) for a, b in zip(times, times[1:]) if b - a > 5400}
         assert gaps == want
+
+
+def test_values_at_any_place_with_the_coarsest_summary(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICES", 3)
+    rng = random.Random(9)
+    groups = {"a": [rng.randint(0, 500) for _ in range(700)], "b": [7] * 90, "c": [5], "d": [1] * 50 + [2] + [3] * 50}
+    table = spark.createDataFrame([(g, v) for g, own in groups.items() for v in own], "g string, value long")
+    asked = [(g, p) for g, own in groups.items() for p in {1, len(own), len(own) // 2 + 1, len(own) // 3 + 1}]
+    found = values_at(table, spark.createDataFrame(asked, "g string, place long"), ["g"], accuracy=20).collect()
+    assert {(r.g, r.place): r.v for r in found} == {(g, p): sorted(groups[g])[p - 1] for g, p in asked}
+
+
+def test_bands_too_large_to_order_are_narrowed(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_BAND", 0)
+    monkeypatch.setattr(ordered, "_pick", lambda values, keys, ranks: _only_few(ranks, spark))
+    rows = [("x", Decimal(v)) for v in range(1000)] + [("y", Decimal(v)) for v in (4, 1, 9)]
+    found = exact_medians(spark.createDataFrame(rows, "g string, value decimal(18,3)"), ["g"]).collect()
+    assert {r.g: (r.n, r.median) for r in found} == {"x": (1000, Decimal("499.5")), "y": (3, Decimal(4))}
+
+
+def _only_few(ranks, spark):
+    assert ranks.isEmpty()
+    return spark.createDataFrame([], "g string, m_lo decimal(18,3), m_hi decimal(18,3)")

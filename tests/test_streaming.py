@@ -10,6 +10,7 @@ import pytest
 
 from cirrus.plans import streaming as jobs
 from cirrus.sources.measurements import append_measurements, read_measurement_table
+from cirrus.sources.versions import read_latest
 from cirrus.streaming import jobs as st
 
 from conftest import assert_same_rows, oracle
@@ -71,7 +72,7 @@ def test_word_count_resumes(spark, mid_dir, tmp_path):
     for path in staged[1:]:
         release(path)
     st.word_count_stream(st.file_stream(spark, str(landing), st.LINE_SCHEMA, files_per_batch=1), table, checkpoint)
-    assert_same_rows(spark.read.parquet(table).collect(), oracle(mid_dir, jobs.STREAMING_WORD_COUNT_SQL))
+    assert_same_rows(read_latest(spark, table).collect(), oracle(mid_dir, jobs.STREAMING_WORD_COUNT_SQL))
 
 
 def test_summary_and_coverage_resume(spark, mid_dir, tmp_path):
@@ -91,7 +92,7 @@ def test_summary_and_coverage_resume(spark, mid_dir, tmp_path):
                 st.series_summary_stream(stream, table, checkpoint)
             else:
                 st.replica_coverage_stream(stream, deployments, table, checkpoint)
-        assert_same_rows(spark.read.parquet(table).collect(), oracle(mid_dir, sql))
+        assert_same_rows(read_latest(spark, table).collect(), oracle(mid_dir, sql))
 
 
 def test_ingest_series_files_across_restarts(spark, tmp_path):
