@@ -74,20 +74,23 @@ def values_at(samples: DataFrame, places: DataFrame, keys: Sequence[str], value:
     return found.select(*keys, F.col("low").alias("v"))
 
 
-def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value", accuracy: int = 10000) -> DataFrame:
+def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value", accuracy: int = 10000, also: Sequence[Column] = ()) -> DataFrame:
     """(keys..., n, median): the exact median of ``value`` per group, as an exact decimal.
 
     For even n the median is the mean of the two middle values. Memory per group is
     bounded by the quantile summary and by ``MAX_BAND`` values around the median, not by
-    the group size. The small per-group result is
-    checkpointed, so this function runs Spark jobs when called.
+    the group size. ``also`` names further aggregates of the groups, which are
+    worked out in the same pass. The small per-group results are checkpointed, so this
+    function runs Spark jobs when called.
     """
     keys = list(keys)
     eps = 1.0 / accuracy
     bounds = F.percentile_approx(value, [max(0.0, 0.5 - 2 * eps), min(1.0, 0.5 + 2 * eps)], accuracy)
-    stats = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), bounds.alias("b")).select(
-        *keys,
-        "n",
+    checkpoint_root(samples.sparkSession)
+    stats = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), bounds.alias("b"), *also).checkpoint()
+    kept = [c for c in stats.columns if c != "b"]
+    stats = stats.select(
+        *kept,
         F.col("b")[0].alias("lo"),
         F.col("b")[1].alias("hi"),
         F.expr("(n + 1) div 2").alias("r_lo"),
@@ -112,18 +115,17 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
     )
     # The per-group result is small; materialize it once and search only for the medians of
     # groups whose band missed a middle rank or held too many values (in practice none).
-    checkpoint_root(samples.sparkSession)
-    narrowed = stats.select(*keys, "n").join(_pick(band, keys, ranks), keys, "left").checkpoint()
+    narrowed = stats.select(*kept).join(_pick(band, keys, ranks), keys, "left").checkpoint()
     hit = F.col("m_lo").isNotNull() & F.col("m_hi").isNotNull()
     found = narrowed.where(hit)
-    missed = narrowed.where(~hit).select(*keys, "n")
+    missed = narrowed.where(~hit).select(*kept)
     if not missed.isEmpty():
         middle = F.explode(F.array_distinct(F.array(F.expr("(n + 1) div 2"), F.expr("n div 2 + 1"))))
         redone = values_at(samples, missed.select(*keys, middle.alias("place")), keys, value, accuracy)
         redone = redone.groupBy(*keys).agg(F.min("v").alias("m_lo"), F.max("v").alias("m_hi")).join(missed, keys)
         found = found.unionByName(redone.select(*found.columns))
     median = (F.col("m_lo") + F.col("m_hi")) / F.lit(2)
-    return found.select(*keys, "n", median.alias("median"))
+    return found.select(*kept, median.alias("median"))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,10 +9,11 @@ requests is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.replies import REPLY_PARTS, reply_part, reply_parses, trimmed_reply, utc_hour
+from cirrus.operators.ordered import number_rows, with_earlier
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -106,3 +107,38 @@ def unparsed_replies(replies: DataFrame) -> DataFrame:
     return replies.select("request_id", "deployment", "frontend", "reply", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+LAST_REPLIES = "deployment string, backend string, reply struct<pos:long,request_id:long,sent_at:timestamp>"
+
+
+def outage_step(requests: DataFrame, last: DataFrame, deployments: DataFrame, factor: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Carry the search for silent backends on over new requests, which must follow all earlier ones.
+
+    ``last`` holds what is known so far: the last reply of every backend with its place among
+    the replies of its deployment. A backend is out when its deployment got more than ``factor``
+    times as many replies from others as it should have backends, before the next from this one.
+
+    Returns outages that ended with these requests, those that still last, and the new ``last``.
+    """
+    reply = F.col("reply")
+    heard = requests.where(reply_parses(reply)).join(deployments.select("deployment").distinct(), "deployment", "left_semi")
+    heard = heard.select("deployment", reply_part(reply, "backend").alias("backend"), "request_id", "sent_at")
+    heard = number_rows(heard, ["deployment"], ["sent_at", "request_id"])
+    before = last.groupBy("deployment").agg(F.max("reply.pos").alias("before"))
+    pos = (F.col("pos") + F.coalesce("before", F.lit(0))).alias("pos")
+    placed = heard.join(before, "deployment", "left").select("deployment", "backend", F.struct(pos, "request_id", "sent_at").alias("reply"))
+    both = last.unionByName(placed).withColumn("pos", F.col("reply.pos"))
+    known = with_earlier(both, ["deployment", "backend"], ["pos"], {"former": ("max", "reply")}).checkpoint()
+    newest = known.groupBy("deployment", "backend").agg(F.max("reply").alias("reply")).checkpoint()
+    total = newest.groupBy("deployment").agg(F.max("reply.pos").alias("total"))
+    bound = deployments.select("deployment", (F.col("backends") * factor).alias("bound"))
+
+    def outages(rows: DataFrame, former: str, back: Column, missed: Column) -> DataFrame:
+        found = rows.join(bound, "deployment").withColumn("missed", missed).where(F.col("missed") > F.col("bound"))
+        named = [F.col(f"{former}.request_id").alias("last_request"), F.col(f"{former}.sent_at").alias("last_seen")]
+        return found.select("deployment", "backend", *named, back.cast("timestamp").alias("back"), "missed")
+
+    ended = outages(known.where(F.col("former").isNotNull()), "former", F.col("reply.sent_at"), F.col("pos") - F.col("former.pos") - 1)
+    lasting = outages(newest.join(total, "deployment"), "reply", F.lit(None), F.col("total") - F.col("reply.pos"))
+    return ended, lasting, newest

@@ -32,15 +32,13 @@ def clean_samples(rows: DataFrame) -> DataFrame:
 
 def _level_stats(samples: DataFrame, keys: list[str]) -> DataFrame:
     """n, mean, min, max and sample stddev per group, with the exact median as ``median_exact``."""
-    stats = samples.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+    levels = [
         mean("value").alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.stddev_samp("value").cast("double").alias("stddev"),
-    )
-    medians = exact_medians(samples, keys).select(*keys, F.col("median").alias("median_exact"))
-    return stats.join(medians, keys)
+    ]
+    return exact_medians(samples, keys, also=levels).withColumnRenamed("median", "median_exact")
 
 
 def series_summary(samples: DataFrame) -> DataFrame:
@@ -77,12 +75,9 @@ def _baseline_of(suite: Column) -> Column:
 
 
 def _with_ratio(means: DataFrame) -> DataFrame:
-    base = (
-        means.where(F.col("platform") == _baseline_of(F.col("suite")))
-        .select("suite", "metric", F.col("mean").alias("base_mean"))
-    )
-    ratio = F.when(F.col("base_mean") != 0, F.col("mean") / F.col("base_mean"))
-    return means.join(base, ["suite", "metric"], "left").withColumn("ratio", ratio).drop("base_mean")
+    is_base = F.col("platform") == _baseline_of(F.col("suite"))
+    base = F.max(F.when(is_base, F.col("mean"))).over(Window.partitionBy("suite", "metric"))
+    return means.withColumn("base_mean", base).withColumn("ratio", F.when(F.col("base_mean") != 0, F.col("mean") / F.col("base_mean"))).drop("base_mean")
 
 
 def compare_to_baseline(samples: DataFrame) -> DataFrame:
@@ -156,8 +151,10 @@ def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2, row
     """
     factor = F.lit(Decimal(str(1 - threshold)))
     is_low = F.col("value") < factor * F.col("median")
-    numbered = number_rows(samples, SERIES_KEYS, ["time", "value"]).join(series_medians(samples), SERIES_KEYS)
-    cut = numbered.withColumn("bucket", bucket_of(F.col("pos"), rows_per_bucket))
+    # The medians are read from the written copy of the numbered rows.
+    numbered = number_rows(samples, SERIES_KEYS, ["time", "value"])
+    cut = numbered.join(series_medians(numbered), SERIES_KEYS)
+    cut = cut.withColumn("bucket", bucket_of(F.col("pos"), rows_per_bucket))
     in_bucket = Window.partitionBy(*SERIES_KEYS, "bucket")
     low = cut.withColumn("last", F.max("pos").over(in_bucket)).where(is_low)
     low = low.withColumn("run", F.col("pos") - F.row_number().over(in_bucket.orderBy("pos")))
@@ -288,8 +285,6 @@ def platform_consistency(samples: DataFrame) -> DataFrame:
         F.stddev_samp("value").cast("double").alias("stddev"),
     )
     stats = stats.withColumn("cv", F.when(F.col("mean") != 0, F.col("stddev") / F.abs("mean")))
-    ranked = stats.where(F.col("cv").isNotNull()).withColumn(
-        "rank", F.rank().over(Window.partitionBy("suite", "metric").orderBy("cv")).cast("int")
-    )
-    unranked = stats.where(F.col("cv").isNull()).withColumn("rank", F.lit(None).cast("int"))
-    return ranked.unionByName(unranked).select(*PLATFORM_KEYS, "n", "mean", "stddev", "cv", "rank")
+    among = Window.partitionBy("suite", "metric", F.col("cv").isNull()).orderBy("cv")
+    rank = F.when(F.col("cv").isNotNull(), F.rank().over(among)).cast("int")
+    return stats.withColumn("rank", rank).select(*PLATFORM_KEYS, "n", "mean", "stddev", "cv", "rank")

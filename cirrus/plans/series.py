@@ -24,14 +24,18 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct non-null samples of well-formed series, materialized once.
+    """Distinct non-null samples of well-formed series, written once for reports that read them repeatedly.
 
-    The reports read the samples in several branches (statistics, medians, buckets);
-    a reliable checkpoint in the shared checkpoint folder lets every branch read the
-    de-duplicated rows instead of repeating the scan and the shuffle.
+    A reliable checkpoint in the shared checkpoint folder lets every branch of a report
+    read the de-duplicated rows instead of repeating the scan and the shuffle.
     """
     checkpoint_root(spark)
-    return ops.clean_samples(ms.load_measurements(feed(spark, tables_dir))).checkpoint()
+    return samples_once(spark, tables_dir).checkpoint()
+
+
+def samples_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same samples for reports that need them in a single pass."""
+    return ops.clean_samples(ms.load_measurements(feed(spark, tables_dir)))
 
 
 def load_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,17 +61,17 @@ def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_to_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platform means per metric relative to the suite's baseline platform."""
-    return ops.compare_to_baseline(samples(spark, tables_dir))
+    return ops.compare_to_baseline(samples_once(spark, tables_dir))
 
 
 def compare_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequential against random disk figures per platform."""
-    return ops.compare_metrics(samples(spark, tables_dir), "disk-sequential", "disk-random")
+    return ops.compare_metrics(samples_once(spark, tables_dir), "disk-sequential", "disk-random")
 
 
 def rank_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platforms ranked per suite and metric."""
-    return ops.rank_platforms(samples(spark, tables_dir))
+    return ops.rank_platforms(samples_once(spark, tables_dir))
 
 
 def find_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def platform_spike_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_dips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of two or more samples more than 3% below their series median."""
-    return ops.find_dips(samples(spark, tables_dir), threshold=0.03, min_len=2)
+    return ops.find_dips(samples_once(spark, tables_dir), threshold=0.03, min_len=2)
 
 
 def platform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,17 +96,17 @@ def platform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def platform_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platforms ranked by how steady their figures are (coefficient of variation)."""
-    return ops.platform_consistency(samples(spark, tables_dir))
+    return ops.platform_consistency(samples_once(spark, tables_dir))
 
 
 def approx_series_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of every series."""
-    return ops.approx_series_quantiles(samples(spark, tables_dir))
+    return ops.approx_series_quantiles(samples_once(spark, tables_dir))
 
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holes of more than 1.5 hours in the hourly series."""
-    return ops.series_gaps(samples(spark, tables_dir), max_step=5400)
+    return ops.series_gaps(samples_once(spark, tables_dir), max_step=5400)
 
 
 def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily level of every series."""
-    return ops.daily_series_summary(samples(spark, tables_dir))
+    return ops.daily_series_summary(samples_once(spark, tables_dir))
 
 
 def _history_with_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

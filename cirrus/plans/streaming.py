@@ -50,6 +50,14 @@ def streaming_replica_coverage(spark: SparkSession, tables_dir: str) -> DataFram
     return read_latest(spark, table)
 
 
+def backend_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a backend stopped answering while its deployment went on serving."""
+    table, checkpoint = _folders(spark, "backend_outages")
+    deployments = spark.read.parquet(table_path(tables_dir, "deployments"))
+    st.backend_outage_stream(st.file_stream(spark, tables_dir, st.REPLY_SCHEMA, "replies.parquet"), deployments, table, checkpoint)
+    return read_latest(spark, table)
+
+
 # Oracle statements (DuckDB): after the whole feed, each output equals its batch report.
 def _oracles() -> dict[str, str]:
     samples = series._SAMPLES
@@ -70,3 +78,10 @@ INGEST_MEASUREMENTS_SQL = _SQL["ingest"]
 STREAMING_SERIES_SUMMARY_SQL = _SQL["summary"]
 STREAMING_WORD_COUNT_SQL = _SQL["words"]
 STREAMING_REPLICA_COVERAGE_SQL = _SQL["coverage"]
+BACKEND_OUTAGES_SQL = f"""
+WITH p AS (SELECT r.*, d.backends, row_number() OVER (PARTITION BY deployment ORDER BY sent_at, request_id) AS pos,
+                  count(*) OVER (PARTITION BY deployment) AS total FROM {routes._PARSED} r JOIN deployments d USING (deployment)),
+g AS (SELECT *, lead(pos) OVER w AS following, lead(sent_at) OVER w AS back FROM p WINDOW w AS (PARTITION BY deployment, backend ORDER BY pos))
+SELECT deployment, backend, request_id AS last_request, sent_at AS last_seen, back, (coalesce(following, total + 1) - pos - 1)::BIGINT AS missed
+FROM g WHERE missed > 10 * backends
+"""

@@ -29,9 +29,14 @@ def _published(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def latest(spark: SparkSession, table: str) -> Row | None:
-    """Number and folder of the newest version, the one published first if writers collided; None for a new table."""
+def latest(spark: SparkSession, table: str, below: int | None = None) -> Row | None:
+    """Number and folder of the newest version, the one published first if writers collided; None if there is none.
+
+    With ``below``, only versions of a smaller number count.
+    """
     lines = _published(spark, table)
+    if lines is not None and below is not None:
+        lines = lines.where(F.col("version") < below)
     at = F.col("_metadata.file_modification_time")
     return None if lines is None else lines.orderBy(F.desc("version"), at, "folder").first()
 
@@ -53,8 +58,8 @@ def publish(rows: DataFrame, table: str, version: int, refuse_second: bool = Fal
     spark = rows.sparkSession
     folder = f"{uuid.uuid4().hex}/version={version}"
     rows.write.mode("errorifexists").parquet(f"{table}/{folder}")
-    line = spark.createDataFrame([(version, folder)], PUBLISHED_SCHEMA)
-    line.coalesce(1).write.mode("append").parquet(f"{table}/published")
+    line = spark.range(0, 1, 1, 1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+    line.write.mode("append").parquet(f"{table}/published")
     if refuse_second and _published(spark, table).where(F.col("version") == version).count() > 1:
         raise VersionConflict(f"version {version} of {table} was published by another writer")
     return f"{table}/{folder}"

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cirrus.functions.replies import reply_part, reply_parses, trimmed_reply
 from cirrus.functions.series import SERIES_KEYS, mean
 from cirrus.functions.text import words
-from cirrus.operators.routes import coverage_report
+from cirrus.operators.routes import LAST_REPLIES, coverage_report, outage_step
 from cirrus.sources import versions
 from cirrus.sources.measurements import FEED_SCHEMA, SAMPLE_COLUMNS, load_measurements, store_batch, unstored_samples
 
@@ -204,3 +204,31 @@ def replica_coverage_stream(stream: DataFrame, deployments: DataFrame, table: st
         return coverage_report(counts, deployments)
 
     _publish_each_batch(state, table, checkpoint, finish=report)
+
+
+def backend_outage_stream(stream: DataFrame, deployments: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the list of backend outages current in ``table`` while requests stream in by the time they were sent.
+
+    After each micro-batch the table lists all outages, those that still last with a null
+    ``back``. What the next batch needs is published beside it, in ``<table>-state``: one row
+    per backend. A replayed batch starts from the versions before it.
+    """
+    state = f"{table}-state"
+
+    def carry_on(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known, listed = (versions.latest(spark, t, below=batch_id) for t in (state, table))
+        last = spark.read.parquet(f"{state}/{known['folder']}") if known else spark.createDataFrame([], LAST_REPLIES)
+        ended, lasting, newest = outage_step(batch, last, deployments)
+        if listed:
+            ended = spark.read.parquet(f"{table}/{listed['folder']}").where(F.col("back").isNotNull()).unionByName(ended)
+        versions.publish(newest, state, batch_id)
+        versions.publish(ended.unionByName(lasting), table, batch_id)
+
+    query = (
+        stream.writeStream.foreachBatch(carry_on)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)

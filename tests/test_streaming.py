@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from decimal import Decimal
 import pytest
 
+from cirrus.operators import routes
 from cirrus.plans import streaming as jobs
 from cirrus.sources.measurements import append_measurements, read_measurement_table
 from cirrus.sources.versions import read_latest
@@ -23,6 +25,7 @@ from conftest import assert_same_rows, oracle
         (jobs.streaming_series_summary, jobs.STREAMING_SERIES_SUMMARY_SQL),
         (jobs.streaming_word_count, jobs.STREAMING_WORD_COUNT_SQL),
         (jobs.streaming_replica_coverage, jobs.STREAMING_REPLICA_COVERAGE_SQL),
+        (jobs.backend_outages, jobs.BACKEND_OUTAGES_SQL),
     ],
 )
 def test_streaming_jobs_match_sql(spark, small_dir, job, sql):
@@ -135,3 +138,29 @@ def test_ingest_reads_folder_tables_and_shares_its_table(spark, small_dir, tmp_p
     stored = [tuple(r) for r in read_measurement_table(spark, table).collect()]
     assert ("", "n1", "kvm", "cpu", 5, Decimal("1.500")) in stored
     assert_same_rows([r for r in stored if r[1] != "n1" or r[0]], oracle(small_dir, jobs.INGEST_MEASUREMENTS_SQL))
+
+
+def test_outages_do_not_depend_on_batches(spark, mid_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staged = deliver(os.path.join(mid_dir, "replies.parquet"), str(landing), "replies", "sent_at", 4)
+    deployments = spark.read.parquet(os.path.join(mid_dir, "deployments.parquet"))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    for path in staged:
+        release(path)
+        st.backend_outage_stream(st.file_stream(spark, str(landing), st.REPLY_SCHEMA), deployments, table, checkpoint)
+    assert_same_rows(read_latest(spark, table).collect(), oracle(mid_dir, jobs.BACKEND_OUTAGES_SQL))
+
+
+def test_outage_ends_when_the_backend_returns(spark):
+    # Made-up replies: b2 answers once, then b1 alone 21 times, then b2 again.
+    deployments = spark.createDataFrame([("d", 2)], "deployment string, backends int")
+    backends = ["b2", *["b1"] * 21, "b2"]
+    text = "Hello! You are 10.0.0.1 and requested / from 10.0.0.2 ({})"
+    rows = [(i, "d", "f", text.format(b), datetime(2026, 1, 1, 0, 0, i)) for i, b in enumerate(backends)] + [(99, "d", "f", None, datetime(2026, 1, 1))]
+    table = spark.createDataFrame(rows, st.REPLY_SCHEMA)
+    last = spark.createDataFrame([], routes.LAST_REPLIES)
+    ended, lasting, last = routes.outage_step(table.where("request_id < 22 OR request_id = 99"), last, deployments)
+    assert ended.count() == 0 and [(r.backend, r.last_request, r.back, r.missed) for r in lasting.collect()] == [("b2", 0, None, 21)]
+    ended, lasting, _ = routes.outage_step(table.where("request_id = 22"), last, deployments)
+    assert lasting.count() == 0 and [(r.last_request, r.back, r.missed) for r in ended.collect()] == [(0, datetime(2026, 1, 1, 0, 0, 22), 21)]
