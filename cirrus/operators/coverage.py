@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from cirrus.operators import clustering as km
 
+ROWS_AT_ONCE = 500_000
+
 
 def _half(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
     """Lower hull of points in ascending order, without the last one."""
@@ -44,6 +46,18 @@ def hull_area(corners: np.ndarray) -> float:
     return float(abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))) / 2)
 
 
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches put together to about ``ROWS_AT_ONCE`` rows, so that hulls are worked out less often."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= ROWS_AT_ONCE:
+            yield pd.concat(waiting)
+            waiting = []
+    if waiting:
+        yield pd.concat(waiting)
+
+
 def cluster_extents(labelled: DataFrame, radius: float) -> DataFrame:
     """``(centroid_id, n, area, share)`` of clusters, from their points ``(centroid_id, x, y, distance)``.
 
@@ -52,8 +66,8 @@ def cluster_extents(labelled: DataFrame, radius: float) -> DataFrame:
     """
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[int, tuple[np.ndarray, int, int]] = {}
-        for batch in batches:
-            for label, own in batch.groupby("centroid_id"):
+        for rows in _joined(batches):
+            for label, own in rows.groupby("centroid_id"):
                 hull, n, near = held.get(label, (np.zeros((0, 2)), 0, 0))
                 found = np.vstack([hull, own[["x", "y"]].to_numpy()])
                 held[label] = convex_hull(found[:, 0], found[:, 1]), n + len(own), near + int((own["distance"] <= radius).sum())
