@@ -13,6 +13,8 @@ SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Hash seeds of which each source uses the one that brings it closest to its target.
 SEEDS = 16
+#: The table of sources, of about 100 bytes each, is sent to every task up to this many rows.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -53,6 +55,39 @@ def _draw(key: Column, seed: Column) -> Column:
     return F.pmod(F.xxhash64(seed, key), F.lit(1 << 40)) / float(1 << 40)
 
 
+def _copies(key: Column, rate: Column, seed: Column) -> Column:
+    """How often a document is taken: the whole part of the rate, and once more by a draw for the rest."""
+    return (F.floor(rate) + F.when(_draw(key, seed) < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+
+
+def _with_source(rows: DataFrame, source: Column, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source, and without those of unknown sources.
+
+    The rows stay in place while the table of sources is small enough to go to every task.
+    """
+    if sources.count() <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
+    return rows.join(sources, source.eqNullSafe(F.col("planned_source")))
+
+
+def _plan_sources(sizes: DataFrame, **settings) -> DataFrame:
+    """``(planned_source, source_size, target, rate, seed)`` from rows with ``doc_id``, ``source`` and ``size``."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = durable(source_targets(sizes, **settings).withColumnRenamed("source", "planned_source").withColumn("rate", rate))
+    fraction = F.col("rate") - F.floor("rate")
+    key = F.col("doc_id").cast("string")
+    extra = [F.sum(F.when(_draw(key, F.lit(s)) < fraction, F.col("size")).otherwise(0)).alias(f"s{s}") for s in range(SEEDS)]
+    columns = [F.first(c).alias(c) for c in ("source_size", "target", "rate")]
+    drawn = _with_source(sizes, F.col("source"), targets).groupBy("planned_source").agg(*columns, *extra)
+    wanted = fraction * F.col("source_size")
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"s{s}") - wanted), F.lit(s).alias("seed")) for s in range(SEEDS)]))
+    return durable(drawn.select("planned_source", "source_size", "target", "rate", best["seed"].alias("seed")))
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    return durable(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+
+
 def plan_copies(documents: DataFrame, **settings) -> DataFrame:
     """How often each document enters the mix.
 
@@ -64,31 +99,19 @@ def plan_copies(documents: DataFrame, **settings) -> DataFrame:
     0; a source of nothing else has rate 0. Reruns give the same copies, and rows that
     repeat an id are drawn alike. ``settings`` are those of :func:`source_targets`.
     """
-    sizes = durable(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    targets = durable(source_targets(sizes, **settings)).withColumn(
-        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    )
-    same = sizes["source"].eqNullSafe(targets["source"])
-    rated = sizes.join(targets, same).drop(targets["source"])
-    fraction = F.col("rate") - F.floor("rate")
-    key = F.col("doc_id").cast("string")
-    extra = [F.sum(F.when(_draw(key, F.lit(s)) < fraction, F.col("size")).otherwise(0)).alias(f"s{s}") for s in range(SEEDS)]
-    misses = rated.groupBy("source").agg(F.first(fraction * F.col("source_size")).alias("wanted"), *extra)
-    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"s{s}") - F.col("wanted")), F.lit(s).alias("seed")) for s in range(SEEDS)]))
-    seeds = misses.select(F.col("source").alias("seeded"), best["seed"].alias("seed"))
-    copies = F.floor("rate") + F.when(_draw(key, F.col("seed")) < fraction, 1).otherwise(0)
-    return rated.join(seeds, F.col("source").eqNullSafe(F.col("seeded"))).select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
-    )
+    sizes = _sizes(documents)
+    planned = _with_source(sizes, F.col("source"), _plan_sources(sizes, **settings))
+    copies = _copies(F.col("doc_id").cast("string"), F.col("rate"), F.col("seed"))
+    return planned.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix(documents: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: ``documents`` with every row repeated as :func:`plan_copies` decides.
 
-    All columns stay as they are. Rows that repeat an id are repeated alike.
+    All columns stay as they are. Rows that repeat an id are repeated alike. The copies
+    follow from a row's id and its source's plan, so texts are repeated where they are read.
     """
-    plan = plan_copies(documents, **settings).where("copies > 0")
-    taken = plan.groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
     rows = documents.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
-    return rows.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    planned = _with_source(rows, F.col("row.source"), _plan_sources(_sizes(documents), **settings))
+    copies = _copies(F.col("row.doc_id").cast("string"), F.col("rate"), F.col("seed"))
+    return planned.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")

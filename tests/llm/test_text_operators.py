@@ -219,6 +219,47 @@ def test_licenses_named_in_one_line(spark):
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == [*named.values()] * 2
 
 
+def test_notices_match_brute_force_containment(spark):
+    rng = random.Random(9)
+    # Public notices with made-up changes: single words replaced, or the end cut off.
+    texts = []
+    for _, notice in licenses.NOTICES:
+        for changes in (0, 1, 1, 1, 2, 3):
+            words = notice.split()
+            for _ in range(changes):
+                words[rng.randrange(len(words))] = "changed"
+            texts.append(" ".join(["before"] * 90 + words + ["after"] * 50))
+        texts.append(notice[: len(notice) * 7 // 8])
+
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    wanted = {}
+    for i, text in enumerate(texts):
+        for j, (_, notice) in enumerate(licenses.NOTICES):
+            known = shingles(notice)
+            share = len(known & shingles(text)) / len(known) if known else 0
+            if share >= licenses.MIN_CONTAINMENT:
+                wanted[i, j] = pytest.approx(share)
+    templates = licenses.notice_templates(spark)
+    notices = {t["template"] for t in templates if t["shingles"]}
+    found = licenses.find_licenses(_documents(spark, texts), templates).collect()
+    assert {(r.doc_id, r.template): r.containment for r in found if r.template in notices} == wanted and len(wanted) > 10
+
+
+def test_statements_across_windows_and_in_a_row(spark):
+    line = "under the GPL, version 2 or later or the MIT License, or CC BY 4.0"
+    texts = ["w " * i + line for i in range(60)] + ["or the MIT License", "under the GPL v2 but or the MIT License", "the " * 20_000 + line]
+    found = licenses.find_licenses(_documents(spark, texts), licenses.notice_templates(spark)).collect()
+    held = [{r.license for r in found if r.doc_id == i} for i in range(len(texts))]
+    every = {"GPL-2.0-or-later", "MIT", "CC-BY-4.0"}
+    assert held == [every] * 60 + [set(), {"GPL-2.0-only"}, every]
+    repeated = spark.createDataFrame([(None, line)] * 3 + [(1, None), (1, "")], "doc_id long, text string")
+    assert licenses.find_licenses(repeated, licenses.notice_templates(spark)).count() == 3
+    assert licenses.find_licenses(repeated.limit(0), licenses.notice_templates(spark)).count() == 0
+
+
 def test_long_tokens_are_scanned_in_linear_time(spark):
     # A made-up file embedded in a text as one token of a million characters.
     token = "".join(random.Random(8).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1_000_000))
