@@ -93,6 +93,22 @@ def test_mix_meets_targets_and_repeats_rows(spark):
     assert mixing.plan_copies(documents.limit(0)).count() == 0
 
 
+def test_mix_targets_match_refilling_by_hand(spark):
+    sizes = {"a": 10, "b": 500, "c": 40, "d": 0, "e": 900, "f": 30, None: 70}
+    weights = dict(zip(sizes, itertools.cycle([3, 1, 2])))
+    targets, open_sources = {}, set(sizes)
+    while True:
+        level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights[s] for s in open_sources)
+        full = {s for s in open_sources if level * weights[s] > 2 * sizes[s]}
+        if not full:
+            break
+        targets |= {s: 2 * sizes[s] for s in full}
+        open_sources -= full
+    targets |= {s: level * weights[s] for s in open_sources}
+    rows = mixing.source_targets(spark.createDataFrame([*sizes.items()], "source string, size long")).collect()
+    assert {r.source: r.target for r in rows} == pytest.approx(targets)
+
+
 def test_encoding_is_exact(spark):
     ranks = bpe.read_ranks(bpe.ranks_path())
     library = tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
