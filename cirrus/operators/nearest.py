@@ -290,7 +290,7 @@ def label_points(points: DataFrame, centroids: Centroids) -> DataFrame:
             x = batch["x"].to_numpy(dtype=np.float64)
             y = batch["y"].to_numpy(dtype=np.float64)
             j, d = nearest(x, y, c, ready)
-            ids = np.where(j >= 0, c.ids[np.maximum(j, 0)], -1).astype("int32")
+            ids = np.append(c.ids, -1)[j].astype("int32")
             yield pd.DataFrame({"x": x, "y": y, "centroid_id": ids, "distance": d})
 
     return points.select("x", "y").mapInPandas(label, LABELLED_SCHEMA)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.operators import clustering as km
-from cirrus.operators import coverage
+from cirrus.operators import coverage, gaps
 from cirrus.operators import towers as tw
 from cirrus.plans.towers import cells, upsert_catalogue
-from cirrus.session import workspace
+from cirrus.session import checkpoint_root, workspace
 from cirrus.sources import delimited, versions
 
 log = logging.getLogger(__name__)
@@ -156,6 +156,19 @@ def tower_cluster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.cluster_coverage(tw.select_points(records), tw.select_seeds(records), radius=0.02, iterations=10)
 
 
+def lte_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas whose GSM and UMTS towers have no LTE tower within 0.02 degrees.
+
+    Of each area: the number of its towers, and the tower farthest from any LTE tower, where a
+    new one is needed most. Only the current record of every tower counts.
+    """
+    accepted, _ = tw.validate_towers(cells(spark, tables_dir))
+    checkpoint_root(spark)
+    current = tw.latest_towers(accepted).select("radio", F.col("lon").alias("x"), F.col("lat").alias("y")).checkpoint()
+    found = gaps.coverage_gaps(tw.filter_radio(current, tw.POINT_RADIOS), tw.filter_radio(current, ["LTE"]), radius=0.02)
+    return found.select(F.col("x").alias("lon"), F.col("y").alias("lat"), F.col("n").alias("towers"), "distance")
+
+
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = cells(spark, tables_dir)
     return km.label_with_seeds(tw.select_points(records), tw.select_seeds(records))
@@ -268,3 +281,25 @@ SELECT radio, mcc, net, area, cell, unit, lon, lat, centroid_id FROM {_CURRENT}
 JOIN (SELECT DISTINCT * FROM ({kmeans_sql(10).replace('towers t', _CURRENT)})) c ON t.lon = c.x AND t.lat = c.y
 WHERE {_POINTS}
 """
+_GAP_LINK = "sqrt((a.lon - b.lon) * (a.lon - b.lon) + (a.lat - b.lat) * (a.lat - b.lat))"
+LTE_COVERAGE_GAPS_SQL = f"""
+WITH RECURSIVE towers_now AS MATERIALIZED (SELECT radio, lon, lat FROM {_CURRENT}),
+lte AS MATERIALIZED (SELECT DISTINCT lon, lat FROM towers_now WHERE radio = 'LTE'),
+spots AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY lon, lat) AS id, * FROM (
+    SELECT a.lon, a.lat, a.n, min({_GAP_LINK}) AS distance
+    FROM (SELECT lon, lat, count(*) AS n FROM towers_now WHERE radio IN ('GSM', 'UMTS') GROUP BY ALL) a LEFT JOIN lte b ON TRUE
+    GROUP BY ALL)
+  WHERE distance IS NULL OR distance > 0.02),
+links AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM spots a JOIN spots b
+  ON b.lon BETWEEN a.lon - 0.021 AND a.lon + 0.021 AND {_GAP_LINK} <= 0.02),
+gaps(id, gap) USING KEY (id) AS (
+  SELECT id, id FROM spots
+  UNION
+  SELECT l.b, min(g.gap) FROM gaps g JOIN links l ON l.a = g.id JOIN recurring.gaps known ON known.id = l.b
+  WHERE g.gap < known.gap GROUP BY l.b)
+SELECT first(lon ORDER BY distance DESC, lon, lat) AS lon, first(lat ORDER BY distance DESC, lon, lat) AS lat,
+       sum(n)::BIGINT AS towers, max(distance) AS distance
+FROM spots JOIN gaps USING (id) GROUP BY gap
+"""

@@ -61,6 +61,13 @@ def test_no_seeds(spark):
     assert clustered(spark, mnc=[3], iterations=2) == [(-1, 7.0)]
 
 
+def test_labels_without_seeds(spark):
+    points = spark.createDataFrame([(1.0, 2.0)] * 2, "x double, y double")
+    none = spark.createDataFrame([], "centroid_id int, cx double, cy double")
+    found = km.label_with_seeds(points, none).collect()
+    assert [(r.x, r.y, r.centroid_id, r.distance) for r in found] == [(1.0, 2.0, -1, None)] * 2
+
+
 def test_shared_seed_ids_merge(spark):
     rows = [r if r[2] != 20 else ("LTE", 2, 10, 10.0) for r in SMALL]
     assert centroids(spark, rows, iterations=1) == {10: 4.4}
