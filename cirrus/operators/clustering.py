@@ -49,15 +49,15 @@ class Fit:
 def prepare_points(points: DataFrame) -> DataFrame:
     """Points (x, y) cached for repeated rounds, range-partitioned by position.
 
-    Each task then holds a compact area, which keeps the tiled nearest search
-    tight; a random tie-break spreads even a single crowded position over several
-    tasks. At least one partition per core is used.
+    Each task then holds a strip of the area in order, so that points searched for
+    together lie close to each other; a random tie-break spreads even a single crowded
+    position over several tasks. At least one partition per core is used.
     """
     spark = points.sparkSession
     cores = spark.sparkContext.defaultParallelism
     pts = points.select("x", "y")
     parts = max(cores, pts.rdd.getNumPartitions())
-    pts = pts.repartitionByRange(parts, "x", "y", F.rand(seed=17))
+    pts = pts.repartitionByRange(parts, "x", "y", F.rand(seed=17)).sortWithinPartitions("x")
     return pts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -269,8 +269,17 @@ def cell_cluster(
     return labels
 
 
-def cost_by_round(points: DataFrame, seeds: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> list[RoundStats]:
-    """Clusters and total squared distance of each of the iterations + 1 assignments."""
+def cost_by_round(
+    points: DataFrame,
+    seeds: DataFrame,
+    iterations: int = 10,
+    max_broadcast: int = MAX_BROADCAST_CENTROIDS,
+    cached: bool = False,
+) -> list[RoundStats]:
+    """Clusters and total squared distance of each of the iterations + 1 assignments.
+
+    ``cached`` says that ``points`` come from ``prepare_points`` and stay cached for the caller.
+    """
     start = _broadcastable(seeds, max_broadcast)
     if start is None:
         fit = fit_spatial(points, seeds, iterations)
@@ -278,12 +287,13 @@ def cost_by_round(points: DataFrame, seeds: DataFrame, iterations: int = 10, max
             return fit.history + [spatial_round_stats(fit, iterations + 1)]
         finally:
             fit.indexed.unpersist()
-    pts = prepare_points(points)
+    pts = points if cached else prepare_points(points)
     try:
         fit = fit_centroids(pts, start, iterations, cached=True)
         return fit.history + [final_round_stats(pts, fit.centroids, iterations + 1)]
     finally:
-        pts.unpersist()
+        if not cached:
+            pts.unpersist()
 
 
 @dataclass
@@ -300,17 +310,22 @@ def cost_by_cap(points: DataFrame, seeds: DataFrame, caps: Sequence[int], iterat
     """Final clusters and total squared distance for several seed caps, and without a cap.
 
     A cap keeps the first seeds in ascending (centroid_id, cx, cy). Caps that keep every
-    seed repeat the run without a cap, so that run is made once for all of them.
+    seed repeat the run without a cap, so that run is made once for all of them. All runs
+    share the cached points.
     """
     total = seeds.count()
     runs: dict[int, RoundStats] = {}
     found = []
-    for k in [*caps, 0]:
-        used = min(k or total, total)
-        if used not in runs:
-            kept = seeds if used == total else seeds.orderBy("centroid_id", "cx", "cy").limit(used)
-            runs[used] = cost_by_round(points, kept, iterations)[-1]
-        found.append(CapCost(k, used, runs[used].clusters, runs[used].sse or 0.0))
+    pts = prepare_points(points)
+    try:
+        for k in [*caps, 0]:
+            used = min(k or total, total)
+            if used not in runs:
+                kept = seeds if used == total else seeds.orderBy("centroid_id", "cx", "cy").limit(used)
+                runs[used] = cost_by_round(pts, kept, iterations, cached=True)[-1]
+            found.append(CapCost(k, used, runs[used].clusters, runs[used].sse or 0.0))
+    finally:
+        pts.unpersist()
     return found
 
 

@@ -1,8 +1,8 @@
 """Nearest-centroid assignment against a broadcast set of centroids.
 
 Points stay where they are: each task receives the centroids once (a broadcast
-variable of three NumPy arrays) and scans its points in Arrow batches, comparing a
-block of points against all centroids at a time. No step shuffles points.
+variable of NumPy arrays) and scans its points in large batches, comparing each group of
+close points with the centroids that can win there. No step shuffles points.
 
 Rules: planar distance sqrt((x-cx)^2 + (y-cy)^2) on the raw coordinates; the
 smallest distance wins and equal distances go to the lowest id; a distance that
@@ -25,10 +25,11 @@ MAX_BROADCAST_CENTROIDS = 2_000_000
 # Distances are evaluated for at most this many point-centroid pairs at once.
 _PAIRS_PER_BLOCK = 2_000_000
 _DOUBLE_MAX = np.finfo(np.float64).max
-# Centroid sets up to this size are compared with every point in full.
-_FULL_COMPARE = 32
-# Points per tile of the pruned search.
-_TILE = 256
+# Point-centroid pairs that are compared sooner than split further, and points too few to split.
+_FEW_PAIRS = 30_000
+_LEAST_SPLIT = 16
+# Points that are searched for together: pruning pays off the more, the closer they lie.
+ROWS_AT_ONCE = 500_000
 
 
 class TooManyCentroids(ValueError):
@@ -87,170 +88,86 @@ def _brute(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tupl
     step = max(1, _PAIRS_PER_BLOCK // k)
     for start in range(0, n, step):
         stop = min(n, start + step)
-        dx = x[start:stop, None] - cx[None, :]
-        dy = y[start:stop, None] - cy[None, :]
-        d = np.sqrt(dx * dx + dy * dy)
-        d[~(d < _DOUBLE_MAX)] = np.inf
+        d = x[start:stop, None] - cx
+        dy = y[start:stop, None] - cy
+        d *= d
+        dy *= dy
+        d += dy
+        np.sqrt(d, out=d)
+        rows = np.arange(stop - start)
         j = np.argmin(d, axis=1)
-        best = d[np.arange(stop - start), j]
-        won = np.isfinite(best)
+        if np.isnan(d[rows, j]).any():
+            # A NaN comes first in argmin, but never wins.
+            d[np.isnan(d)] = np.inf
+            j = np.argmin(d, axis=1)
+        best = d[rows, j]
+        won = best < _DOUBLE_MAX
         index[start:stop] = np.where(won, j, -1)
         dist[start:stop] = np.where(won, best, np.nan)
     return index, dist
 
 
-def _spread_bits(v: np.ndarray) -> np.ndarray:
-    v = v.astype(np.uint64) & np.uint64(0xFFFF)
-    v = (v | (v << np.uint64(8))) & np.uint64(0x00FF00FF)
-    v = (v | (v << np.uint64(4))) & np.uint64(0x0F0F0F0F)
-    v = (v | (v << np.uint64(2))) & np.uint64(0x33333333)
-    v = (v | (v << np.uint64(1))) & np.uint64(0x55555555)
-    return v
+def _pruned(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact nearest centroid for finite points and centroids, comparing each point only with centroids near it.
 
-
-def _z_order(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Order of points along a Z-curve over their bounding box, so nearby points sit together."""
-    def grid(v):
-        lo, hi = v.min(), v.max()
-        span = hi - lo
-        if not np.isfinite(span) or span <= 0:
-            return np.zeros(len(v), dtype=np.uint64)
-        return np.clip((v - lo) / span * 65535.0, 0, 65535).astype(np.uint64)
-
-    code = _spread_bits(grid(x)) | (_spread_bits(grid(y)) << np.uint64(1))
-    return np.argsort(code, kind="stable")
-
-
-class _CentroidGrid:
-    """Density-following grid over centroid positions for box lookups.
-
-    Strips hold equal numbers of centroids by x, and each strip is cut into blocks
-    holding equal numbers by y, so a cell holds about four centroids wherever they
-    crowd.
-    """
-
-    def __init__(self, cx: np.ndarray, cy: np.ndarray):
-        k = len(cx)
-        side = max(1, int(np.sqrt(k / 4)))
-        by_x = np.sort(cx)
-        self.xb = by_x[(np.arange(1, side) * k) // side] if side > 1 else np.zeros(0)
-        strip = np.searchsorted(self.xb, cx, side="right")
-        self.yb = np.zeros((side, max(0, side - 1)))
-        block = np.zeros(k, dtype=np.int64)
-        for s_ in range(side):
-            rows = np.nonzero(strip == s_)[0]
-            if len(rows) and side > 1:
-                ys = np.sort(cy[rows])
-                self.yb[s_] = ys[np.minimum((np.arange(1, side) * len(ys)) // side, len(ys) - 1)]
-                block[rows] = np.searchsorted(self.yb[s_], cy[rows], side="right")
-        self.side = side
-        key = strip.astype(np.int64) * side + block
-        self.order = np.argsort(key, kind="stable")
-        self.keys = key[self.order]
-        span = max(float(cx.max() - cx.min()), float(cy.max() - cy.min()))
-        self.step = span / side if span > 0 else 1.0
-
-    def near(self, bx0: float, bx1: float, by0: float, by1: float) -> np.ndarray:
-        """Positions of every centroid in the cells overlapping the box: a superset of those inside it."""
-        s0 = int(np.searchsorted(self.xb, bx0, side="left"))
-        s1 = int(np.searchsorted(self.xb, bx1, side="right"))
-        lo_keys, hi_keys = [], []
-        for s_ in range(s0, s1 + 1):
-            b0 = int(np.searchsorted(self.yb[s_], by0, side="left"))
-            b1 = int(np.searchsorted(self.yb[s_], by1, side="right"))
-            lo_keys.append(s_ * self.side + b0)
-            hi_keys.append(s_ * self.side + b1)
-        lo = np.searchsorted(self.keys, np.asarray(lo_keys), side="left")
-        hi = np.searchsorted(self.keys, np.asarray(hi_keys), side="right")
-        sizes = hi - lo
-        total = int(sizes.sum())
-        if total == 0:
-            return np.zeros(0, dtype=np.int64)
-        starts = np.repeat(lo - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-        return self.order[starts + np.arange(total)]
-
-
-def _pruned(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray, grid: _CentroidGrid | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Exact nearest centroid for finite points, comparing each tile only with centroids that can win.
-
-    Points are cut into tiles of consecutive points along a Z-curve. For a tile,
-    a few centroids found in the grid cells around the tile's centre bound every
-    point's nearest distance; the largest such bound R means any possible winner
-    (or tie) lies inside the tile's box grown by R. The grid yields the centroids
-    of that box, and only they are compared, by the same formula and tie rule as
-    the full comparison. No step touches all centroids, so a tile costs about the
-    same for a thousand or a million centroids.
+    The points' bounding box is halved again and again. A half keeps only the centroids
+    whose least distance to its box is not above the smallest greatest distance of any of
+    them, so every possible winner and tie stays. Once few pairs are left, they are compared
+    by the same formula and tie rule as in the full comparison. The work per point hardly
+    depends on the number of centroids, however points and centroids crowd.
     """
-    n = len(x)
-    index = np.full(n, -1, dtype=np.int64)
-    dist = np.full(n, np.nan)
-    grid = grid or _CentroidGrid(cx, cy)
-    order = _z_order(x, y)
-    # Smaller tiles when centroids outnumber points, so a grown tile box holds few centroids.
-    tile = int(min(_TILE, max(8, _TILE * n // max(1, len(cx)))))
-    for start in range(0, n, tile):
-        sel = order[start:start + tile]
-        px, py = x[sel], y[sel]
+    index = np.full(len(x), -1, dtype=np.int64)
+    dist = np.full(len(x), np.nan)
+    waiting = [(np.arange(len(x)), x, y, np.arange(len(cx)), cx, cy)]
+    while waiting:
+        rows, px, py, rivals, qx, qy = waiting.pop()
         x0, x1, y0, y1 = px.min(), px.max(), py.min(), py.max()
-        mx, my = (x0 + x1) / 2, (y0 + y1) / 2
-        guess = grid.near(mx, mx, my, my)
-        step = grid.step
-        while len(guess) == 0:
-            guess = grid.near(mx - step, mx + step, my - step, my + step)
-            step *= 2
-        if len(guess) > 64:
-            gap = (cx[guess] - mx) ** 2 + (cy[guess] - my) ** 2
-            guess = guess[np.argpartition(gap, 63)[:64]]
-        bound = np.sqrt((px[:, None] - cx[guess]) ** 2 + (py[:, None] - cy[guess]) ** 2).min(axis=1).max()
-        if not np.isfinite(bound):
-            j, d = _brute(px, py, cx, cy)
-        else:
-            reach = bound * (1 + 1e-9) + 1e-300
-            bx0, bx1, by0, by1 = x0 - reach, x1 + reach, y0 - reach, y1 + reach
-            cand = grid.near(bx0, bx1, by0, by1)
-            cand = np.sort(cand[(cx[cand] >= bx0) & (cx[cand] <= bx1) & (cy[cand] >= by0) & (cy[cand] <= by1)])
-            j, d = _brute(px, py, cx[cand], cy[cand])
-            j = np.where(j >= 0, cand[np.maximum(j, 0)], -1)
-        index[sel] = j
-        dist[sel] = d
+        left, right, below, above = qx - x0, x1 - qx, qy - y0, y1 - qy
+        farthest = np.maximum(left, right) ** 2 + np.maximum(below, above) ** 2
+        least = np.minimum(np.minimum(left, right), 0.0) ** 2 + np.minimum(np.minimum(below, above), 0.0) ** 2
+        near = np.nonzero(least <= farthest.min() * (1 + 1e-9) + 1e-300)[0]
+        rivals, qx, qy = rivals[near], qx[near], qy[near]
+        if len(rows) > _LEAST_SPLIT and len(rivals) > 1 and len(rows) * len(rivals) > _FEW_PAIRS:
+            along, low, high = (px, x0, x1) if x1 - x0 > y1 - y0 else (py, y0, y1)
+            first = along <= low + (high - low) / 2
+            if not first.all():
+                waiting += [(rows[half], px[half], py[half], rivals, qx, qy) for half in (np.nonzero(first)[0], np.nonzero(~first)[0])]
+                continue
+        j, dist[rows] = _brute(px, py, qx, qy)
+        index[rows] = np.where(j >= 0, rivals[j], -1)
     return index, dist
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """Centroids with finite coordinates and their grid, built once and reused for every batch."""
+    """Positions in a centroid set of those that can win, found once and reused for every batch."""
 
     usable: np.ndarray
-    grid: _CentroidGrid | None
 
 
 def prepare(c: Centroids) -> Prepared:
+    """Set aside centroids with a non-finite coordinate and those at the position of one with a lower id."""
     usable = np.nonzero(np.isfinite(c.xs) & np.isfinite(c.ys))[0]
-    grid = _CentroidGrid(c.xs[usable], c.ys[usable]) if len(usable) > _FULL_COMPARE else None
-    return Prepared(usable, grid)
+    order = usable[np.lexsort((c.ys[usable], c.xs[usable]))]
+    moved = (np.diff(c.xs[order]) != 0) | (np.diff(c.ys[order]) != 0)
+    return Prepared(np.sort(order[np.append(True, moved)[: len(order)]]))
 
 
 def nearest(x: np.ndarray, y: np.ndarray, c: Centroids, prepared: Prepared | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Index into ``c`` of each point's nearest centroid (-1 if none wins) and its distance.
 
-    Small centroid sets are compared in full. Larger ones use tiles and a proven
-    search radius; centroids with a non-finite coordinate can never win and are set
-    aside, as are points with a non-finite coordinate, which no centroid wins.
-    ``prepared`` (from ``prepare``) avoids rebuilding the centroid grid per batch.
+    Few pairs are compared in full. Otherwise centroids that can never win are set aside, as
+    are points with a non-finite coordinate, which no centroid wins.
     """
-    if len(c) <= _FULL_COMPARE or len(x) < _TILE:
+    if len(c) * len(x) <= _FEW_PAIRS:
         return _brute(x, y, c.xs, c.ys)
-    prepared = prepared or prepare(c)
-    usable = prepared.usable
+    usable = (prepared or prepare(c)).usable
     index = np.full(len(x), -1, dtype=np.int64)
     dist = np.full(len(x), np.nan)
-    if len(usable) == 0:
-        return index, dist
     finite = np.nonzero(np.isfinite(x) & np.isfinite(y))[0]
-    if len(finite):
-        j, d = _pruned(x[finite], y[finite], c.xs[usable], c.ys[usable], prepared.grid)
-        index[finite] = np.where(j >= 0, usable[np.maximum(j, 0)], -1)
-        dist[finite] = d
+    if len(usable) and len(finite):
+        j, dist[finite] = _pruned(x[finite], y[finite], c.xs[usable], c.ys[usable])
+        index[finite] = np.where(j >= 0, usable[j], -1)
     return index, dist
 
 
@@ -275,8 +192,22 @@ PARTIAL_SCHEMA = T.StructType(
 
 
 def share(spark: SparkSession, centroids: Centroids):
-    """Broadcast variable carrying the centroid arrays to every task."""
-    return spark.sparkContext.broadcast((centroids.ids, centroids.xs, centroids.ys))
+    """Broadcast variable carrying the centroids, prepared for the search, to every task."""
+    return spark.sparkContext.broadcast((centroids, prepare(centroids)))
+
+
+def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches put together to about ``ROWS_AT_ONCE`` rows."""
+    waiting: list[pd.DataFrame] = []
+    rows = 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= ROWS_AT_ONCE:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, rows = [], 0
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
 
 
 def label_points(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -284,9 +215,8 @@ def label_points(points: DataFrame, centroids: Centroids) -> DataFrame:
     shared = share(points.sparkSession, centroids)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = Centroids(*shared.value)
-        ready = prepare(c)
-        for batch in batches:
+        c, ready = shared.value
+        for batch in joined(batches):
             x = batch["x"].to_numpy(dtype=np.float64)
             y = batch["y"].to_numpy(dtype=np.float64)
             j, d = nearest(x, y, c, ready)
@@ -306,14 +236,13 @@ def cluster_partials(points: DataFrame, centroids: Centroids, shared=None) -> Da
     shared = shared if shared is not None else share(points.sparkSession, centroids)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = Centroids(*shared.value)
-        ready = prepare(c)
+        c, ready = shared.value
         k = len(c)
         n = np.zeros(k + 1, dtype=np.int64)
         sx = np.zeros(k + 1)
         sy = np.zeros(k + 1)
         se = np.zeros(k + 1)
-        for batch in batches:
+        for batch in joined(batches):
             x = batch["x"].to_numpy(dtype=np.float64)
             y = batch["y"].to_numpy(dtype=np.float64)
             j, d = nearest(x, y, c, ready)

@@ -222,6 +222,26 @@ def test_search_with_many_crowded_centroids():
     assert np.array_equal(c.ids[j], c.ids[jb]) and np.allclose(d, db)
 
 
+def test_comparisons_per_point_hardly_grow_with_the_centroids(monkeypatch):
+    from cirrus.operators import nearest as search
+
+    rng = np.random.default_rng(5)
+    compared, full = [], search._brute
+
+    def counted(x, y, cx, cy):
+        compared.append(len(x) * len(cx))
+        return full(x, y, cx, cy)
+
+    monkeypatch.setattr(search, "_brute", counted)
+    # Half of all points and centroids crowd in one spot, and every centroid has a twin with another id.
+    x, y = np.concatenate([rng.normal(13.4, 0.01, (10_000, 2)), rng.uniform(5, 15, (10_000, 2))]).T
+    for k in (1_000, 20_000):
+        at = np.tile(np.concatenate([rng.normal(13.4, 0.01, (k, 2)), rng.uniform(5, 15, (k, 2))]), (2, 1))
+        compared.clear()
+        nearest(x, y, Centroids.of(np.arange(4 * k), *at.T))
+        assert sum(compared) < 500 * len(x)
+
+
 def test_infinite_coordinates_leave_other_labels_alone(spark):
     inf = float("inf")
     points = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (inf, 0.0), (0.0, -inf)], "x double, y double")
