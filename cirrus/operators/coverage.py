@@ -9,81 +9,107 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cirrus.operators import clustering as km
+from cirrus.operators.nearest import joined
 
-ROWS_AT_ONCE = 500_000
+# Passes over all clusters at once, before what is left of them is gone through point by point.
+PASSES = 12
 
 
-def _half(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    """Lower hull of points in ascending order, without the last one."""
-    kept: list[tuple[float, float]] = []
-    for x, y in points:
-        while len(kept) > 1:
-            (ax, ay), (bx, by) = kept[-2:]
-            if (bx - ax) * (y - ay) - (by - ay) * (x - ax) > 0:
-                break
-            kept.pop()
-        kept.append((x, y))
-    return kept[:-1]
+def _lower(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Positions of the corners on the lower hull of every cluster, from distinct points in order of label, x and y."""
+    def bent(a, b, c):
+        """Whether ``b`` lies on or above the line from ``a`` to ``c``, which makes it no corner."""
+        return (x[b] - x[a]) * (y[c] - y[a]) - (y[b] - y[a]) * (x[c] - x[a]) <= 0
+
+    kept = np.arange(len(x))
+    for _ in range(PASSES):
+        a, b, c = kept[:-2], kept[1:-1], kept[2:]
+        inner = np.nonzero((label[a] == label[c]) & bent(a, b, c))[0] + 1
+        if not len(inner):
+            return kept
+        kept = np.delete(kept, inner)
+    corners: list[int] = []
+    for i in kept.tolist():
+        while len(corners) > 1 and label[corners[-2]] == label[i] and bent(*corners[-2:], i):
+            corners.pop()
+        corners.append(i)
+    return np.array(corners)
+
+
+def convex_hulls(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Label, x and y of the corners of every cluster's convex hull: by label, counter-clockwise.
+
+    A line has two corners, its ends, and a single position one.
+    """
+    order = np.lexsort((y, x, label))
+    label, x, y = label[order], x[order], y[order]
+    new = np.append(True, (np.diff(label) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0))[: len(x)]
+    label, x, y = label[new], x[new], y[new]
+    starts = np.append(True, np.diff(label) != 0)[: len(x)]
+    ends = np.append(starts[1:], True)[: len(x)]
+    lower = _lower(label, x, y)
+    upper = len(x) - 1 - _lower(label[::-1], x[::-1], y[::-1])
+    # Each side leaves its last point to the other, except for a single one.
+    around = np.concatenate([lower[~ends[lower] | starts[lower]], upper[~starts[upper]]])
+    around = around[np.argsort(label[around], kind="stable")]
+    return label[around], x[around], y[around]
+
+
+def hull_areas(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Area inside the corners of every hull, in order of label."""
+    _, first, hull, size = np.unique(label, return_index=True, return_inverse=True, return_counts=True)
+    # Measured from the first corner, so that far-off places lose no digits.
+    x, y = x - x[first][hull], y - y[first][hull]
+    following = np.arange(1, len(x) + 1)
+    following[first + size - 1] = first
+    return np.abs(np.bincount(hull, x * y[following] - y * x[following], len(first))) / 2
 
 
 def convex_hull(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Corners of the convex hull, counter-clockwise; the two ends of a line, or one point."""
-    points = np.unique(np.column_stack([x, y]), axis=0)
-    if len(points) > 64:
-        # Points strictly inside the quadrilateral of the outermost ones are no corners.
-        at = points - points.mean(axis=0)
-        ends = at[[at[:, 0].argmin(), at[:, 1].argmin(), at[:, 0].argmax(), at[:, 1].argmax()]]
-        sides = np.roll(ends, -1, axis=0) - ends
-        inside = [s[0] * (at[:, 1] - e[1]) - s[1] * (at[:, 0] - e[0]) > 1e-9 * np.abs(at).max() ** 2 for e, s in zip(ends, sides)]
-        points = points[~np.all(inside, axis=0)]
-    ordered = [tuple(p) for p in points.tolist()]
-    return np.array(_half(ordered) + _half(ordered[::-1]) if len(ordered) > 1 else ordered)
+    return np.column_stack(convex_hulls(np.zeros(len(x), dtype=np.int64), x, y)[1:])
 
 
 def hull_area(corners: np.ndarray) -> float:
-    """Area inside corners in order, measured from the first so that far-off places lose no digits."""
-    x, y = (corners - corners[0]).T
-    return float(abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))) / 2)
+    """Area inside corners in order."""
+    return float(hull_areas(np.zeros(len(corners), dtype=np.int64), *corners.T)[0])
 
 
-def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches put together to about ``ROWS_AT_ONCE`` rows, so that hulls are worked out less often."""
-    waiting: list[pd.DataFrame] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= ROWS_AT_ONCE:
-            yield pd.concat(waiting)
-            waiting = []
-    if waiting:
-        yield pd.concat(waiting)
+def _outlined(rows: pd.DataFrame) -> pd.DataFrame:
+    """Points ``(centroid_id, x, y, n, near)`` cut down to the corners of clusters, with the counts beside the first."""
+    ids, cluster = np.unique(rows["centroid_id"].to_numpy(), return_inverse=True)
+    corner, x, y = convex_hulls(cluster, rows["x"].to_numpy(), rows["y"].to_numpy())
+    first = np.append(True, np.diff(corner) != 0)[: len(corner)]
+    counts = {}
+    for name in ("n", "near"):
+        counts[name] = np.zeros(len(corner), dtype=np.int64)
+        counts[name][first] = np.bincount(cluster, rows[name].to_numpy(), len(ids)).astype(np.int64)
+    return pd.DataFrame({"centroid_id": ids[corner], "x": x, "y": y, **counts})
 
 
 def cluster_extents(labelled: DataFrame, radius: float) -> DataFrame:
     """``(centroid_id, n, area, share)`` of clusters, from their points ``(centroid_id, x, y, distance)``.
 
     Every task reduces its part of a cluster to two counts and the corners of its hull, and
-    only these are brought together, so a cluster may hold any number of points.
+    only these are brought together, so a cluster may hold any number of points. The hulls
+    of all clusters in a task are worked out at once, so there may be any number of them.
     """
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, tuple[np.ndarray, int, int]] = {}
-        for rows in _joined(batches):
-            for label, own in rows.groupby("centroid_id"):
-                hull, n, near = held.get(label, (np.zeros((0, 2)), 0, 0))
-                found = np.vstack([hull, own[["x", "y"]].to_numpy()])
-                held[label] = convex_hull(found[:, 0], found[:, 1]), n + len(own), near + int((own["distance"] <= radius).sum())
-        for label, (hull, n, near) in held.items():
-            # The counts stand beside the first corner.
-            first = np.arange(len(hull)) == 0
-            yield pd.DataFrame({"centroid_id": label, "x": hull[:, 0], "y": hull[:, 1], "n": n * first, "near": near * first})
-
-    def merged(whole: pd.DataFrame) -> pd.DataFrame:
-        area = hull_area(convex_hull(whole["x"].to_numpy(), whole["y"].to_numpy()))
-        n, near = whole["n"].sum(), whole["near"].sum()
-        return pd.DataFrame({"centroid_id": whole["centroid_id"].iloc[:1], "n": n, "area": area, "share": near / n})
+        for rows in joined(batches):
+            yield _outlined(rows.assign(n=1, near=rows["distance"] <= radius))
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for rows in joined(batches):
+            held = _outlined(rows if held is None else pd.concat([held, rows]))
+        if held is not None and len(held):
+            area = hull_areas(held["centroid_id"].to_numpy(), held["x"].to_numpy(), held["y"].to_numpy())
+            found = held[held["n"] > 0]
+            yield pd.DataFrame({"centroid_id": found["centroid_id"], "n": found["n"], "area": area, "share": found["near"] / found["n"]})
 
     columns = ["centroid_id", "x", "y", "distance"]
     found = labelled.select(*columns).mapInPandas(parts, "centroid_id int, x double, y double, n long, near long")
-    return found.groupBy("centroid_id").applyInPandas(merged, "centroid_id int, n long, area double, share double")
+    return found.repartition("centroid_id").mapInPandas(merged, "centroid_id int, n long, area double, share double")
 
 
 def cluster_coverage(points: DataFrame, seeds: DataFrame, radius: float, iterations: int = 10) -> DataFrame:

@@ -53,3 +53,29 @@ def test_coverage_merges_the_hulls_of_many_tasks(spark):
     assert (found[3].n, found[3].area, found[3].share) == (4, 0, 1)
     alone = coverage.cluster_coverage(points, seeds.limit(0), radius=100).collect()
     assert [(r.centroid_id, r.n, r.share) for r in alone] == [(-1, 1004, 1)] and alone[0].cx == pytest.approx(at[:, 0].mean())
+
+
+def test_hulls_of_many_clusters_at_once():
+    rng = np.random.default_rng(8)
+    # Arcs that bend the other way take more passes than random points; some clusters are lines or single spots.
+    arc = np.linspace(-1, 1, 400)
+    label = np.concatenate([rng.integers(0, 300, 3000), np.full(800, 300), [301, 301, 302]])
+    x = np.concatenate([rng.integers(0, 30, 3000), arc, arc + 2, [1, 5, 7]]).astype(float)
+    y = np.concatenate([rng.integers(0, 30, 3000), arc**2, arc**2, [1, 5, 7]]).astype(float)
+    corner, cx, cy = coverage.convex_hulls(label, x, y)
+    assert set(corner) == set(label)
+    for one in (*range(0, 300, 25), 301, 302):
+        own = label == one
+        assert {*zip(cx[corner == one], cy[corner == one])} == _corners([*zip(x[own], y[own])])
+    # Between the lowest points of both arcs the hull is flat.
+    assert not ((cx[corner == 300] > 0.01) & (cx[corner == 300] < 1.99) & (cy[corner == 300] < 0.99)).any()
+
+
+def test_work_does_not_grow_with_the_number_of_clusters(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i % 4000, float(a), float(b), 0.5) for i, (a, b) in enumerate(rng.random((20_000, 2)))]
+    labelled = spark.createDataFrame(rows, "centroid_id int, x double, y double, distance double").coalesce(1)
+    found = coverage.cluster_extents(labelled, radius=0.5)
+    # No step works on one cluster at a time.
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+    assert sorted((r.centroid_id, r.n, r.share) for r in found.collect()) == [(i, 5, 1) for i in range(4000)]
