@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cirrus.operators import text as ops
 from cirrus.plans import text as jobs
+from cirrus.sources import delimited
 from cirrus.sources.text import read_lines
 
 from conftest import assert_same_rows, oracle
@@ -130,3 +131,16 @@ def test_write_csv_single_and_parallel(spark, tmp_path):
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in counts.collect())
     first = open(delimited.data_files(spark, one)[0].removeprefix("file:")).readline()
     assert first.count(",") == 1 and not first.startswith("word")
+
+
+def test_one_file_is_written_by_all_tasks(spark, tmp_path):
+    rows = spark.range(0, 10_000, 1, 6).selectExpr("id", "concat('row ', id) AS name")
+    spark.sparkContext.setJobGroup("one file", "one file")
+    delimited.write_csv(rows, str(tmp_path / "one"), single_file=True)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("one file") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tracker.getStageInfo(s).numTasks for s in stages} == {6}
+    assert len(delimited.data_files(spark, str(tmp_path / "one"))) == 1
+    found = delimited.read_csv(spark, str(tmp_path / "one"), rows.schema).collect()
+    assert sorted(found) == rows.collect()
