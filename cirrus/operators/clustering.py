@@ -46,19 +46,22 @@ class Fit:
     history: list[RoundStats] = field(default_factory=list)
 
 
-def prepare_points(points: DataFrame) -> DataFrame:
-    """Points (x, y) cached for repeated rounds, range-partitioned by position.
+def by_position(points: DataFrame) -> DataFrame:
+    """Points (x, y) range-partitioned by position.
 
     Each task then holds a strip of the area in order, so that points searched for
     together lie close to each other; a random tie-break spreads even a single crowded
     position over several tasks. At least one partition per core is used.
     """
-    spark = points.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = points.sparkSession.sparkContext.defaultParallelism
     pts = points.select("x", "y")
     parts = max(cores, pts.rdd.getNumPartitions())
-    pts = pts.repartitionByRange(parts, "x", "y", F.rand(seed=17)).sortWithinPartitions("x")
-    return pts.persist(StorageLevel.MEMORY_AND_DISK)
+    return pts.repartitionByRange(parts, "x", "y", F.rand(seed=17)).sortWithinPartitions("x")
+
+
+def prepare_points(points: DataFrame) -> DataFrame:
+    """Points (x, y) in order of position, cached for repeated rounds."""
+    return by_position(points).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # Per-task partial rows gathered directly when tasks x centroids stays below this.
@@ -330,10 +333,14 @@ def cost_by_cap(points: DataFrame, seeds: DataFrame, caps: Sequence[int], iterat
 
 
 def label_with_seeds(points: DataFrame, seeds: DataFrame, max_broadcast: int = MAX_BROADCAST_CENTROIDS) -> DataFrame:
-    """Each point with its nearest seed id and distance, by broadcast or by the spatial cell join."""
+    """Each point with its nearest seed id and distance, by broadcast or by the spatial cell join.
+
+    Points are brought in order of position first: among scattered points the search meets
+    more seeds per point, the more seeds there are.
+    """
     start = _broadcastable(seeds, max_broadcast)
     if start is not None:
-        return label_points(points, start)
+        return label_points(by_position(points), start)
     checkpoint_root(points.sparkSession)
     grid = spatial.build_grid(points)
     indexed = spatial.index_points(points, grid, cache=False)

@@ -200,6 +200,19 @@ def test_label_with_seeds_either_way(spark, small_dir):
     assert_same_rows(spatial_fit, [tuple(r) for r in broadcast_fit], digits=9)
 
 
+def test_points_are_labelled_in_strips_of_the_area(spark):
+    """However scattered the points come in, those searched for together lie close to each other."""
+    at = (F.col("id") * 7919 % 20_000).cast("double")
+    points = spark.range(0, 20_000, 1, 4).select(at.alias("x"), F.lit(0.0).alias("y"))
+    seeds = spark.range(200).select(F.col("id").cast("int").alias("centroid_id"), (F.col("id") * 100.0).alias("cx"), F.lit(0.0).alias("cy"))
+    labels = km.label_with_seeds(points, seeds).withColumn("task", F.spark_partition_id())
+    found = labels.groupBy("task").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
+    strips = sorted((r.low, r.high, r.n) for r in found.collect())
+    assert sum(n for _, _, n in strips) == 20_000
+    assert len(strips) > 1
+    assert all(high < low for (_, high, _), (low, _, _) in zip(strips, strips[1:]))
+
+
 def test_spatial_path_without_points(spark):
     records = small_cells(spark, [("LTE", 1, 10, 0.0), ("LTE", 2, 20, 10.0)])
     points, seeds = tw.select_points(records), tw.select_seeds(records)
