@@ -15,6 +15,7 @@ above the broadcast bound run on the spatial cell join instead
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -51,11 +52,12 @@ def by_position(points: DataFrame) -> DataFrame:
 
     Each task then holds a strip of the area in order, so that points searched for
     together lie close to each other; a random tie-break spreads even a single crowded
-    position over several tasks. At least one partition per core is used.
+    position over several tasks. Every core gets the same number of partitions, so that
+    none of them waits while a last few are searched.
     """
     cores = points.sparkSession.sparkContext.defaultParallelism
     pts = points.select("x", "y")
-    parts = max(cores, pts.rdd.getNumPartitions())
+    parts = cores * math.ceil(max(1, pts.rdd.getNumPartitions()) / cores)
     return pts.repartitionByRange(parts, "x", "y", F.rand(seed=17)).sortWithinPartitions("x")
 
 
@@ -87,12 +89,13 @@ def _update(points: DataFrame, centroids: Centroids, round_no: int) -> tuple[Cen
         partials = cluster_partials(points, centroids, shared)
         if points.rdd.getNumPartitions() * (len(centroids) + 1) <= _DIRECT_PARTIAL_ROWS:
             # Few enough rows: add the per-task partials up on the driver, saving a shuffle stage.
-            sums = _added_up(partials.toPandas())
+            sums = _added_up(partials.toArrow().to_pandas())
         else:
             sums = (
                 partials.groupBy("centroid_id")
                 .agg(F.sum("n").alias("n"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"), F.sum("sse").alias("sse"))
-                .toPandas()
+                .toArrow()
+                .to_pandas()
             )
     finally:
         # The round's job has run; executors and the driver can drop this centroid set.

@@ -55,7 +55,7 @@ class Centroids:
     @staticmethod
     def collect(df: DataFrame, limit: int = MAX_BROADCAST_CENTROIDS) -> "Centroids":
         """Bring a centroid table (centroid_id, cx, cy) to the driver after checking its size."""
-        rows = df.select("centroid_id", "cx", "cy").limit(limit + 1).toPandas()
+        rows = df.select("centroid_id", "cx", "cy").limit(limit + 1).toArrow().to_pandas()
         if len(rows) > limit:
             raise TooManyCentroids(f"more than {limit} centroids; cap them with k")
         rows = rows.dropna(subset=["centroid_id"])

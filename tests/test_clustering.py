@@ -307,3 +307,19 @@ def test_crowded_seeds_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(spatial, "TARGET_POINTS_PER_CELL", 32)
     sums = [km.fit_table(points, seeds, iterations=1, max_broadcast=n).collect() for n in (0, 10_000)]
     assert_same_rows(sums[0], [tuple(r) for r in sums[1]], digits=9)
+
+
+def test_every_core_gets_the_same_number_of_strips(spark):
+    cores = spark.sparkContext.defaultParallelism
+    points = spark.range(0, 1000, 1, cores + 1).select(F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"))
+    assert km.by_position(points).rdd.getNumPartitions() == 2 * cores
+
+
+def test_rounds_bring_sums_to_the_driver_in_columns(spark, monkeypatch):
+    def row_by_row(self):
+        raise AssertionError("rows are turned into Python objects one by one without the Arrow setting")
+
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", row_by_row)
+    assert centroids(spark, iterations=2) == {10: 2.0, 20: 6.0}
+    monkeypatch.setattr(km, "_DIRECT_PARTIAL_ROWS", 0)
+    assert centroids(spark, iterations=2) == {10: 2.0, 20: 6.0}
