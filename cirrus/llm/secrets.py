Search texts for secrets with fewer passes over them

Symptom: the secret scan (secret_spans) spends most of its time matching patterns against whole texts, though few texts hold a secret.
Evidence: profiled by expression, every text was matched seven times to collect training samples, and a text with any long ordinary word up to four times more to find the places of random strings it does not hold.
Fix: fixed forms are cut out only of texts that hold one, places of random strings are worked out only where a candidate is judged random, no match is extracted twice, and the pattern for assignments looks at two letters before it compares names.
Effect: at 0.6 GB of input CPU 923 -> 553 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4954 -> 3534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 70 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 334 -> 332 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ expression; only the two models, a table of 128 x 128 numbers, pass through the
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cirrus.llm.common import let
 
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: The two letters looked at first pass over most places, at which five names would otherwise be compared.
+ASSIGN = r"""(?=[PSTApsta][AEOPaeop])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, and the group that must have a least length, in the order of report.
 FORMS = [
     ("assign", ASSIGN, 8),
@@ -47,15 +49,15 @@ def _located(text: Column, pattern: str, form: int, kind: str, group: int = 0) -
     The pieces between matches and the matches themselves add up to the text, which
     gives every match its place.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
+    parts = [F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")]
+    if group:
+        parts.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
         end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin, F.lit(form), end, F.lit(kind), part["value"])
+        span = F.struct(begin, F.lit(form), end, F.lit(kind), part["value" if group else "match"])
         return F.struct(
             end.alias("at"),
             F.when(part["match"].isNull(), state["spans"])
@@ -63,7 +65,7 @@ def _located(text: Column, pattern: str, form: int, kind: str, group: int = 0) -
             .alias("spans"),
         )
 
-    spans = F.aggregate(parts, start, step)["spans"]
+    spans = F.aggregate(F.arrays_zip(*parts), start, step)["spans"]
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -84,16 +86,21 @@ def fixed_form_spans(text: Column) -> Column:
 def labelled_samples(documents: DataFrame) -> DataFrame:
     """``(value, is_random)`` strings from all documents.
 
-    Values of the fixed forms are random; words outside them are ordinary.
+    Values of the fixed forms are random; words outside them are ordinary. Forms are cut
+    out only of the texts that hold one.
     """
     text = F.coalesce("text", F.lit(""))
+    has_form = reduce(or_, [text.rlike(pattern) for _, pattern, _ in FORMS])
     rest = reduce(lambda t, form: F.regexp_replace(t, form[1], " "), FORMS, text)
 
     def labelled(values: Column, is_random: bool) -> Column:
         return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(is_random).alias("is_random")))
 
-    plain = F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))
-    return documents.select(F.inline(F.concat(labelled(fixed_form_spans(text)["value"], True), labelled(plain, False))))
+    def ordinary(text: Column) -> Column:
+        return labelled(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0)), False)
+
+    both = F.concat(labelled(fixed_form_spans(text)["value"], True), ordinary(rest))
+    return documents.select(F.inline(F.when(has_form, both).otherwise(ordinary(text))))
 
 
 def _transitions(value: Column) -> Column:
@@ -138,13 +145,24 @@ def mean_ratio(value: Column, ratios: list[float]) -> Column:
     return total / (F.length(value) - 1)
 
 
+def _random_spans(text: Column, ratios: list[float], min_ratio: float) -> Column:
+    """Spans of the random strings in a text, whose places are worked out only if it holds one."""
+    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+
+    def placed(is_random: Column) -> Column:
+        spans = F.filter(_located(text, CANDIDATE, len(FORMS), RANDOM), lambda _, i: F.get(is_random, i))
+        return F.when(F.exists(is_random, lambda found: found), spans).otherwise(F.array().cast(SPANS))
+
+    return let(F.transform(candidates, lambda value: mean_ratio(value, ratios) >= min_ratio), placed)
+
+
 def find_secrets(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO) -> Column:
     """Spans of all secrets in a whole text, by start: the fixed forms, and random strings outside them.
 
     Offsets are code points, the end exclusive. A null or empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
-    random = F.filter(_located(text, CANDIDATE, len(FORMS), RANDOM), lambda s: mean_ratio(s["value"], ratios) >= min_ratio)
+    random = _random_spans(text, ratios, min_ratio)
 
     def joined(fixed: Column) -> Column:
         added = F.filter(random, lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))

@@ -154,6 +154,32 @@ def test_secrets_are_found_and_masked(spark):
     assert [r.clean for r in rows[3:]] == ["[SECRET]" if t == "a" * 50_000 else t for t in ODD_TEXTS]
 
 
+def test_places_of_random_strings_among_ordinary_ones(spark):
+    # Made-up keys between long ordinary words; null, empty and repeated texts stay as they are.
+    keys = ["x9Kq2LmZ7vRt4BpW8sYd", "Qz7Lw3XkV9bNc5TjR1mG"]
+    text = f"misunderstandings {keys[0]} neighbourhood-watch é {keys[1]} {keys[0]} understandingly"
+    words = "the quick gardener waters seventeen strawberries beside understanding neighbourhoods " * 30
+    documents = _documents(spark, [text, text, None, "", "misunderstandings", words, f"token={keys[0]} secret={keys[1]}"])
+    ratios = secrets.train(secrets.labelled_samples(documents.where("doc_id > 1")))
+    found = {r.doc_id: r.secrets for r in secrets.scan_documents(documents, ratios).collect()}
+    places = [(s.kind, text[s.start : s.end]) for s in found[0]]
+    assert places == [("random", keys[0]), ("random", keys[1]), ("random", keys[0])]
+    assert found[1] == found[0] and all(found[i] == [] for i in range(2, 6)) and len(found[6]) == 2
+
+
+def test_samples_around_fixed_forms(spark):
+    # Made-up values: a form too short to count is cut out, too, and so is one that ends a longer word.
+    texts = ["gardening my_password=ab strawberries", "prefixed_AKIAABCDEFGHIJKL234 gardening", "gardening", None, ""]
+    samples = secrets.labelled_samples(_documents(spark, texts)).collect()
+    assert sorted((r.value, r.is_random) for r in samples) == sorted(
+        [("gardening", False), ("strawberries", False), ("prefixed_", False), ("AKIAABCDEFGHIJKL234", True), ("gardening", False), ("gardening", False)]
+    )
+
+
+def test_forms_without_a_group_are_extracted_once():
+    assert str(secrets.fixed_form_spans(F.col("text"))).count("regexp_extract_all") == len(secrets.FORMS) + 1
+
+
 def test_secret_models_count_all_documents(spark):
     # Made-up passwords, one in each document.
     documents = spark.range(5000).selectExpr("id AS doc_id", "concat('password=Zq', 10000000 + id) AS text")
