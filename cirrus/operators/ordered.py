Find dips without moving all samples again at each step

Symptom: find_dips shuffles several times what it reads.
Evidence: after samples are put in order, six more exchanges carried all of them: to number them, to join their medians (twice to find these) and, in two branches, to deal them out by bucket. Small tables with a row per series were joined by moving both sides, because the planner overrates their size.
Fix: rows are numbered where their sorted range lies, tables with a row per group are copied to the executors only up to 50,000 rows, and only low samples are dealt out by bucket, once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 323 s, shuffle 0.59 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 405 -> 237 MB; at 6 GB of input CPU 1670 -> 1042 s, shuffle 3.72 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 665 -> 436 MB; with hot keys, at 1 GB of input CPU 663 -> 409 s, shuffle 0.59 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 405 -> 105 MB.

@@ -27,6 +27,16 @@ from cirrus.session import checkpoint_root
 SLICES = 100
 # Different values near a median that one task may order.
 MAX_BAND = 1_000_000
+# Rows that a table of one row per group may have to be copied to every executor, a few megabytes.
+MAX_COPIED = 50_000
+
+
+def copied_if_small(groups: DataFrame) -> DataFrame:
+    """A written table of groups, to be joined without moving the other side as long as it is small.
+
+    The planner only guesses the size of such a table, and by default moves both sides.
+    """
+    return F.broadcast(groups) if groups.count() <= MAX_COPIED else groups
 
 
 def _pick(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def exact_medians(samples: DataFrame, keys: Sequence[str], value: str = "value",
     side = F.when(v < F.col("lo"), F.lit(-1)).when(v > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
     tallies = (
         samples.select(*keys, value)
-        .join(stats.select(*keys, "lo", "hi"), keys)
+        .join(copied_if_small(stats.select(*keys, "lo", "hi")), keys)
         .groupBy(*keys, side.alias("side"), F.when(side == 0, v).alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -133,17 +143,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
     Rows are spread over tasks by ranges of group and order, so that a large group is
     numbered by many tasks, and each range starts from the number of rows before it. The
-    ranges are checkpointed, so this function runs Spark jobs when called.
+    ranges are checkpointed in order, so this function runs Spark jobs when called.
     """
     keys, order = list(keys), list(order)
     checkpoint_root(rows.sparkSession)
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # Ids are consecutive within a range, so a row's place is its id, moved by the same number for all rows of its group there.
+    ranges = ranges.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")).checkpoint()
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"))
-    starts = starts.select(*keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    numbered = ranges.withColumn("_place", place).join(starts, [*keys, "_range"])
-    return numbered.withColumn("pos", F.col("_start") + F.col("_place")).drop("_range", "_start", "_place")
+    starts = ranges.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    starts = starts.select(*keys, "_range", (before + 1 - F.col("_first")).alias("_shift")).checkpoint()
+    numbered = ranges.join(copied_if_small(starts), [*keys, "_range"])
+    return numbered.withColumn("pos", F.col("_id") + F.col("_shift")).drop("_range", "_id", "_shift")
 
 
 def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, str]]) -> DataFrame:

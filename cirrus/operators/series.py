@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.series import SERIES_KEYS, mean, path_is_valid, utc_day
-from cirrus.operators.ordered import bucket_of, exact_medians, number_rows
+from cirrus.operators.ordered import bucket_of, copied_if_small, exact_medians, number_rows
 from cirrus.session import checkpoint_root
 from cirrus.sources.measurements import SAMPLE_COLUMNS
 
@@ -58,8 +58,8 @@ def series_summary(samples: DataFrame) -> DataFrame:
 
 
 def series_medians(samples: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
-    """Per series: the exact median as a decimal (mean of the two middle values for even n)."""
-    return exact_medians(samples, keys).select(*keys, "median")
+    """Per series: n, and the exact median as a decimal (mean of the two middle values for even n)."""
+    return exact_medians(samples, keys).select(*keys, "n", "median")
 
 
 def platform_means(samples: DataFrame) -> DataFrame:
@@ -150,34 +150,30 @@ def find_dips(samples: DataFrame, threshold: float = 0.03, min_len: int = 2, row
     all-low buckets and the prefix of the next bucket form one run.
     """
     factor = F.lit(Decimal(str(1 - threshold)))
-    is_low = F.col("value") < factor * F.col("median")
     # The medians are read from the written copy of the numbered rows.
     numbered = number_rows(samples, SERIES_KEYS, ["time", "value"])
-    cut = numbered.join(series_medians(numbered), SERIES_KEYS)
-    cut = cut.withColumn("bucket", bucket_of(F.col("pos"), rows_per_bucket))
+    medians = copied_if_small(series_medians(numbered).withColumnRenamed("n", "length"))
+    # Only low samples are dealt out by bucket; the length of a series tells where its last bucket ends.
+    low = numbered.join(medians, SERIES_KEYS).where(F.col("value") < factor * F.col("median"))
+    low = low.withColumn("bucket", bucket_of(F.col("pos"), rows_per_bucket))
     in_bucket = Window.partitionBy(*SERIES_KEYS, "bucket")
-    low = cut.withColumn("last", F.max("pos").over(in_bucket)).where(is_low)
     low = low.withColumn("run", F.col("pos") - F.row_number().over(in_bucket.orderBy("pos")))
+    bucket_end = F.least((F.col("bucket") + 1) * rows_per_bucket, F.max("length"))
     runs = low.groupBy(*SERIES_KEYS, "bucket", "run").agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("n"),
         F.min("value").alias("min_value"),
         (F.min("pos") == F.col("bucket") * rows_per_bucket + 1).alias("at_start"),
-        (F.max("pos") == F.max("last")).alias("at_end"),
+        (F.max("pos") == bucket_end).alias("at_end"),
     )
     inner = runs.where(~F.col("at_start") & ~F.col("at_end"))
     edge = runs.where(F.col("at_start") | F.col("at_end"))
-    # Number the buckets of each series by how many not-all-low buckets precede them.
-    buckets = cut.groupBy(*SERIES_KEYS, "bucket").agg(
-        (F.count(F.lit(1)) == F.count(F.when(is_low, 1))).alias("all_low")
-    )
-    breaks = F.when(F.col("all_low"), 0).otherwise(1)
-    chain = Window.partitionBy(*SERIES_KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("seg", F.sum(breaks).over(chain)).drop("all_low")
-    pieces = edge.join(buckets, SERIES_KEYS + ["bucket"]).withColumn(
-        "chain", F.when(F.col("at_start") & ~F.col("at_end"), F.col("seg") - 1).otherwise(F.col("seg"))
-    )
+    # A chain is numbered by the buckets up to its first one, less those that are low throughout.
+    upto = Window.partitionBy(*SERIES_KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_low = F.count_if(F.col("at_start") & F.col("at_end")).over(upto)
+    ends_here = (F.col("at_start") & ~F.col("at_end")).cast("int")
+    pieces = edge.withColumn("chain", F.col("bucket") - all_low - ends_here)
     stitched = pieces.groupBy(*SERIES_KEYS, "chain").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),

@@ -73,6 +73,22 @@ def test_bucketed_dips_and_gaps_match_brute_force(spark, seed):
         assert gaps == want
 
 
+def test_dips_of_more_series_than_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_COPIED", 0)
+    rows, df = make_series(spark, 5)
+    assert {tuple(r) for r in ops.find_dips(df, rows_per_bucket=3).collect()} == brute_dips(rows)
+
+
+def test_rows_are_numbered_where_their_range_lies(spark):
+    rows = [("a", 3), ("a", 1), ("b", 5), ("a", 3), ("a", None), (None, 2), ("b", 4)]
+    table = spark.createDataFrame(rows, "g string, v long").repartition(3)
+    numbered = ordered.number_rows(table, ["g"], ["v"])
+    # Equal rows take places one after the other, nulls come first, and rows without a group have no place.
+    assert sorted((r.g, r.pos, r.v) for r in numbered.collect()) == [("a", 1, None), ("a", 2, 1), ("a", 3, 3), ("a", 4, 3), ("b", 1, 4), ("b", 2, 5)]
+    assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert ordered.number_rows(table.limit(0), ["g"], ["v"]).count() == 0
+
+
 def test_values_at_any_place_with_the_coarsest_summary(spark, monkeypatch):
     monkeypatch.setattr(ordered, "SLICES", 3)
     rng = random.Random(9)
