Join only repeated samples when measurements are validated

Symptom: validate_measurements shuffles several times what it reads.
Evidence: every sample was joined to its earliest copy, though most came only once, and this ran twice, for the accepted and for the rejected rows. Each run moved all rows and all earliest copies.
Fix: only samples with more than one copy are joined, their table is copied to the executors while it holds at most 50,000 rows, and accepted and rejected rows are read from one written result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 420 -> 338 s, shuffle 0.66 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 252 -> 84 MB; at 6 GB of input CPU 1062 -> 825 s, shuffle 3.98 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 401 -> 314 s, shuffle 0.66 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 252 -> 84 MB.

@@ -246,9 +246,10 @@ def validate_measurements(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Reasons, first that applies: bad_path, null_value, repeat (another copy of the
     same path, time and value arrived no later; exactly one earliest copy is
-    accepted). The earliest copy of each sample is found with a partial
+    accepted). The earliest copy of each repeated sample is found with a partial
     aggregation and joined back, so a sample repeated very often is still split
-    over many tasks (the join is eligible for skew splitting).
+    over many tasks (the join is eligible for skew splitting). Samples that came
+    once take no part in the join.
     """
     spark = feed.sparkSession
     checkpoint_root(spark)
@@ -256,14 +257,16 @@ def validate_measurements(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = feed.select("path", "time", "value", "arrived_at").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     sample = ["path", "time", "value"]
     candidates = rows.where(path_is_valid(F.col("path")) & F.col("value").isNotNull())
-    first = candidates.groupBy(*sample).agg(F.min(F.struct("arrived_at", "_row")).alias("_first"))
-    keyed = rows.join(first, sample, "left")
+    first = candidates.groupBy(*sample).agg(F.min(F.struct("arrived_at", "_row")).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    repeated = first.where("_copies > 1").drop("_copies").checkpoint()
+    keyed = rows.join(copied_if_small(repeated), sample, "left")
+    # Both results are read from one written copy.
     checked = keyed.withColumn(
         "reason",
         F.when(~path_is_valid(F.col("path")), F.lit("bad_path"))
         .when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_row") != F.col("_first._row"), F.lit("repeat")),
-    ).select("path", "time", "value", "arrived_at", "reason")
+    ).select("path", "time", "value", "arrived_at", "reason").checkpoint()
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull())
     return accepted, rejected

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
+from cirrus.operators import ordered
 from cirrus.operators import series as ops
 from cirrus.plans import series as jobs
 from cirrus.sources import measurements as ms
@@ -109,8 +111,6 @@ def test_append_keeps_existing_rows(spark, tmp_path):
 
 
 def test_validate_keeps_exactly_one_earliest_copy(spark):
-    import datetime as dt
-
     early, late = dt.datetime(2026, 1, 1, 1), dt.datetime(2026, 1, 2, 1)
     path = "virt/n1/kvm-cpu.csv"
     rows = [(path, 1, Decimal("5.000"), early)] * 30 + [(path, 1, Decimal("5.000"), late)] * 20
@@ -124,6 +124,22 @@ def test_validate_keeps_exactly_one_earliest_copy(spark):
     assert reasons == {"repeat": 49, "null_value": 1, "bad_path": 1}
 
 
+@pytest.mark.parametrize("copied", [0, 1000])
+def test_validate_joins_only_repeated_samples(spark, monkeypatch, copied):
+    monkeypatch.setattr(ordered, "MAX_COPIED", copied)
+    path, value, at = "virt/n1/kvm-cpu.csv", Decimal("5.000"), dt.datetime(2026, 1, 1, 1)
+    once = [(path, t, value, at) for t in range(10, 60)]
+    # An unknown arrival counts as the earliest; samples without a time are not compared.
+    odd = [(path, 1, value, None), (path, 1, value, at), (path, None, value, at), (path, None, value, at), (None, 1, value, at)]
+    feed = spark.createDataFrame(once + odd, "path string, time long, value decimal(18,3), arrived_at timestamp").repartition(3)
+    accepted, rejected = ops.validate_measurements(feed)
+    assert {tuple(r) for r in rejected.collect()} == {(path, 1, value, at, "repeat"), (None, 1, value, at, "bad_path")}
+    assert rejected.count() == 2 and accepted.count() == 53 and accepted.where("time = 1").first().arrived_at is None
+    # The join is over once the rows are split.
+    assert "Join" not in accepted._jdf.queryExecution().executedPlan().toString()
+    assert [r.count() for r in ops.validate_measurements(feed.limit(0))] == [0, 0]
+
+
 def test_series_files_round_trip(spark, tmp_path):
     # Made-up series files laid out as <suite>/<node>/<platform>-<metric>.csv with a time,value header.
     files = {
